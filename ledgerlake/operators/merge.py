@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,37 @@ def update_where(df: DataFrame, assignments: Mapping[str, str | Column], where:
 def delete_where(df: DataFrame, where: str | Column) -> DataFrame:
     """``DELETE FROM t WHERE p``: removes rows where ``p`` is true; NULL or false survive."""
     return df.where(~F.coalesce(_expr(where), F.lit(False)))
+
+
+def upsert_changed(batches: DataFrame, keys: Sequence[str], seq: str, required: Sequence[str]) -> DataFrame:
+    """Apply ordered change batches to a keyed table in one pass; returns every accepted row with its
+    ``action`` and the stored row it replaced.
+
+    Rules: rows with a NULL in ``required`` are rejected (``action`` = ``rejected``); identical
+    copies in a batch count once; two different rows for one key in a batch are an error. A key not
+    stored yet is ``inserted``; a row differing from the stored one in any column (NULLs equal) is
+    ``updated`` and replaces it whole; an equal row is ``unchanged``.
+
+    The stored row before batch *k* is the key's accepted row from its latest earlier batch, so the
+    whole sequence is one window over each key's rows in batch order. A key has at most one row per
+    batch, so each window group is bounded by the number of batches.
+    """
+    ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
+    values = [c for c in batches.columns if c not in (seq, *keys)]
+    accepted = fail_on_repeated_keys(batches.where(ok).dropDuplicates(), [seq, *keys], "change batch")
+    w = Window.partitionBy(*keys).orderBy(F.col(seq))
+    prev = F.lag(F.struct(*values)).over(w)
+    same = reduce(lambda a, b: a & b, [F.col("_prev")[c].eqNullSafe(F.col(c)) for c in values]) if values else F.lit(True)
+    action = F.when(F.col("_prev").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+    return accepted.withColumn("_prev", prev).withColumn("action", action).withColumnRenamed("_prev", "previous")
+
+
+def upsert_final(applied: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
+    """The table after all batches: each key's latest accepted row, with ``last_changed_<seq>`` the
+    batch of its last insert or update."""
+    changed = F.when(F.col("action") != "unchanged", F.col(seq))
+    w = Window.partitionBy(*keys)
+    last = applied.withColumn("_last_change", F.max(changed).over(w)).withColumn("_latest", F.max(seq).over(w))
+    return last.where(F.col(seq) == F.col("_latest")).withColumnRenamed("_last_change", f"last_changed_{seq}").drop(
+        "_latest", "action", "previous", seq
+    )

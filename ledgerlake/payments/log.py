@@ -27,9 +27,22 @@ def keyed_events(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("event_id").isNotNull() & F.col("transaction_id").isNotNull())
 
 
+# Payload columns that break ties between deliveries of one event with equal dt and ingested_at.
+PAYLOAD_COLUMNS = [
+    "transaction_id", "event_type", "event_timestamp", "merchant_id", "customer_id", "amount", "currency",
+    "payment_method", "status", "bank_reference_number", "routing_details",
+]
+
+
+def delivery_order() -> list:
+    """First delivery first: batch day, arrival time, then the payload with NULLs last, so copies
+    that arrived together but differ resolve the same way on every run."""
+    return [F.col("dt").asc(), F.col("ingested_at").asc()] + [F.col(c).asc_nulls_last() for c in PAYLOAD_COLUMNS]
+
+
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``event_id``: its first delivery by ``dt``, then ``ingested_at``."""
-    return keep_first(raw, ["event_id"], [F.col("dt").asc(), F.col("ingested_at").asc()])
+    return keep_first(raw, ["event_id"], delivery_order())
 
 
 def parse_event_times(events: DataFrame) -> DataFrame:
@@ -46,3 +59,13 @@ def has_bank_values(events: DataFrame) -> bool:
     """Whether any row carries a value in the instant-rail bank columns (reads at most one row)."""
     cond = F.col(BANK_COLUMNS[0]).isNotNull() | F.col(BANK_COLUMNS[1]).isNotNull()
     return events.where(cond).limit(1).count() > 0
+
+
+def read_json_day(spark, root: str, day: str) -> "DataFrame":
+    """One ``dt`` batch of JSON lines under ``root/dt=<day>`` read with an inferred schema, conformed
+    to the raw event columns (absent keys become typed NULLs) and tagged with its ``dt``."""
+    from ledgerlake.operators.schema import conform_schema
+    from ledgerlake.sources.files import read_json_batch
+
+    batch = read_json_batch(spark, f"{root}/dt={day}").withColumn("dt", F.lit(day))
+    return conform_schema(batch, RAW_EVENT_SCHEMA)

@@ -10,7 +10,11 @@ from ledgerlake.operators.quality import checks_table, count_check, repeated_key
 from ledgerlake.payments.log import event_log, first_deliveries
 from ledgerlake.payments.state import current_state
 
-NULL_KEY = F.col("event_id").isNull() | F.col("transaction_id").isNull()
+
+
+def null_key():
+    """A row missing either key, which the log cannot hold."""
+    return F.col("event_id").isNull() | F.col("transaction_id").isNull()
 
 
 def classify_arrivals(log: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def arrival_profile(raw: DataFrame) -> DataFrame:
     """Per ingestion day: raw rows, NULL-key rows, redeliveries and the mix of logged events."""
     delivered = raw.groupBy("dt").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(NULL_KEY).alias("null_key_rows"),
+        F.count_if(null_key()).alias("null_key_rows"),
         F.count("event_id").alias("_with_id"),
     )
     firsts = first_deliveries(raw.where(F.col("event_id").isNotNull())).groupBy("dt").agg(F.count(F.lit(1)).alias("_first"))

@@ -31,9 +31,9 @@ def newest_first() -> list[Column]:
     return [F.col("dt").desc(), F.col("event_timestamp").desc_nulls_last(), F.col("event_id").desc()]
 
 
-def project_fact(log: DataFrame) -> DataFrame:
+def project_fact(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Log rows as current-state rows (``event_type`` -> ``last_event_type``, event time ->
-    ``last_updated_at``), keeping ``event_id`` to identify the row."""
+    ``last_updated_at``), keeping ``event_id`` to identify the row, plus any ``keep`` columns."""
     return log.select(
         "event_id",
         "transaction_id",
@@ -47,6 +47,7 @@ def project_fact(log: DataFrame) -> DataFrame:
         F.col("event_timestamp").alias("last_updated_at"),
         "bank_reference_number",
         "routing_details",
+        *keep,
     )
 
 

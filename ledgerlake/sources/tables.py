@@ -111,3 +111,21 @@ def scan_table(df: DataFrame, where=None, columns: Sequence[str] | None = None)
     if columns:
         df = df.select(*columns)
     return df
+
+
+def append_widening(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
+    """Append ``incoming`` to the Parquet table at ``path`` by column name, widening the table's
+    schema with the columns it lacks (added at the end; older rows read NULL in them)."""
+    current = spark.read.option("mergeSchema", True).parquet(path)
+    new_fields = [f for f in incoming.schema.fields if f.name not in current.columns]
+    widened = T.StructType(current.schema.fields + new_fields)
+    aligned = incoming.select(*[F.col(f.name) if f.name in incoming.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in widened.fields])
+    aligned.write.mode("append").parquet(path)
+    return spark.read.option("mergeSchema", True).parquet(path).select(*widened.fieldNames())
+
+
+def overwrite_with_column(spark: SparkSession, path: str, staging_path: str, name: str, value) -> DataFrame:
+    """Replace the table at ``path`` by its own rows plus a new column ``name`` (schema widened by
+    name first); the rows pass through ``staging_path`` since a plan cannot overwrite its input."""
+    current = spark.read.parquet(path)
+    return overwrite_table(current.withColumn(name, value), path, staging_path)
