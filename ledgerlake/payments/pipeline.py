@@ -8,6 +8,9 @@ Layout under a target folder ``root``:
 * ``root/state/dt=YYYY-MM-DD/`` the current-state table after each day, one snapshot per loaded day.
   The current table is the snapshot of the last loaded day.
 
+The log widens with the first batch that carries a value in either bank column (checked on the
+raw batch, a pruned scan that stops at the first such row).
+
 Every step is a deterministic function of the batches up to its day, and a day counts as loaded
 once its state snapshot is committed. Re-running therefore changes nothing, and a run that died
 between the log write and the state write is repaired by resuming: the half-loaded day is simply
@@ -80,7 +83,7 @@ def load_day(spark: SparkSession, raw: DataFrame, root: str, day: str, previous_
     """
     has_log = previous_day is not None or path_exists(spark, log_path(root))
     events = new_log_events(spark, raw, root, day, has_log)
-    if not wide and has_bank_values(events):
+    if not wide and has_bank_values(raw.where(F.col("dt") == day)):
         wide = True
     cols = [c for c in (LOG_COLUMNS if wide else NARROW_LOG_COLUMNS) if c != "dt"]
     events.select(*cols).write.mode("overwrite").parquet(f"{log_path(root)}/dt={day}")
