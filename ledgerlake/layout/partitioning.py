@@ -39,34 +39,52 @@ class Layout:
         return (F.col(self.name) >= lo) & (F.col(self.name) <= hi)
 
 
-def write_layout(df: DataFrame, path: str, layout: Layout, mode: str = "overwrite") -> None:
+def write_layout(df: DataFrame, path: str, layout: Layout, mode: str = "overwrite", table: str | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by the layout's columns.
 
     Rows are rebalanced on the partition columns: a large partition is split across tasks by size
     (adaptive execution), small ones are packed together, so few files are written per partition.
+    With ``table``, the folder is also registered as a partitioned table in the session catalog,
+    so readers prune partitions from the catalog before listing any files.
     """
     out = df.withColumns(layout.columns())
-    out.hint("rebalance", *layout.partition_names()).write.mode(mode).partitionBy(*layout.partition_names()).parquet(path)
+    writer = out.hint("rebalance", *layout.partition_names()).write.mode(mode).partitionBy(*layout.partition_names())
+    if table:
+        writer.format("parquet").option("path", path).saveAsTable(table)
+    else:
+        writer.parquet(path)
 
 
-def read_window(spark: SparkSession, path: str, layout: Layout, lower, upper) -> DataFrame:
-    """Rows of one layout with ``lower <= source < upper``, reading only the partitions in range."""
-    df = spark.read.parquet(path).where(layout.window_filter(lower, upper))
+def _open(spark: SparkSession, path: str, table: str | None) -> DataFrame:
+    return spark.table(table) if table else spark.read.parquet(path)
+
+
+def read_window(spark: SparkSession, path: str, layout: Layout, lower, upper, table: str | None = None) -> DataFrame:
+    """Rows of one layout with ``lower <= source < upper``, reading only the partitions in range.
+
+    On a catalog table the partition range is applied to the catalog's partition list; on a bare
+    folder Spark lists the folder once and prunes the listed partitions.
+    """
+    df = _open(spark, path, table).where(layout.window_filter(lower, upper))
     src = F.col(layout.source)
     return df.where((src >= F.lit(lower).cast("timestamp")) & (src < F.lit(upper).cast("timestamp")))
 
 
-def read_layouts(spark: SparkSession, parts: Sequence[tuple[str, Layout]], columns: Sequence[str], lower=None, upper=None) -> DataFrame:
+def read_layouts(
+    spark: SparkSession, parts: Sequence[tuple], columns: Sequence[str], lower=None, upper=None
+) -> DataFrame:
     """One table over data written in several layouts (e.g. before and after a layout change).
 
-    Each part is read with its own partition pruning when a window is given; the parts are stacked
-    by column name on ``columns``.
+    ``parts`` holds ``(path, layout)`` or ``(path, layout, table)``. Each part is read with its own
+    partition pruning when a window is given; the parts are stacked by column name on ``columns``.
     """
     frames = []
-    for path, layout in parts:
+    for part in parts:
+        path, layout = part[0], part[1]
+        table = part[2] if len(part) > 2 else None
         if lower is not None:
-            df = read_window(spark, path, layout, lower, upper)
+            df = read_window(spark, path, layout, lower, upper, table)
         else:
-            df = spark.read.parquet(path)
+            df = _open(spark, path, table)
         frames.append(df.select(*columns))
     return reduce(lambda a, b: a.unionByName(b), frames)

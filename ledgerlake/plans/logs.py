@@ -39,8 +39,8 @@ def logs_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs written by UTC hour and level; error lines of one day read back through the layout."""
     layout = Layout("event_time", "hour", "event_hour", identity=("level",))
     out = work_dir(spark, "logs_by_hour_level")
-    write_layout(logs(spark, data_dir), out, layout)
-    errors = read_window(spark, out, layout, *ERROR_WINDOW).where(F.col("level") == "ERROR")
+    write_layout(logs(spark, data_dir), out, layout, table="logs_by_hour_level")
+    errors = read_window(spark, out, layout, *ERROR_WINDOW, table="logs_by_hour_level").where(F.col("level") == "ERROR")
     return errors.select("level", "event_time", "message", "call_stack")
 
 

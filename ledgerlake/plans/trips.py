@@ -85,8 +85,8 @@ def trips_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips written by pickup day, then a two-day window read through the layout."""
     layout = Layout("tpep_pickup_datetime", "day", "pickup_day")
     out = work_dir(spark, "trips_by_day")
-    write_layout(trips(spark, data_dir), out, layout)
-    window = read_window(spark, out, layout, WINDOW_START, WINDOW_END)
+    write_layout(trips(spark, data_dir), out, layout, table="trips_by_day")
+    window = read_window(spark, out, layout, WINDOW_START, WINDOW_END, table="trips_by_day")
     return window.select("pickup_day", "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount")
 
 
