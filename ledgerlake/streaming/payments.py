@@ -89,7 +89,7 @@ class PaymentStreamState:
         candidates = candidates.cache()
         logged = self.log()
         new = candidates.join(logged.select("event_id"), "event_id", "left_anti")
-        new.write.mode("append").partitionBy("dt").parquet(self.log_path)
+        new.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(self.log_path)
         held = self.log().select("event_id", "dt", "ingested_at")
         out = candidates.join(held, ["event_id", "dt", "ingested_at"], "left_semi")
         return out
