@@ -27,6 +27,14 @@ def literal_map(entries: Mapping[str, str]) -> Column:
     return F.create_map(*parts)
 
 
+def map_of(entries: Mapping[str, Column]) -> Column:
+    """``map(k1, v1, ...)`` from literal keys to column values."""
+    parts: list[Column] = []
+    for k, v in entries.items():
+        parts += [F.lit(k), v]
+    return F.create_map(*parts)
+
+
 def map_value(m: str | Column, key: str) -> Column:
     """``m[key]``, NULL when the key is absent."""
     mc = F.col(m) if isinstance(m, str) else m

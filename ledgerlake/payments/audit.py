@@ -85,3 +85,34 @@ def transaction_timeline(log: DataFrame) -> DataFrame:
         "amount",
         (seq == n).alias("is_current"),
     )
+
+
+def moved_between(log: DataFrame, before, after=None) -> DataFrame:
+    """``correction_audit`` of the states as of ``before`` and ``after`` (default: the end of the
+    log), computed in one aggregation per transaction instead of two state derivations and a join.
+
+    Each state's row is the ``max_by`` of the event under the newest-first key (``dt``, event time
+    with NULL lowest, ``event_id``), restricted to events ingested by that time; a transaction
+    without events by ``before`` is not listed.
+    """
+    key = F.struct("dt", "event_timestamp", "event_id")
+    values = F.struct(F.col("status"), F.col("amount"), F.col("event_timestamp").alias("updated"))
+    ingested = F.col("ingested_at")
+    upto_before = ingested <= F.lit(before).cast("timestamp")
+    upto_after = F.lit(True) if after is None else ingested <= F.lit(after).cast("timestamp")
+    states = log.groupBy("transaction_id").agg(
+        F.max_by(values, F.when(upto_before, key)).alias("b"),
+        F.max_by(values, F.when(upto_after, key)).alias("a"),
+        F.count_if(upto_before).alias("_n_before"),
+        F.count_if(upto_after).alias("_n_after"),
+    )
+    same = F.col("b.status").eqNullSafe(F.col("a.status")) & F.col("b.amount").eqNullSafe(F.col("a.amount")) & F.col("b.updated").eqNullSafe(F.col("a.updated"))
+    return states.where((F.col("_n_before") > 0) & (F.col("_n_after") > 0) & ~same).select(
+        "transaction_id",
+        F.col("b.status").alias("status_before"),
+        F.col("a.status").alias("status_after"),
+        F.col("b.amount").alias("amount_before"),
+        F.col("a.amount").alias("amount_after"),
+        F.col("b.updated").alias("updated_before"),
+        F.col("a.updated").alias("updated_after"),
+    )

@@ -87,3 +87,20 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         table.append(raw.where(F.col("load_seq") == seq).select(*VALUE_COLUMNS), label=f"load_seq {seq}")
     hist = table.history().withColumn("load_seq", F.regexp_extract("label", r"(\d+)$", 1).cast("bigint"))
     return hist.groupBy("load_seq").agg(F.sum("added_rows").cast("bigint").alias("stored_rows"))
+
+
+COMMITS_TABLE = "ledger.commits"
+
+
+def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create (or reset) the typed ``ledger.commits`` table with required fields, load the first
+    batch's rows that satisfy the schema, and read the table back."""
+    from ledgerlake.sources.tables import create_table as create
+
+    create(spark, COMMITS_TABLE, COMMITS_SCHEMA, replace=True, location=work_dir(spark, "ledger_commits"))
+    first = batches(spark, data_dir).where(F.col("load_seq") == 1)
+    ok = F.lit(True)
+    for c in REQUIRED:
+        ok = ok & F.col(c).isNotNull()
+    first.where(ok).select(*VALUE_COLUMNS).write.insertInto(COMMITS_TABLE)
+    return spark.table(COMMITS_TABLE)

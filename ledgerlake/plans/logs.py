@@ -7,7 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import array_bounds, epoch_millis, format_epoch_millis as render_millis, utc_hour
+from ledgerlake.functions import array_bounds, epoch_millis, format_epoch_millis as render_millis, map_value, utc_hour
+from ledgerlake.functions.collections import map_of as literal_map_of
 from ledgerlake.layout import Layout
 from ledgerlake.layout.partitioning import read_window, write_layout
 from ledgerlake.session import pin_utc, table_path, work_dir
@@ -59,6 +60,20 @@ def insert_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select("level", "event_time", "message", "call_stack")
 
 
+def array_map_exprs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log line, its attributes as a map (level, UTC hour, stack depth) and the ends of its call
+    stack as an array, with one attribute read back by key."""
+    depth, top, bottom = array_bounds("call_stack")
+    df = logs(spark, data_dir)
+    attributes = literal_map_of(
+        {"level": F.col("level"), "hour": F.date_format(utc_hour("event_time"), "yyyy-MM-dd HH:00"), "depth": depth.cast("string")}
+    )
+    ends = F.filter(F.array(top, bottom), lambda x: x.isNotNull())
+    return df.select("event_time", "level", attributes.alias("attributes"), ends.alias("stack_ends")).withColumn(
+        "attribute_level", map_value("attributes", "level")
+    )
+
+
 def log_counts_by_hour_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines per UTC hour and level."""
     return logs(spark, data_dir).groupBy(utc_hour("event_time").alias("event_hour"), "level").agg(F.count(F.lit(1)).alias("lines"))

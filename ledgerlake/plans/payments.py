@@ -175,8 +175,7 @@ def settlement_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose state moved between the end of 2026-01-15 and the end of the input."""
-    log = event_log(_raw(spark, data_dir))
-    return audit.correction_audit(current_state(log, as_of=END_OF_JAN_15), current_state(log))
+    return audit.moved_between(event_log(_raw(spark, data_dir)), END_OF_JAN_15)
 
 
 def apply_manual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,3 +175,21 @@ def test_upsert_changed_actions_and_conflicts(spark):
     conflict = spark.createDataFrame([(1, 1, "a", 10), (1, 1, "z", 10)], "seq long, id long, name string, n long")
     with pytest.raises(Exception, match="repeats key"):
         merge.upsert_changed(conflict, ["id"], "seq", ["id"]).collect()
+
+
+def test_array_and_map_expressions(spark, sf001):
+    from ledgerlake.plans.logs import array_map_exprs
+
+    rows = array_map_exprs(spark, sf001).collect()
+    assert rows and all(r.attribute_level == r.level == r.attributes["level"] for r in rows)
+    assert all(len(r.stack_ends) in (0, 2) for r in rows)
+
+
+def test_literal_collections(spark):
+    from ledgerlake.functions import literal_array, literal_map, map_value
+
+    r = spark.range(1).select(
+        literal_array(["a", "b"]).alias("a"), literal_array([]).alias("e"), literal_array(None).alias("n"),
+        map_value(literal_map({"added-records": "3"}), "added-records").alias("v"), map_value(literal_map({"k": "1"}), "missing").alias("m"),
+    ).first()
+    assert (r.a, r.e, r.n, r.v, r.m) == (["a", "b"], [], None, "3", None)

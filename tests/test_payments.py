@@ -154,3 +154,10 @@ def test_read_daily_events_prunes_partitions(spark, day):
     assert "PartitionFilters: [isnotnull(dt" in plan
     assert df.select("dt").distinct().count() == 1
     assert df.count() == sum(1 for r in BATCHES if r[-1] == day)
+
+
+def test_one_pass_audit_equals_two_states(spark):
+    log = event_log(raw_df(spark, BATCHES))
+    for t in ["2026-01-01 23:59:59", "2026-01-02 23:59:59"]:
+        two = audit.correction_audit(current_state(log, t), current_state(log))
+        assert _rows(audit.moved_between(log, t)) == _rows(two)

@@ -70,6 +70,7 @@ CASES = [
     ("stage_changes", permits.stage_changes, PERMITS),
     ("validate_schema", commits.validate_schema, COMMITS),
     ("append_rows", commits.append_rows, COMMITS),
+    ("create_table", commits.create_table, COMMITS),
     ("upsert_changed", commits.upsert_changed, COMMITS),
     ("upsert_actions", commits.upsert_actions, COMMITS),
 ]
