@@ -2,19 +2,27 @@
 
 Layout under a target folder ``root``:
 
-* ``root/log/dt=YYYY-MM-DD/``  the event log, one partition per ingestion day. Partitions written
+* ``root/log/dt=YYYY-MM-DD/``   the event log, one partition per ingestion day. Partitions written
   before the first instant-rail batch have eleven data columns; later ones add the two bank columns.
   Readers use :data:`LOG_SCHEMA`, so the older files read NULL there.
-* ``root/state/dt=YYYY-MM-DD/`` the current-state table after each day, one snapshot per loaded day.
-  The current table is the snapshot of the last loaded day.
+* ``root/state/delta/<day>/``   the day's upsert into the current state: each transaction the day
+  touched, with its newest event of the day.
+* ``root/state/base/<day>/``    a compacted current state as of that day.
+
+The current-state table is merged on read: the newest base plus the deltas after it, newest row
+per transaction by (``dt``, event time with NULL lowest, ``event_id``). Because every delta comes
+from a later batch than everything before it, this equals applying the daily upserts in order
+(a later batch replaces the row even with an older event time). A day's write costs the size of
+the day, not of the whole state; every ``compact_every`` days the deltas are folded into a new base
+so reads stay short.
 
 The log widens with the first batch that carries a value in either bank column (checked on the
 raw batch, a pruned scan that stops at the first such row).
 
 Every step is a deterministic function of the batches up to its day, and a day counts as loaded
-once its state snapshot is committed. Re-running therefore changes nothing, and a run that died
-between the log write and the state write is repaired by resuming: the half-loaded day is simply
-computed and written again.
+once its delta is committed. Re-running therefore changes nothing, and a run that died between
+the log write and the state write is repaired by resuming: the half-loaded day is simply computed
+and written again.
 """
 
 from __future__ import annotations
@@ -24,19 +32,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.merge import merge_upsert
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, NARROW_LOG_COLUMNS, event_log, first_deliveries, has_bank_values, keyed_events, parse_event_times
-from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, current_state, latest_per_batch, project_fact
-from ledgerlake.sources.files import path_exists
+from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, tracked_state
+from ledgerlake.sources.files import list_dirs, path_exists
 from ledgerlake.sources.payments import BANK_COLUMNS
 
+COMPACT_EVERY = 7
+
 
 def log_path(root: str) -> str:
     return f"{root}/log"
 
 
-def state_path(root: str, day: str) -> str:
-    return f"{root}/state/dt={day}"
+def delta_path(root: str, day: str) -> str:
+    return f"{root}/state/delta/{day}"
+
+
+def base_path(root: str, day: str) -> str:
+    return f"{root}/state/base/{day}"
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +57,29 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).select(*LOG_COLUMNS)
 
 
-def read_state(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """The current-state snapshot written after loading ``day``."""
-    return spark.read.schema(STATE_SCHEMA).parquet(state_path(root, day)).select(*STATE_COLUMNS)
+def _committed(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _committed_days(spark: SparkSession, folder: str) -> list[str]:
+    return [d for d in list_dirs(spark, folder) if _committed(spark, f"{folder}/{d}")]
+
+
+def read_tracked_state(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The current state after loading ``day`` (default: the last loaded day), with ordering columns."""
+    bases = [d for d in _committed_days(spark, f"{root}/state/base") if day is None or d <= day]
+    base = bases[-1] if bases else None
+    deltas = [d for d in _committed_days(spark, f"{root}/state/delta") if (base is None or d > base) and (day is None or d <= day)]
+    paths = ([base_path(root, base)] if base else []) + [delta_path(root, d) for d in deltas]
+    if not paths:
+        return spark.createDataFrame([], TRACKED_STATE_SCHEMA)
+    parts = spark.read.schema(TRACKED_STATE_SCHEMA).parquet(*paths)
+    return parts if len(paths) == 1 and base else merge_tracked(parts)
+
+
+def read_state(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The current-state table after loading ``day`` (default: the last loaded day)."""
+    return read_tracked_state(spark, root, day).select(*STATE_COLUMNS)
 
 
 def batch_days(raw: DataFrame) -> list[str]:
@@ -56,16 +89,12 @@ def batch_days(raw: DataFrame) -> list[str]:
 
 def log_columns_before(spark: SparkSession, root: str, days: Sequence[str]) -> list[str]:
     """Data columns of the log partitions for ``days`` (merged across their files)."""
-    paths = [f"{log_path(root)}/dt={d}" for d in days if path_exists(spark, f"{log_path(root)}/dt={d}/_SUCCESS")]
+    paths = [f"{log_path(root)}/dt={d}" for d in days if _committed(spark, f"{log_path(root)}/dt={d}")]
     if not paths:
         return list(NARROW_LOG_COLUMNS)
     return spark.read.option("mergeSchema", True).parquet(*paths).columns
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def new_log_events(spark: SparkSession, raw: DataFrame, root: str, day: str, has_log: bool) -> DataFrame:
     """Events first delivered in ``day``'s batch: keyed, one per event, absent from earlier days' log."""
     batch = first_deliveries(keyed_events(raw.where(F.col("dt") == day)))
@@ -75,49 +104,73 @@ def new_log_events(spark: SparkSession, raw: DataFrame, root: str, day: str, has
     return parse_event_times(batch).select(*LOG_COLUMNS)
 
 
-def load_day(spark: SparkSession, raw: DataFrame, root: str, day: str, previous_day: str | None, wide: bool, write_state: bool = True) -> bool:
-    """Load one day: write its log partition, then the state snapshot. Returns whether the log is
-    wide (has the bank columns) after this day.
-
-    The log partition is rewritten whole, so a replay of the day writes the same rows again.
-    """
+def days_with_bank_values(raw: DataFrame, days: Sequence[str]) -> set[str]:
+    """The batch days among ``days`` that carry a value in either bank column (one grouped pass)."""
+    carries = F.max(F.col(BANK_COLUMNS[0]).isNotNull() | F.col(BANK_COLUMNS[1]).isNotNull())
+    rows = raw.where(F.col("dt").isin(list(days))).groupBy("dt").agg(carries.alias("b")).where("b").collect()
+    return {r["dt"] for r in rows}
+
+
+def load_day(
+    spark: SparkSession,
+    raw: DataFrame,
+    root: str,
+    day: str,
+    previous_day: str | None,
+    wide: bool,
+    write_state: bool = True,
+    carries_bank: bool | None = None,
+) -> bool:
+    """Load one day: write its log partition, then its state delta. Returns whether the log is wide
+    (has the bank columns) after this day. The log partition is rewritten whole, so a replay of the
+    day writes the same rows again. ``carries_bank`` says whether the batch has bank values (checked
+    here when not given)."""
     has_log = previous_day is not None or path_exists(spark, log_path(root))
     events = new_log_events(spark, raw, root, day, has_log)
-    if not wide and has_bank_values(raw.where(F.col("dt") == day)):
-        wide = True
+    if carries_bank is None:
+        carries_bank = not wide and has_bank_values(raw.where(F.col("dt") == day))
+    wide = wide or carries_bank
     cols = [c for c in (LOG_COLUMNS if wide else NARROW_LOG_COLUMNS) if c != "dt"]
     events.select(*cols).write.mode("overwrite").parquet(f"{log_path(root)}/dt={day}")
     if write_state:
         logged = spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).where(F.col("dt") == day).select(*LOG_COLUMNS)
-        source = project_fact(latest_per_batch(logged)).select(*STATE_COLUMNS)
-        if previous_day is None:
-            new_state = source
-        else:
-            new_state = merge_upsert(read_state(spark, root, previous_day), source, ["transaction_id"], check_unique=False)
-        new_state.write.mode("overwrite").parquet(state_path(root, day))
+        delta = project_fact(latest_per_batch(logged), keep=("dt",)).select(*TRACKED_COLUMNS)
+        delta.write.mode("overwrite").parquet(delta_path(root, day))
     return wide
 
 
-def daily_load(spark: SparkSession, raw: DataFrame, root: str, days: Sequence[str] | None = None) -> DataFrame:
+def compact_state(spark: SparkSession, root: str, day: str) -> None:
+    """Fold the base and the deltas up to ``day`` into a new base for ``day``."""
+    read_tracked_state(spark, root, day).write.mode("overwrite").parquet(base_path(root, day))
+
+
+def daily_load(spark: SparkSession, raw: DataFrame, root: str, days: Sequence[str] | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Load the raw batches day by day in ascending ``dt`` and return the final current state.
 
-    Days whose state snapshot is already committed are skipped, so a second run is a no-op and a
-    crashed run resumes at its first unfinished day. The log gains the bank columns with the first
-    batch that carries a value in them, decided from the data.
+    Days whose delta is already committed are skipped, so a second run is a no-op and a crashed run
+    resumes at its first unfinished day. The log gains the bank columns with the first batch that
+    carries a value in them, decided from the data.
     """
     all_days = batch_days(raw)
     todo = [d for d in all_days if days is None or d in set(days)]
     previous = None
     wide = None
+    since_base = 0
+    pending = [d for d in todo if not _committed(spark, delta_path(root, d))]
+    with_bank = days_with_bank_values(raw, pending) if pending else set()
     for day in todo:
-        if _committed(spark, state_path(root, day)):
+        if day not in pending:
             previous = day
             continue
         if wide is None:
             existing = log_columns_before(spark, root, [d for d in all_days if d < day])
             wide = all(c in existing for c in BANK_COLUMNS)
-        wide = load_day(spark, raw, root, day, previous, wide)
+        wide = load_day(spark, raw, root, day, previous, wide, carries_bank=day in with_bank)
         previous = day
+        since_base += 1
+        if compact_every and since_base >= compact_every:
+            compact_state(spark, root, day)
+            since_base = 0
     if previous is None:
         return spark.createDataFrame([], STATE_SCHEMA)
     return read_state(spark, root, previous)
@@ -127,7 +180,7 @@ def backfill(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Build the log and the current state from all batches in one pass; same rows as ``daily_load``.
 
     The log write is rebalanced on ``dt`` so a large day is split across tasks by size, not sent to
-    one task. The state snapshot is stored as the last day's, so a daily load can continue from it.
+    one task. The state is stored as the base of the last day, so a daily load can continue from it.
     """
     log = event_log(raw)
     log.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(log_path(root))
@@ -135,5 +188,5 @@ def backfill(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     last_day = written.select(F.max("dt")).first()[0]
     if last_day is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    current_state(written).write.mode("overwrite").parquet(state_path(root, last_day))
+    tracked_state(written).write.mode("overwrite").parquet(base_path(root, last_day))
     return read_state(spark, root, last_day)

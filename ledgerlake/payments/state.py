@@ -63,6 +63,31 @@ def current_state(log: DataFrame, as_of=None) -> DataFrame:
     return project_fact(latest_events(log)).select(*STATE_COLUMNS)
 
 
+# State rows that keep the ordering columns of the event they came from, so partial states can be
+# merged in any order: per transaction the row with the greatest (dt, last_updated_at, event_id) wins.
+TRACKED_STATE_SCHEMA = T.StructType(
+    [T.StructField("event_id", T.StringType())] + STATE_SCHEMA.fields + [T.StructField("dt", T.StringType())]
+)
+TRACKED_COLUMNS = TRACKED_STATE_SCHEMA.fieldNames()
+
+
+def tracked_order() -> list[Column]:
+    return [F.col("dt").desc(), F.col("last_updated_at").desc_nulls_last(), F.col("event_id").desc()]
+
+
+def tracked_state(log: DataFrame) -> DataFrame:
+    """The current state with each row's ``event_id`` and ``dt`` kept for later merges."""
+    return project_fact(latest_events(log), keep=("dt",)).select(*TRACKED_COLUMNS)
+
+
+def merge_tracked(*parts: DataFrame) -> DataFrame:
+    """Merge partial tracked states (e.g. a base and daily deltas): newest row per transaction."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return keep_first(union, ["transaction_id"], tracked_order())
+
+
 def latest_per_batch(log: DataFrame) -> DataFrame:
     """Within each ``dt`` batch, each transaction's newest event (event time, NULL lowest, then id)."""
     order = [F.col("event_timestamp").desc_nulls_last(), F.col("event_id").desc()]

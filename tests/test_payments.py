@@ -161,3 +161,13 @@ def test_one_pass_audit_equals_two_states(spark):
     for t in ["2026-01-01 23:59:59", "2026-01-02 23:59:59"]:
         two = audit.correction_audit(current_state(log, t), current_state(log))
         assert _rows(audit.moved_between(log, t)) == _rows(two)
+
+
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_state_merged_on_read_equals_any_compaction(spark, compact_every):
+    raw = raw_df(spark, BATCHES)
+    root = work_dir(spark, f"test_compact_{compact_every}")
+    got = _rows(pipeline.daily_load(spark, raw, root, compact_every=compact_every))
+    assert got == _rows(current_state(event_log(raw)))
+    for day in ["2026-01-01", "2026-01-02"]:
+        assert _rows(pipeline.read_state(spark, root, day)) == _rows(current_state(event_log(raw.where(F.col("dt") <= day))))
