@@ -31,11 +31,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlake.operators.schema import add_columns
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, NARROW_LOG_COLUMNS, event_log, first_deliveries, has_bank_values, keyed_events, parse_event_times
 from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, tracked_state
 from ledgerlake.sources.files import list_dirs, path_exists
 from ledgerlake.sources.payments import BANK_COLUMNS
+from ledgerlake.sources.tables import create_table
 
 COMPACT_EVERY = 7
 
@@ -144,12 +147,32 @@ def compact_state(spark: SparkSession, root: str, day: str) -> None:
     read_tracked_state(spark, root, day).write.mode("overwrite").parquet(base_path(root, day))
 
 
-def daily_load(spark: SparkSession, raw: DataFrame, root: str, days: Sequence[str] | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def register_log(spark: SparkSession, root: str, table: str, wide: bool) -> None:
+    """Expose the log folder as a catalog table partitioned by ``dt``: created with the eleven data
+    columns, widened by ``ALTER TABLE ADD COLUMNS`` once the bank columns exist (never twice), and
+    refreshed so new day partitions are listed."""
+    narrow = T.StructType([f for f in LOG_SCHEMA.fields if f.name not in BANK_COLUMNS])
+    create_table(spark, table, narrow, partitioned_by=["dt"], location=log_path(root))
+    if wide:
+        add_columns(spark, table, [f for f in LOG_SCHEMA.fields if f.name in BANK_COLUMNS])
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
+def daily_load(
+    spark: SparkSession,
+    raw: DataFrame,
+    root: str,
+    days: Sequence[str] | None = None,
+    compact_every: int = COMPACT_EVERY,
+    table: str | None = None,
+) -> DataFrame:
     """Load the raw batches day by day in ascending ``dt`` and return the final current state.
 
     Days whose delta is already committed are skipped, so a second run is a no-op and a crashed run
     resumes at its first unfinished day. The log gains the bank columns with the first batch that
-    carries a value in them, decided from the data.
+    carries a value in them, decided from the data. With ``table``, the log is also kept as a
+    catalog table whose schema is widened in place at that point.
     """
     all_days = batch_days(raw)
     todo = [d for d in all_days if days is None or d in set(days)]
@@ -166,6 +189,8 @@ def daily_load(spark: SparkSession, raw: DataFrame, root: str, days: Sequence[st
             existing = log_columns_before(spark, root, [d for d in all_days if d < day])
             wide = all(c in existing for c in BANK_COLUMNS)
         wide = load_day(spark, raw, root, day, previous, wide, carries_bank=day in with_bank)
+        if table:
+            register_log(spark, root, table, wide)
         previous = day
         since_base += 1
         if compact_every and since_base >= compact_every:

@@ -60,12 +60,17 @@ def bronze_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.read_log(spark, root)
 
 
+EVENT_LOG_TABLE = "payment_event_log"
+
+
 def schema_evolution_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log loaded day by day, widened by the bank columns when a batch first carries them."""
+    """The log loaded day by day into a catalog table created with eleven data columns and widened
+    (``ALTER TABLE ADD COLUMNS``) by the bank columns when a batch first carries them."""
     raw = _raw(spark, data_dir)
     root = work_dir(spark, "evolving_log")
-    pipeline.daily_load(spark, raw, root)
-    return pipeline.read_log(spark, root)
+    spark.sql(f"DROP TABLE IF EXISTS {EVENT_LOG_TABLE}")
+    pipeline.daily_load(spark, raw, root, table=EVENT_LOG_TABLE)
+    return spark.table(EVENT_LOG_TABLE).select(*pipeline.LOG_COLUMNS)
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,11 +184,13 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_manual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state with the desk's manual refunds applied, written as a new version."""
-    corrected = audit.apply_manual_corrections(_state(spark, data_dir), _corrections(spark, data_dir))
+    """The current state with the desk's manual refunds applied, written as a new version next to
+    the list of corrections that matched no transaction (``unmatched``)."""
+    state, corrections = _state(spark, data_dir), _corrections(spark, data_dir)
     out = work_dir(spark, "corrected_state")
-    corrected.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    audit.apply_manual_corrections(state, corrections).write.mode("overwrite").parquet(f"{out}/state")
+    audit.unmatched_corrections(state, corrections).write.mode("overwrite").parquet(f"{out}/unmatched")
+    return spark.read.parquet(f"{out}/state")
 
 
 def settlement_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

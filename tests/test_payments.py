@@ -171,3 +171,16 @@ def test_state_merged_on_read_equals_any_compaction(spark, compact_every):
     assert got == _rows(current_state(event_log(raw)))
     for day in ["2026-01-01", "2026-01-02"]:
         assert _rows(pipeline.read_state(spark, root, day)) == _rows(current_state(event_log(raw.where(F.col("dt") <= day))))
+
+
+def test_log_table_schema_widens_once_in_the_catalog(spark):
+    raw = raw_df(spark, BATCHES)
+    root = work_dir(spark, "test_log_table")
+    spark.sql("DROP TABLE IF EXISTS test_event_log")
+    pipeline.daily_load(spark, raw, root, days=["2026-01-01", "2026-01-02"], table="test_event_log")
+    assert len(spark.table("test_event_log").columns) == 12
+    pipeline.daily_load(spark, raw, root, table="test_event_log")
+    pipeline.daily_load(spark, raw, root, table="test_event_log")
+    cols = spark.table("test_event_log").columns
+    assert len(cols) == 14 and cols[-3:] == ["bank_reference_number", "routing_details", "dt"]
+    assert _rows(spark.table("test_event_log").select(*cols[:-1], "dt")) == _rows(pipeline.read_log(spark, root).select(*cols))

@@ -19,6 +19,7 @@ CASES = [
     ("settlement_report", payments.settlement_report, PAY),
     ("backfill", payments.backfill, PAY),
     ("bronze_event_log", payments.bronze_event_log, PAY),
+    ("schema_evolution_log", payments.schema_evolution_log, PAY),
     ("state_as_of", payments.state_as_of, PAY),
     ("settlement_report_as_of", payments.settlement_report_as_of, PAY),
     ("latest_per_key", payments.latest_per_key, PAY),
