@@ -47,14 +47,26 @@ STAGE_LOG_SCHEMA = T.StructType(
 )
 
 
-def net_rows(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+# Copies of one row expanded by a single task; rows with more copies are split into chunks of this
+# size that are spread over tasks before expanding.
+COPIES_PER_TASK = 100_000
+
+
+def net_rows(changes: DataFrame, columns: Sequence[str], chunk: int = COPIES_PER_TASK) -> DataFrame:
     """The multiset that signed rows add up to: each distinct row as often as its net count (> 0).
 
     One aggregation on the row values (combined map-side, so many copies of a row cost one row
-    per task), then each surviving row is repeated by its count.
+    per task), then each surviving row is repeated by its count. A row with more than ``chunk``
+    copies is first cut into chunks, which are hashed across tasks, so no task expands a hot row
+    alone.
     """
     counted = changes.groupBy(*columns).agg(F.sum(SIGN).alias("_n")).where(F.col("_n") > 0)
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*columns)
+    few = counted.where(F.col("_n") <= chunk)
+    many = counted.where(F.col("_n") > chunk)
+    chunks = many.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("int"))))
+    chunks = chunks.withColumn("_n", F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk)).repartition(*columns, "_chunk")
+    both = few.unionByName(chunks.drop("_chunk"))
+    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*columns)
 
 
 def _now() -> _dt.datetime:

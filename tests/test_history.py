@@ -82,3 +82,13 @@ def test_publish_checks_rows_still_exist(spark, table):
     table.delete_where(F.col("k") == 4, committed_at=at(5))
     with pytest.raises(ValueError, match="no longer holds"):
         table.publish("drop-four")
+
+
+def test_net_rows_spreads_hot_rows(spark):
+    from ledgerlake.history.changes import SIGN, net_rows
+
+    hot = spark.range(2500).select(F.lit("hot").alias("v"), F.lit(1).alias(SIGN))
+    cold = spark.createDataFrame([("a", 1), ("a", 1), ("a", -1), ("b", -1)], f"v string, {SIGN} int")
+    out = net_rows(hot.unionByName(cold), ["v"], chunk=1000)
+    counts = {r.v: r["count"] for r in out.groupBy("v").count().collect()}
+    assert counts == {"hot": 2500, "a": 1}
