@@ -1,7 +1,8 @@
-"""Tables written once per micro-batch: ``root/<name>/epoch=N/``, committed when ``_SUCCESS`` exists.
+"""Append-only tables written once per micro-batch: ``root/<name>/epoch=N/``, committed when
+``_SUCCESS`` exists.
 
-A micro-batch reads the newest committed snapshot before its own epoch and writes its own; a
-replay of the same epoch overwrites it with the same rows.
+A micro-batch writes only its own epoch folder (a replay overwrites it with the same rows) and
+reads the committed epochs before it, so its writes cost the size of the batch, not of the history.
 """
 
 from __future__ import annotations
@@ -26,15 +27,16 @@ class EpochTables:
                 epochs.append(int(d.split("=", 1)[1]))
         return sorted(epochs)
 
-    def before(self, name: str, epoch: int, schema) -> DataFrame:
-        """The newest committed snapshot older than ``epoch`` (empty with ``schema`` if none)."""
-        older = [e for e in self.committed(name) if e < epoch]
-        if not older:
+    def read(self, name: str, schema, after: int | None = None, below: int | None = None) -> DataFrame:
+        """Rows of the committed epochs ``after < epoch < below`` (open ends when None), as one DataFrame."""
+        epochs = [e for e in self.committed(name) if (after is None or e > after) and (below is None or e < below)]
+        if not epochs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, older[-1]))
+        return self.spark.read.schema(schema).parquet(*[self.path(name, e) for e in epochs])
 
-    def latest(self, name: str, schema) -> DataFrame:
-        return self.before(name, 1 << 62, schema)
+    def last_before(self, name: str, below: int | None = None) -> int | None:
+        epochs = [e for e in self.committed(name) if below is None or e < below]
+        return epochs[-1] if epochs else None
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, epoch))

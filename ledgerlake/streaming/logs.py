@@ -2,8 +2,9 @@
 
 No watermark is set, so a line arriving late or out of order still counts in its own hour; the
 state holds one count per (hour, level), which grows with time covered, not with line volume.
-Each micro-batch emits the changed counts (update mode), which replace the stored rows of the
-counts table; a replayed micro-batch writes the same absolute counts again.
+Each micro-batch emits the changed counts (update mode) and appends them, tagged with the batch
+number, to the counts table; the current count of a key is its row from the latest batch. A
+replayed micro-batch writes the same absolute counts again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import utc_hour
+from ledgerlake.operators.dedup import keep_first
 from ledgerlake.streaming.epochs import EpochTables
 
 LOG_SCHEMA = T.StructType(
@@ -43,9 +45,7 @@ def stream_log_counts(spark: SparkSession, stream: DataFrame, root: str, checkpo
     counts = stream.groupBy(utc_hour("event_time").alias("event_hour"), "level").agg(F.count(F.lit(1)).alias("lines"))
 
     def handle(changed: DataFrame, epoch: int) -> None:
-        previous = tables.before("counts", epoch, COUNTS_SCHEMA)
-        kept = previous.join(changed.select("event_hour", "level"), [previous["event_hour"].eqNullSafe(changed["event_hour"]), previous["level"].eqNullSafe(changed["level"])], "left_anti")
-        tables.write("counts", epoch, kept.unionByName(changed.select(*COUNTS_SCHEMA.fieldNames())))
+        tables.write("counts", epoch, changed.select(*COUNTS_SCHEMA.fieldNames()).withColumn("batch", F.lit(epoch).cast("bigint")))
 
     query = (
         counts.writeStream.outputMode("update")
@@ -57,4 +57,6 @@ def stream_log_counts(spark: SparkSession, stream: DataFrame, root: str, checkpo
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return tables.latest("counts", COUNTS_SCHEMA)
+    stored = tables.read("counts", T.StructType(COUNTS_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
+    latest = keep_first(stored, ["event_hour", "level"], [F.col("batch").desc()])
+    return latest.select(*COUNTS_SCHEMA.fieldNames())

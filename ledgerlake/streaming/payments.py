@@ -5,12 +5,14 @@ day order, as a daily source delivers them. Per micro-batch:
 
 1. the batch's keyed events, one per ``event_id`` (first delivery), not already in the log, are
    appended to the event log (``root/log``, partitioned by ``dt``);
-2. the batch's events that the log holds as first deliveries are merged into the state: per
-   transaction the newest event by (``dt``, event time, ``event_id``) wins. Keeping the ordering
-   columns in the state makes this merge order-independent and safe to repeat.
-
-A replayed micro-batch appends nothing new to the log (its events are already there) and writes
-the same state snapshot again.
+2. the batch's events that the log holds as first deliveries give the batch's state delta: per
+   transaction its newest event by (``dt``, event time, ``event_id``). The current state is every
+   delta merged by that same order, which is order-independent and safe to repeat; deltas are
+   folded into a base every few micro-batches so reads stay short.
+
+All tables are append-only per micro-batch, so a micro-batch writes in proportion to its own size.
+A replayed micro-batch appends nothing new to the log (its events are already there) and rewrites
+its own delta with the same rows.
 """
 
 from __future__ import annotations
@@ -24,15 +26,11 @@ from ledgerlake.functions.numeric import MONEY, money
 from ledgerlake.operators.dedup import keep_first
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, first_deliveries, keyed_events, parse_event_times
 from ledgerlake.payments.settlement import CORRECTION_STATUSES
-from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, project_fact
+from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_STATE_SCHEMA, merge_tracked, project_fact, tracked_order
 from ledgerlake.sources.files import path_exists
 from ledgerlake.sources.payments import RAW_EVENT_SCHEMA
 from ledgerlake.streaming.epochs import EpochTables
 
-# Current state plus the ordering columns of the event each row came from.
-TRACKED_STATE_SCHEMA = T.StructType(
-    STATE_SCHEMA.fields + [T.StructField("dt", T.StringType()), T.StructField("event_id", T.StringType())]
-)
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("merchant_id", T.StringType()),
@@ -66,12 +64,15 @@ def raw_event_stream(spark: SparkSession, source: str, glob: str | None = None,
 
 
 class PaymentStreamState:
-    """Tables a payment stream keeps under ``root``: the event log and per-epoch snapshots."""
+    """Tables a payment stream keeps under ``root``: the event log, and per micro-batch the state
+    delta (each touched transaction's newest event in the batch), folded into a base every
+    ``compact_every`` micro-batches. The current state is the base merged with the later deltas."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.epochs = EpochTables(spark, f"{self.root}/snapshots")
+        self.epochs = EpochTables(spark, f"{self.root}/epochs")
+        self.compact_every = compact_every
 
     @property
     def log_path(self) -> str:
@@ -91,23 +92,33 @@ class PaymentStreamState:
         new = candidates.join(logged.select("event_id"), "event_id", "left_anti")
         new.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(self.log_path)
         held = self.log().select("event_id", "dt", "ingested_at")
-        out = candidates.join(held, ["event_id", "dt", "ingested_at"], "left_semi")
-        return out
+        return candidates.join(held, ["event_id", "dt", "ingested_at"], "left_semi")
+
+    def state_before(self, epoch: int, keys: DataFrame | None = None) -> DataFrame:
+        """The tracked state before ``epoch``; with ``keys``, only those transactions' rows."""
+        base = self.epochs.last_before("state_base", epoch)
+        parts = []
+        if base is not None:
+            parts.append(self.epochs.read("state_base", TRACKED_STATE_SCHEMA, after=base - 1, below=base + 1))
+        parts.append(self.epochs.read("state", TRACKED_STATE_SCHEMA, after=base, below=epoch))
+        if keys is not None:
+            parts = [p.join(keys, "transaction_id", "left_semi") for p in parts]
+        return merge_tracked(*parts)
 
     def merge_state(self, events: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame]:
-        """New state snapshot for ``epoch``; returns (previous rows of touched transactions, new rows)."""
-        previous = self.epochs.before("state", epoch, TRACKED_STATE_SCHEMA)
-        incoming = project_fact(events, keep=("dt",)).select(*TRACKED_STATE_SCHEMA.fieldNames())
-        touched = incoming.select("transaction_id").distinct()
-        old_rows = previous.join(touched, "transaction_id", "left_semi")
-        order = [F.col("dt").desc(), F.col("last_updated_at").desc_nulls_last(), F.col("event_id").desc()]
-        merged = keep_first(old_rows.unionByName(incoming), ["transaction_id"], order)
-        state = previous.join(touched, "transaction_id", "left_anti").unionByName(merged)
-        self.epochs.write("state", epoch, state)
-        return old_rows, merged
+        """Write ``epoch``'s state delta; returns (previous rows of touched transactions, new rows)."""
+        incoming = keep_first(project_fact(events, keep=("dt",)).select(*TRACKED_STATE_SCHEMA.fieldNames()), ["transaction_id"], tracked_order())
+        self.epochs.write("state", epoch, incoming)
+        written = self.epochs.read("state", TRACKED_STATE_SCHEMA, after=epoch - 1, below=epoch + 1)
+        touched = written.select("transaction_id")
+        old_rows = self.state_before(epoch, touched)
+        new_rows = merge_tracked(old_rows, written)
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            self.epochs.write("state_base", epoch, self.state_before(epoch + 1))
+        return old_rows, new_rows
 
     def state(self) -> DataFrame:
-        return self.epochs.latest("state", TRACKED_STATE_SCHEMA).select(*STATE_COLUMNS)
+        return self.state_before(1 << 62).select(*STATE_COLUMNS)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -117,9 +128,9 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, compact_every: int = 10) -> DataFrame:
     """Run the incremental load to the end of the available input; returns the current state."""
-    tables = PaymentStreamState(spark, root)
+    tables = PaymentStreamState(spark, root, compact_every)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         events = tables.append_log(batch)
@@ -140,64 +151,65 @@ def _contribution(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_report(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    both = previous.unionByName(delta)
-    return both.groupBy("merchant_id").agg(
+def _add_report(contributions: DataFrame) -> DataFrame:
+    """Sum signed per-transaction contributions per merchant."""
+    return contributions.groupBy("merchant_id").agg(
         F.sum("completed_amount").cast(MONEY).alias("completed_amount"),
         F.sum("corrected_amount").cast(MONEY).alias("corrected_amount"),
         F.sum("transactions").alias("transactions"),
     )
 
 
-def stream_settlement(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+def stream_settlement(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, compact_every: int = 10) -> DataFrame:
     """Keep the settlement report current per micro-batch by retracting each touched transaction's
-    old contribution and adding its new one; returns the final report."""
-    tables = PaymentStreamState(spark, root)
+    old contribution and adding its new one. Each micro-batch appends its per-merchant change; the
+    report is their sum (one row per merchant per micro-batch). Returns the final report."""
+    tables = PaymentStreamState(spark, root, compact_every)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         events = tables.append_log(batch)
         old_rows, new_rows = tables.merge_state(events, epoch)
         delta = _contribution(old_rows, -1).unionByName(_contribution(new_rows, 1))
-        report = _add_report(tables.epochs.before("report", epoch, REPORT_SCHEMA), delta)
-        tables.epochs.write("report", epoch, report.where(F.col("transactions") > 0))
+        tables.epochs.write("report", epoch, _add_report(delta))
         events.unpersist()
 
     _run(stream, handle, checkpoint)
-    report = tables.epochs.latest("report", REPORT_SCHEMA)
+    report = _add_report(tables.epochs.read("report", REPORT_SCHEMA)).where(F.col("transactions") > 0)
     return report.select(
         "merchant_id", "completed_amount", "corrected_amount", (F.col("completed_amount") - F.col("corrected_amount")).cast(MONEY).alias("net_payout")
     ).orderBy(F.col("net_payout").desc(), F.col("merchant_id").asc())
 
 
 def stream_arrival_profile(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Per-day traffic mix maintained per micro-batch, with seen event ids and each transaction's
-    first COMPLETED event kept as stream state; returns the final profile."""
+    """Per-day traffic mix maintained per micro-batch. Stream state is append-only: the event ids
+    first seen in each micro-batch and each transaction's COMPLETED positions; each micro-batch
+    appends its per-day counts, and the profile is their sum. Returns the final profile."""
     tables = PaymentStreamState(spark, root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.cache()
-        seen_before = tables.epochs.before("seen", epoch, SEEN_SCHEMA)
         with_id = batch.where(F.col("event_id").isNotNull())
-        firsts = first_deliveries(with_id).join(seen_before.select("event_id"), "event_id", "left_anti")
-        tables.epochs.write("seen", epoch, seen_before.unionByName(firsts.select(*SEEN_SCHEMA.fieldNames())))
+        seen_before = tables.epochs.read("seen", SEEN_SCHEMA, below=epoch).select("event_id")
+        firsts = first_deliveries(with_id).join(seen_before, "event_id", "left_anti")
+        tables.epochs.write("seen", epoch, firsts.select(*SEEN_SCHEMA.fieldNames()))
         delivered = batch.groupBy("dt").agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(F.col("event_id").isNull() | F.col("transaction_id").isNull()).alias("null_key_rows"),
             F.count("event_id").alias("_with_id"),
         )
-        first_n = firsts.groupBy("dt").agg(F.count(F.lit(1)).alias("_first"))
+        first_n = tables.epochs.read("seen", SEEN_SCHEMA, after=epoch - 1, below=epoch + 1).groupBy("dt").agg(F.count(F.lit(1)).alias("_first"))
         events = tables.append_log(batch)
         pos = F.struct("dt", "event_timestamp", "event_id")
-        completed_before = tables.epochs.before("completed", epoch, COMPLETED_SCHEMA)
+        new_completed = events.where(F.col("event_type") == "COMPLETED").groupBy("transaction_id").agg(F.min(pos).alias("_completed_at"))
+        tables.epochs.write("completed", epoch, new_completed)
+        failed_txns = events.where(F.col("event_type") == "FAILED").select("transaction_id").distinct()
         completed = (
-            completed_before.unionByName(
-                events.where(F.col("event_type") == "COMPLETED").select("transaction_id", pos.alias("_completed_at"))
-            )
+            tables.epochs.read("completed", COMPLETED_SCHEMA, below=epoch + 1)
+            .join(failed_txns, "transaction_id", "left_semi")
             .groupBy("transaction_id")
             .agg(F.min("_completed_at").alias("_completed_at"))
         )
-        tables.epochs.write("completed", epoch, completed)
-        joined = events.join(tables.epochs.before("completed", epoch + 1, COMPLETED_SCHEMA), "transaction_id", "left")
+        joined = events.join(completed, "transaction_id", "left")
         after_completed = (F.col("event_type") == "FAILED") & F.coalesce(pos > F.col("_completed_at"), F.lit(False))
         kind = (
             F.when(F.col("event_type").isin("REFUNDED", "CHARGEBACK") | after_completed, "correction")
@@ -219,11 +231,10 @@ def stream_arrival_profile(spark: SparkSession, stream: DataFrame, root: str, ch
             (F.col("_with_id") - F.coalesce(F.col("_first"), zero)).alias("redelivered_rows"),
             *[F.coalesce(F.col(c), zero).alias(c) for c in ("same_day", "late", "corrections", "unknown_time")],
         )
-        previous = tables.epochs.before("profile", epoch, PROFILE_SCHEMA)
-        profile = previous.unionByName(delta).groupBy("dt").agg(*[F.sum(c).cast("bigint").alias(c) for c in PROFILE_COUNTS])
-        tables.epochs.write("profile", epoch, profile)
+        tables.epochs.write("profile", epoch, delta)
         events.unpersist()
         batch.unpersist()
 
     _run(stream, handle, checkpoint)
-    return tables.epochs.latest("profile", PROFILE_SCHEMA)
+    profile = tables.epochs.read("profile", PROFILE_SCHEMA)
+    return profile.groupBy("dt").agg(*[F.sum(c).cast("bigint").alias(c) for c in PROFILE_COUNTS])

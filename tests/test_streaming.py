@@ -64,3 +64,16 @@ def test_log_counts_restart(spark, odd_dir):
 
     expected = logs.groupBy(utc_hour("event_time").alias("event_hour"), "level").agg(F.count(F.lit(1)).alias("lines"))
     assert rows(counts) == rows(expected)
+
+
+def test_settlement_stream_with_frequent_compaction(spark, odd_dir):
+    raw = read_raw_events(spark, os.path.join(odd_dir, "payment_events.parquet"))
+    days = sorted(r[0] for r in raw.select("dt").distinct().collect())
+    root = work_dir(spark, "test_stream_compaction")
+    _land(spark, raw, f"{root}/landing", days)
+    stream = streams.raw_event_stream(spark, f"{root}/landing", files_per_batch=3)
+    report = streams.stream_settlement(spark, stream, f"{root}/s", f"{root}/ck", compact_every=2)
+    assert rows(report) == rows(settlement_report(current_state(event_log(raw))))
+    tables = streams.PaymentStreamState(spark, f"{root}/s")
+    assert tables.epochs.committed("state_base")
+    assert rows(tables.state()) == rows(current_state(event_log(raw)))
