@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import keep_first
-from ledgerlake.operators.ordering import first_rows
+from ledgerlake.operators.ordering import first_rows, number_within_groups
 from ledgerlake.payments.settlement import CORRECTION_STATUSES
 from ledgerlake.payments.state import STATE_COLUMNS
 
@@ -70,20 +70,23 @@ def first_corrected(state: DataFrame, n: int = 10) -> DataFrame:
 
 def transaction_timeline(log: DataFrame) -> DataFrame:
     """Every logged event of every transaction, numbered in order (``dt``, event time with NULL
-    first, ``event_id``); ``is_current`` marks the event the current state reflects."""
-    w = Window.partitionBy("transaction_id").orderBy(F.col("dt").asc(), F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc())
-    n = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
-    seq = F.row_number().over(w)
-    return log.select(
+    first, ``event_id``); ``is_current`` marks the event the current state reflects.
+
+    Numbering splits a transaction with very many events across tasks (``number_within_groups``).
+    """
+    order = [F.col("dt").asc(), F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc()]
+    events = log.select("transaction_id", "event_id", "event_type", "event_timestamp", "dt", "merchant_id", "amount")
+    numbered = number_within_groups(events, ["transaction_id"], order, "seq", group_size="_events")
+    return numbered.select(
         "transaction_id",
-        seq.cast("int").alias("seq"),
+        "seq",
         "event_id",
         "event_type",
         F.col("event_timestamp").alias("event_time"),
         "dt",
         "merchant_id",
         "amount",
-        (seq == n).alias("is_current"),
+        (F.col("seq") == F.col("_events")).alias("is_current"),
     )
 
 

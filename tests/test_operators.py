@@ -193,3 +193,19 @@ def test_literal_collections(spark):
         map_value(literal_map({"added-records": "3"}), "added-records").alias("v"), map_value(literal_map({"k": "1"}), "missing").alias("m"),
     ).first()
     assert (r.a, r.e, r.n, r.v, r.m) == (["a", "b"], [], None, "3", None)
+
+
+def test_number_within_groups_splits_hot_groups(spark):
+    from pyspark.sql import Window
+
+    hot = spark.range(0, 6000).select(F.lit("hot").alias("k"), (F.col("id") * 7 % 6000).alias("o"))
+    cold = spark.range(0, 900).select(F.concat(F.lit("c"), (F.col("id") % 300).cast("string")).alias("k"), F.col("id").alias("o"))
+    odd = spark.range(0, 3000).select(F.lit(None).cast("string").alias("k"), F.col("id").alias("o"))
+    df = hot.unionByName(cold).unionByName(odd).repartition(5)
+    got = ordering.number_within_groups(df, ["k"], [F.col("o").asc()], "seq", group_size="n")
+    expected = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o"))).withColumn(
+        "n", F.count(F.lit(1)).over(Window.partitionBy("k"))
+    )
+    assert sorted(map(tuple, got.select("k", "o", "seq", "n").collect()), key=repr) == sorted(
+        map(tuple, expected.select("k", "o", "seq", "n").collect()), key=repr
+    )
