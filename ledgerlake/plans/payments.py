@@ -214,6 +214,14 @@ def top_merchants_by_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_merchants(merchant_settlement(_state(spark, data_dir)), 10)
 
 
+def settlement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and ingestion day with a change: the day's change and the running settlement
+    totals as of the end of that day, for reconciling daily payouts."""
+    from ledgerlake.payments.settlement import settlement_history as history
+
+    return history(event_log(_raw(spark, data_dir)))
+
+
 def transaction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's logged events in order."""
     return audit.transaction_timeline(event_log(_raw(spark, data_dir)))

@@ -184,3 +184,17 @@ def test_log_table_schema_widens_once_in_the_catalog(spark):
     cols = spark.table("test_event_log").columns
     assert len(cols) == 14 and cols[-3:] == ["bank_reference_number", "routing_details", "dt"]
     assert _rows(spark.table("test_event_log").select(*cols[:-1], "dt")) == _rows(pipeline.read_log(spark, root).select(*cols))
+
+
+def test_settlement_history_matches_report_as_of_each_day(spark, sf001):
+    from ledgerlake.plans.payments import _raw
+
+    raw = _raw(spark, sf001)
+    log = event_log(raw)
+    history = settlement.settlement_history(log).cache()
+    for day in ["2026-01-05", "2026-01-16", "2026-01-30"]:
+        latest = history.where(F.col("dt") <= day).groupBy("merchant_id").agg(F.max("dt").alias("dt"))
+        as_of = history.join(latest, ["merchant_id", "dt"]).where(F.col("transactions") > 0)
+        got = _rows(as_of.select("merchant_id", "completed_amount", "corrected_amount", "net_payout"))
+        expected = settlement.settlement_report(current_state(log.where(F.col("dt") <= day)))
+        assert got == _rows(expected)
