@@ -233,6 +233,50 @@ EVOLVE_PARTITIONING_SQL = """SELECT vendorid, tpep_pickup_datetime, tpep_dropoff
 FROM taxi_trips WHERE """ + _PICKUP_IN.format(lo="2026-02-28 00:00:00", hi="2026-03-02 00:00:00")
 COMPACT_FILES_SQL = f"SELECT {_TRIP6} FROM taxi_trips"
 
+def _histogram(values_sql: str, label_col: str, label: str, bins: int) -> str:
+    return f"""
+SELECT '{label}' AS {label_col}, CAST(b.bin AS INTEGER) AS bin, r.lo + b.bin * (r.hi - r.lo) / {bins} AS lower,
+       r.lo + (b.bin + 1) * (r.hi - r.lo) / {bins} AS upper, COALESCE(c.n, 0) AS trips
+FROM (SELECT range AS bin FROM range({bins})) b
+CROSS JOIN (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+                   CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi FROM ({values_sql}) WHERE x IS NOT NULL) r
+LEFT JOIN (SELECT LEAST(CAST(floor((v.x - r2.lo) / ((r2.hi - r2.lo) / {bins})) AS INTEGER), {bins - 1}) AS bin, COUNT(*) AS n
+           FROM ({values_sql}) v,
+                (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+                        CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi FROM ({values_sql}) WHERE x IS NOT NULL) r2
+           WHERE v.x IS NOT NULL GROUP BY 1) c ON c.bin = b.bin"""
+
+
+_FARE_KEPT_SQL = """SELECT t.* FROM taxi_trips t, (SELECT AVG(fare_amount) AS m, STDDEV_POP(fare_amount) AS s FROM taxi_trips) st
+WHERE st.s > 0 AND ABS(t.fare_amount - st.m) / st.s < 3 AND t.fare_amount > 0"""
+_BAND_SQL = f"""SELECT k.* FROM ({_FARE_KEPT_SQL}) k, (SELECT STDDEV_POP(tip_amount) AS s FROM ({_FARE_KEPT_SQL})) ts
+WHERE k.tip_amount > 0 AND k.tip_amount < 3 * ts.s"""
+FARE_HISTOGRAM_SQL = (
+    _histogram("SELECT fare_amount AS x FROM taxi_trips", "stage", "raw", 10)
+    + " UNION ALL "
+    + _histogram(f"SELECT fare_amount AS x FROM ({_FARE_KEPT_SQL})", "stage", "filtered", 10)
+)
+TIP_HISTOGRAMS_SQL = (
+    _histogram(f"SELECT tip_amount AS x FROM ({_FARE_KEPT_SQL})", "series", "all_tips", 22)
+    + " UNION ALL "
+    + _histogram(f"SELECT tip_amount AS x FROM ({_BAND_SQL})", "series", "band", 50)
+)
+_TRIP_COLUMNS = [
+    ("vendorid", "bigint"), ("tpep_pickup_datetime", "timestamp"), ("tpep_dropoff_datetime", "timestamp"),
+    ("passenger_count", "double"), ("trip_distance", "double"), ("ratecodeid", "double"), ("store_and_fwd_flag", "string"),
+    ("pulocationid", "bigint"), ("dolocationid", "bigint"), ("payment_type", "bigint"), ("fare_amount", "double"),
+    ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"), ("tolls_amount", "double"),
+    ("improvement_surcharge", "double"), ("total_amount", "double"), ("congestion_surcharge", "double"), ("airport_fee", "double"),
+]
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, COUNT({c}) AS non_null, COUNT(*) AS rows FROM taxi_trips"
+    for i, (c, t) in enumerate(_TRIP_COLUMNS)
+)
+EVOLVE_COLUMNS_SQL = """SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, ratecodeid, store_and_fwd_flag,
+       pulocationid, dolocationid, payment_type, fare_amount AS fare, trip_distance AS distance, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee
+FROM taxi_trips"""
+
 # Logs.
 FORMAT_EPOCH_MILLIS_SQL = """SELECT event_time, level, CAST(floor(epoch_us(event_time) / 1000) AS BIGINT) AS epoch_ms,
        strftime(make_timestamp(CAST(floor(epoch_us(event_time) / 1000000) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') || ' UTC' AS formatted
@@ -251,6 +295,14 @@ UNION ALL SELECT 'INFO', TIMESTAMPTZ '2026-01-31 10:05:00+00', 'literal start',
 UNION ALL SELECT 'WARN', TIMESTAMPTZ '2026-01-31 10:10:00+00', 'literal slow', []::VARCHAR[]"""
 
 # Permits.
+WRITE_AUDIT_PUBLISH_SQL = """WITH staged AS (SELECT * FROM film_permits WHERE borough IS DISTINCT FROM 'Manhattan'),
+observed AS (SELECT DISTINCT borough AS b FROM staged),
+expected(b) AS (VALUES ('Brooklyn'), ('Queens'), ('Bronx'), ('Staten Island')),
+audit AS (SELECT NOT EXISTS (SELECT b FROM observed WHERE b IS NULL OR b NOT IN (SELECT b FROM expected))
+                 AND NOT EXISTS (SELECT b FROM expected WHERE b NOT IN (SELECT b FROM observed WHERE b IS NOT NULL)) AS passed)
+SELECT passed AS audit_passed, (SELECT COUNT(*) FROM film_permits) AS rows_before, (SELECT COUNT(*) FROM staged) AS rows_staged,
+       CASE WHEN passed THEN (SELECT COUNT(*) FROM staged) ELSE (SELECT COUNT(*) FROM film_permits) END AS rows_after
+FROM audit"""
 PERMITS_BY_BOROUGH_SQL = "SELECT borough, COUNT(*) AS permits FROM film_permits GROUP BY borough"
 DISTINCT_BOROUGHS_SQL = "SELECT DISTINCT borough FROM film_permits"
 AUDIT_VALUE_SET_SQL = """WITH expected(value) AS (VALUES ('Manhattan'), ('Brooklyn'), ('Queens'), ('Bronx'), ('Staten Island')),
@@ -263,6 +315,21 @@ SAVE_AS_TABLE_SQL = "SELECT borough, eventid, category, startdatetime, parkinghe
 DISCARD_CHANGES_SQL = "SELECT borough, eventid, category, startdatetime FROM film_permits"
 STAGE_CHANGES_SQL = "SELECT 'removed' AS change, borough, eventid, category, startdatetime FROM film_permits WHERE borough = 'Manhattan'"
 
+QUALITY_CHECKS_SQL = f"""WITH {EVENT_LOG_CTE}, {STATE_CTE},
+raw_stats AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE event_id IS NULL) AS ne, COUNT(*) FILTER (WHERE transaction_id IS NULL) AS nt,
+                     COUNT(DISTINCT CASE WHEN transaction_id IS NOT NULL THEN event_id END) AS loadable FROM payment_events),
+rep AS (SELECT COUNT(*) AS n FROM (SELECT event_id FROM payment_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING COUNT(*) > 1)),
+log_rep AS (SELECT COUNT(*) AS n FROM (SELECT event_id FROM log GROUP BY event_id HAVING COUNT(*) > 1)),
+state_rep AS (SELECT COUNT(*) AS n FROM (SELECT transaction_id FROM state GROUP BY transaction_id HAVING COUNT(*) > 1))
+SELECT 'raw_rows' AS check_name, n AS observed, n > 0 AS passed FROM raw_stats
+UNION ALL SELECT 'null_event_id', ne, ne = 0 FROM raw_stats
+UNION ALL SELECT 'null_transaction_id', nt, nt = 0 FROM raw_stats
+UNION ALL SELECT 'repeated_event_ids', n, n = 0 FROM rep
+UNION ALL SELECT 'log_rows', (SELECT COUNT(*) FROM log), (SELECT COUNT(*) FROM log) = loadable FROM raw_stats
+UNION ALL SELECT 'log_duplicate_keys', n, n = 0 FROM log_rep
+UNION ALL SELECT 'state_rows', (SELECT COUNT(*) FROM state), (SELECT COUNT(*) FROM state) = (SELECT COUNT(DISTINCT transaction_id) FROM log)
+UNION ALL SELECT 'state_duplicate_keys', n, n = 0 FROM state_rep"""
+
 # Commit batches.
 VALIDATE_SCHEMA_SQL = " UNION ALL ".join(
     f"SELECT load_seq, '{c}' AS column_name, COUNT(*) AS null_rows FROM commit_batches WHERE {c} IS NULL GROUP BY load_seq"
@@ -302,6 +369,12 @@ def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
         "settlement_report": SETTLEMENT_REPORT_SQL,
+        "quality_checks": QUALITY_CHECKS_SQL,
+        "fare_histogram": FARE_HISTOGRAM_SQL,
+        "tip_histograms": TIP_HISTOGRAMS_SQL,
+        "column_profile": COLUMN_PROFILE_SQL,
+        "evolve_columns": EVOLVE_COLUMNS_SQL,
+        "write_audit_publish": WRITE_AUDIT_PUBLISH_SQL,
         "stream_settlement": SETTLEMENT_REPORT_SQL,
         "daily_load": CURRENT_STATE_SQL,
         "backfill": CURRENT_STATE_SQL,

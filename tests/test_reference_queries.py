@@ -41,11 +41,16 @@ CASES = [
     ("merge_insert_only", payments.merge_insert_only_day, PAY),
     ("merge_upsert", payments.merge_upsert_day, PAY),
     ("arrival_profile", payments.arrival_profile, PAY),
+    ("quality_checks", payments.quality_checks, PAY),
     ("stream_ingest", streams.stream_ingest, PAY),
     ("stream_settlement", streams.stream_settlement, PAY),
     ("stream_arrival_profile", streams.stream_arrival_profile, PAY),
     ("stream_log_counts", streams.stream_log_counts, LOGS),
     ("fare_per_distance", trips.fare_per_distance, TRIPS),
+    ("fare_histogram", trips.fare_histogram, TRIPS),
+    ("tip_histograms", trips.tip_histograms, TRIPS),
+    ("column_profile", trips.column_profile, TRIPS),
+    ("evolve_columns", trips.evolve_columns, TRIPS),
     ("short_trip_cleanup", trips.short_trip_cleanup, TRIPS),
     ("delete_where", trips.delete_where, TRIPS),
     ("update_where", trips.update_where, TRIPS),
@@ -69,6 +74,7 @@ CASES = [
     ("save_as_table", permits.save_as_table, PERMITS),
     ("discard_changes", permits.discard_changes, PERMITS),
     ("stage_changes", permits.stage_changes, PERMITS),
+    ("write_audit_publish", permits.write_audit_publish, PERMITS),
     ("validate_schema", commits.validate_schema, COMMITS),
     ("append_rows", commits.append_rows, COMMITS),
     ("create_table", commits.create_table, COMMITS),
@@ -82,7 +88,7 @@ def test_matches_reference_sql(spark, sf001, name, job, tables):
     assert_same_rows(job(spark, sf001), sf001, ref.reference_sql()[name], tables)
 
 
-@pytest.mark.parametrize("name,job,tables", CASES[:12], ids=[c[0] for c in CASES[:12]])
+@pytest.mark.parametrize("name,job,tables", CASES, ids=[c[0] for c in CASES])
 def test_odd_rows(spark, odd_dir, name, job, tables):
     """The small copy with NULLs, repeated rows and repeated keys."""
     assert_same_rows(job(spark, odd_dir), odd_dir, ref.reference_sql()[name], tables)
