@@ -26,7 +26,7 @@ from ledgerlake.functions.numeric import MONEY, money
 from ledgerlake.operators.dedup import keep_first
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, first_deliveries, keyed_events, parse_event_times
 from ledgerlake.payments.settlement import CORRECTION_STATUSES
-from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_STATE_SCHEMA, merge_tracked, project_fact, tracked_order
+from ledgerlake.payments.state import STATE_COLUMNS, TRACKED_STATE_SCHEMA, merge_tracked, project_fact, tracked_order
 from ledgerlake.sources.files import path_exists
 from ledgerlake.sources.payments import RAW_EVENT_SCHEMA
 from ledgerlake.streaming.epochs import EpochTables
