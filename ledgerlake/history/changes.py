@@ -293,10 +293,16 @@ class ChangeTable:
         return net_rows(base.unionByName(self.staged_changes(name).select(*cols, SIGN)), cols)
 
     def conflicts(self, name: str) -> DataFrame:
-        """Rows the staged change removes that the current table no longer holds often enough."""
+        """Rows the staged change removes that the current table no longer holds often enough.
+
+        Only the history of those rows is counted (a semi join on the row values first), so the
+        check costs the size of the change plus one scan, not an aggregation of the whole table."""
         cols = self.columns()
         removes = self.staged_changes(name).where(F.col(SIGN) < 0).groupBy(*cols).agg(F.sum(-F.col(SIGN)).alias("_wanted"))
-        have = self._changes().groupBy(*cols).agg(F.sum(SIGN).alias("_have"))
+        wanted_rows = removes.select(*[F.col(c).alias(f"_w_{c}") for c in cols])
+        changes = self._changes()
+        relevant = changes.join(wanted_rows, [changes[c].eqNullSafe(wanted_rows[f"_w_{c}"]) for c in cols], "left_semi")
+        have = relevant.groupBy(*cols).agg(F.sum(SIGN).alias("_have"))
         joined = removes.join(have, [removes[c].eqNullSafe(have[c]) for c in cols], "left")
         return joined.where(F.coalesce(F.col("_have"), F.lit(0)) < F.col("_wanted")).select(*[removes[c] for c in cols])
 

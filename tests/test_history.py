@@ -92,3 +92,16 @@ def test_net_rows_spreads_hot_rows(spark):
     out = net_rows(hot.unionByName(cold), ["v"], chunk=1000)
     counts = {r.v: r["count"] for r in out.groupBy("v").count().collect()}
     assert counts == {"hot": 2500, "a": 1}
+
+
+def test_size_shuffles(spark):
+    from ledgerlake.session import size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffles(spark, 100 * 1024**4) == 100_000
+        assert size_shuffles(spark, 1024**4) == 8192
+        assert size_shuffles(spark, 10) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
