@@ -24,8 +24,8 @@ def parse_iso_timestamp(text: str | Column) -> Column:
     """ISO-8601 text with an explicit zone to a UTC instant; anything else gives NULL, never an error.
 
     The layout is checked strictly by pattern first (no blanks, no bare epoch digits, no words);
-    impossible dates and times (month 13, hour 25, February 30, offset +24:00) fail the cast and
-    give NULL through ``try_cast``.
+    impossible dates and times (month 13, hour 25, February 30, second 60, an offset beyond
+    +/-18:00) fail the cast and give NULL through ``try_cast``.
     """
     t = _col(text)
     return F.when(t.rlike(ISO_8601_PATTERN), t.try_cast("timestamp"))
