@@ -202,10 +202,14 @@ def test_number_within_groups_splits_hot_groups(spark):
     cold = spark.range(0, 900).select(F.concat(F.lit("c"), (F.col("id") % 300).cast("string")).alias("k"), F.col("id").alias("o"))
     odd = spark.range(0, 3000).select(F.lit(None).cast("string").alias("k"), F.col("id").alias("o"))
     df = hot.unionByName(cold).unionByName(odd).repartition(5)
-    got = ordering.number_within_groups(df, ["k"], [F.col("o").asc()], "seq", group_size="n")
+    got = ordering.number_within_groups(df, ["k"], [F.col("o").asc()], "seq", group_size="n", hot_rows=100)
     expected = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o"))).withColumn(
         "n", F.count(F.lit(1)).over(Window.partitionBy("k"))
     )
     assert sorted(map(tuple, got.select("k", "o", "seq", "n").collect()), key=repr) == sorted(
         map(tuple, expected.select("k", "o", "seq", "n").collect()), key=repr
     )
+    spread_all = ordering.number_spread_groups(df, ["k"], [F.col("o").asc()], "seq", group_size="n")
+    assert sorted(map(tuple, spread_all.select("k", "o", "seq", "n").collect()), key=repr) == sorted(
+        map(tuple, expected.select("k", "o", "seq", "n").collect()), key=repr
+    )
