@@ -177,7 +177,10 @@ class ChangeTable:
 
     # ---- writes ------------------------------------------------------------------------------
     def commit(self, changes: DataFrame, operation: str, label: str | None = None, committed_at=None) -> int:
-        """Append signed rows as the next version and record it; returns the version number."""
+        """Append signed rows as the next version and record it; returns the version number.
+
+        The version's folder is new; only rows left by an interrupted commit of that number (which
+        no reader lists, as its version row is missing) are replaced."""
         parent = self.current_version()
         version = 1 if parent is None else parent + 1
         changes.write.mode("overwrite").parquet(f"{self.changes_path}/{VERSION}={version}")
@@ -238,12 +241,12 @@ class ChangeTable:
         if keep_from > 1:
             base_version = keep_from - 1
             base = net_rows(self._changes(base_version), cols).withColumn(SIGN, F.lit(1))
-            base.write.mode("overwrite").parquet(f"{target.changes_path}/{VERSION}={base_version}")
+            base.write.mode("errorifexists").parquet(f"{target.changes_path}/{VERSION}={base_version}")
             info = self._version_info(base_version)
             self.spark.createDataFrame(
                 [(info["parent"], info["committed_at"], "expired", "versions up to here folded", False)],
                 T.StructType(VERSION_SCHEMA.fields[:-1]),
-            ).write.mode("overwrite").parquet(f"{target.versions_path}/version={base_version}")
+            ).write.mode("errorifexists").parquet(f"{target.versions_path}/version={base_version}")
         kept = self._changes().where(F.col(VERSION) >= keep_from)
         kept.write.mode("append").partitionBy(VERSION).parquet(target.changes_path)
         self.versions().where(F.col("version") >= keep_from).write.mode("append").partitionBy("version").parquet(target.versions_path)
@@ -271,6 +274,8 @@ class ChangeTable:
         """Hold signed rows under ``name``, based on the current version; readers of the table see
         nothing of it until it is published."""
         base = self.current_version()
+        if path_exists(self.spark, f"{self.stages_path}/stage={name}/_SUCCESS"):
+            raise ValueError(f"a staged change named {name!r} already exists; stage under a new name")
         changes.select(*self.columns(), SIGN).write.mode("overwrite").parquet(f"{self.stages_path}/stage={name}")
         self._log_stage(name, base, "staged")
 

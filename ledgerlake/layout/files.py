@@ -40,11 +40,12 @@ def total_bytes(df: DataFrame) -> int:
 
 def compact_files(spark: SparkSession, source: str, target: str, target_bytes: int = 50 * 1024 * 1024) -> DataFrame:
     """Rewrite the Parquet data at ``source`` into about ``ceil(total bytes / target_bytes)`` files at
-    ``target``; rows and schema are unchanged. Readers switch to ``target``; ``source`` is left as is.
+    ``target`` (which must not exist yet); rows and schema are unchanged. Readers switch to
+    ``target``; ``source`` is left as is.
 
     Rows are spread evenly (round-robin) over the output files, so files come out near the target.
     """
     df = spark.read.parquet(source)
     n = max(1, math.ceil(total_bytes(df) / target_bytes))
-    df.repartition(n).write.mode("overwrite").parquet(target)
+    df.repartition(n).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

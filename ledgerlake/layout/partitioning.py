@@ -39,17 +39,19 @@ class Layout:
         return (F.col(self.name) >= lo) & (F.col(self.name) <= hi)
 
 
-def write_layout(df: DataFrame, path: str, layout: Layout, mode: str = "overwrite", table: str | None = None) -> None:
+def write_layout(df: DataFrame, path: str, layout: Layout, mode: str = "errorifexists", table: str | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by the layout's columns.
 
     Rows are rebalanced on the partition columns: a large partition is split across tasks by size
     (adaptive execution), small ones are packed together, so few files are written per partition.
-    With ``table``, the folder is also registered as a partitioned table in the session catalog,
-    so readers prune partitions from the catalog before listing any files.
+    With ``table``, the folder is also registered as a partitioned table in the session catalog
+    (an earlier entry of that name is replaced; the files it pointed at are left in place), so
+    readers prune partitions from the catalog before listing any files.
     """
     out = df.withColumns(layout.columns())
     writer = out.hint("rebalance", *layout.partition_names()).write.mode(mode).partitionBy(*layout.partition_names())
     if table:
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
         writer.format("parquet").option("path", path).saveAsTable(table)
     else:
         writer.parquet(path)

@@ -20,9 +20,10 @@ The log widens with the first batch that carries a value in either bank column (
 raw batch, a pruned scan that stops at the first such row).
 
 Every step is a deterministic function of the batches up to its day, and a day counts as loaded
-once its delta is committed. Re-running therefore changes nothing, and a run that died between
-the log write and the state write is repaired by resuming: the half-loaded day is simply computed
-and written again.
+once its delta is committed. Committed folders are never rewritten: re-running changes nothing,
+and a run that died between the log write and the state write is repaired by resuming, which
+keeps the committed log partition and writes the missing delta. Only a folder left uncommitted by
+an interrupted write is written again.
 """
 
 from __future__ import annotations
@@ -128,13 +129,19 @@ def load_day(
     (has the bank columns) after this day. The log partition is rewritten whole, so a replay of the
     day writes the same rows again. ``carries_bank`` says whether the batch has bank values (checked
     here when not given)."""
-    has_log = previous_day is not None or path_exists(spark, log_path(root))
-    events = new_log_events(spark, raw, root, day, has_log)
-    if carries_bank is None:
-        carries_bank = not wide and has_bank_values(raw.where(F.col("dt") == day))
-    wide = wide or carries_bank
-    cols = [c for c in (LOG_COLUMNS if wide else NARROW_LOG_COLUMNS) if c != "dt"]
-    events.select(*cols).write.mode("overwrite").parquet(f"{log_path(root)}/dt={day}")
+    partition = f"{log_path(root)}/dt={day}"
+    if _committed(spark, partition):
+        # Written by an earlier run that stopped before the state delta: its rows are what this
+        # run would write, so the partition is kept as it is.
+        wide = wide or all(c in spark.read.parquet(partition).columns for c in BANK_COLUMNS)
+    else:
+        has_log = previous_day is not None or path_exists(spark, log_path(root))
+        events = new_log_events(spark, raw, root, day, has_log)
+        if carries_bank is None:
+            carries_bank = not wide and has_bank_values(raw.where(F.col("dt") == day))
+        wide = wide or carries_bank
+        cols = [c for c in (LOG_COLUMNS if wide else NARROW_LOG_COLUMNS) if c != "dt"]
+        events.select(*cols).write.mode("overwrite").parquet(partition)
     if write_state:
         logged = spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).where(F.col("dt") == day).select(*LOG_COLUMNS)
         delta = project_fact(latest_per_batch(logged), keep=("dt",)).select(*TRACKED_COLUMNS)
@@ -143,8 +150,9 @@ def load_day(
 
 
 def compact_state(spark: SparkSession, root: str, day: str) -> None:
-    """Fold the base and the deltas up to ``day`` into a new base for ``day``."""
-    read_tracked_state(spark, root, day).write.mode("overwrite").parquet(base_path(root, day))
+    """Fold the base and the deltas up to ``day`` into a new base for ``day`` (kept if it exists)."""
+    if not _committed(spark, base_path(root, day)):
+        read_tracked_state(spark, root, day).write.mode("overwrite").parquet(base_path(root, day))
 
 
 def register_log(spark: SparkSession, root: str, table: str, wide: bool) -> None:
@@ -206,12 +214,16 @@ def backfill(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
 
     The log write is rebalanced on ``dt`` so a large day is split across tasks by size, not sent to
     one task. The state is stored as the base of the last day, so a daily load can continue from it.
+    A committed log or base under ``root`` is kept, so running it again changes nothing.
     """
-    log = event_log(raw)
-    log.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(log_path(root))
+    if not _committed(spark, log_path(root)):
+        if path_exists(spark, log_path(root)):
+            raise ValueError(f"{log_path(root)} already holds a log loaded day by day; backfill into a new folder")
+        event_log(raw).hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(log_path(root))
     written = read_log(spark, root)
     last_day = written.select(F.max("dt")).first()[0]
     if last_day is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    tracked_state(written).write.mode("overwrite").parquet(base_path(root, last_day))
+    if not _committed(spark, base_path(root, last_day)):
+        tracked_state(written).write.mode("overwrite").parquet(base_path(root, last_day))
     return read_state(spark, root, last_day)

@@ -54,10 +54,10 @@ def read_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None =
 def write_json_batches(df: DataFrame, path: str, partition_by: str | Sequence[str] = ()) -> None:
     """JSON lines, one folder per partition value; NULL fields are omitted, as a source would send them.
 
-    Timestamps keep microseconds and the offset.
+    Timestamps keep microseconds and the offset. ``path`` must not exist yet.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    writer = df.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", True)
+    writer = df.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", True)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.json(path)
@@ -95,9 +95,10 @@ def write_json_document(df: DataFrame, path: str) -> None:
 
     Each output file is one complete document, so a multi-line reader parses each file on its
     own and the whole set in parallel. Only string, numeric and boolean columns are supported.
+    ``path`` must not exist yet.
     """
     columns = df.columns
-    df.mapInPandas(_pretty_json_arrays(columns), "value string").write.mode("overwrite").option(
+    df.mapInPandas(_pretty_json_arrays(columns), "value string").write.mode("errorifexists").option(
         "lineSep", "\n"
     ).text(path)
 
@@ -110,7 +111,7 @@ def read_json_document(spark: SparkSession, path: str, schema: T.StructType | No
     return reader.json(path)
 
 
-def write_partitioned(df: DataFrame, path: str, spec: dict[str, Column], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, spec: dict[str, Column], mode: str = "errorifexists") -> None:
     """Lay rows out by derived partition columns, e.g. ``{"pickup_day": utc_date(ts)}``.
 
     The rows are clustered by the partition values first, so each task writes few files.

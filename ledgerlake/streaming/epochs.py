@@ -1,8 +1,8 @@
 """Append-only tables written once per micro-batch: ``root/<name>/epoch=N/``, committed when
 ``_SUCCESS`` exists.
 
-A micro-batch writes only its own epoch folder (a replay overwrites it with the same rows) and
-reads the committed epochs before it, so its writes cost the size of the batch, not of the history.
+A micro-batch writes only its own epoch folder (a replay keeps the committed folder, whose rows
+are the ones it would write) and reads the committed epochs before it, so its writes cost the size of the batch, not of the history.
 """
 
 from __future__ import annotations
@@ -39,4 +39,8 @@ class EpochTables:
         return epochs[-1] if epochs else None
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, epoch))
+        """Write one epoch's rows. A committed epoch is kept as it is (a replay would write the same
+        rows); only a folder left uncommitted by an interrupted write is written again."""
+        path = self.path(name, epoch)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
