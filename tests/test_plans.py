@@ -53,3 +53,8 @@ def test_log_window_reads_only_matching_partitions(spark, sf001):
     assert "PartitionFilters: [" in text and "event_hour" in text and "level" in text
     files = df.inputFiles()
     assert files and all("level=ERROR" in f and "event_hour=2026-01-1" in f for f in files)
+
+
+def test_column_comment_is_stored_with_the_table(spark, sf001):
+    df = trips.evolve_columns(spark, sf001)
+    assert df.schema["distance"].metadata.get("comment") == trips.DISTANCE_COMMENT

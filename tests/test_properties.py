@@ -74,3 +74,38 @@ def test_upsert_model(spark, target, source):
     model = {k: v for k, v in unique_target}
     model.update(source)
     assert got == sorted(model.items())
+
+
+# Made-up payment events: a few transactions over three days with redeliveries, NULL keys,
+# equal event times and unparseable times.
+event = st.tuples(
+    st.sampled_from(["e1", "e2", "e3", "e4", "e5", "e6", None]),
+    st.sampled_from(["t1", "t2", "t3", None]),
+    st.sampled_from(["INITIATED", "COMPLETED", "FAILED", "REFUNDED", "CHARGEBACK"]),
+    st.sampled_from(["2026-01-01T10:00:00Z", "2026-01-01T10:00:00+05:45", "2026-01-02T08:00:00Z", "bad", None]),
+    st.sampled_from(["2026-01-01", "2026-01-02", "2026-01-03"]),
+    st.integers(0, 2),
+    st.sampled_from(["m-1", "m-2"]),
+    st.sampled_from([10.0, 20.5, None]),
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(event, min_size=1, max_size=15))
+def test_daily_load_backfill_and_state_agree(spark, events):
+    from ledgerlake.payments import pipeline
+    from ledgerlake.payments.log import event_log
+    from ledgerlake.payments.state import current_state
+    from ledgerlake.session import work_dir
+    from ledgerlake.sources.payments import RAW_EVENT_SCHEMA
+
+    rows = []
+    for eid, txn, etype, ts, day, hour, merchant, amount in events:
+        ingested = dt.datetime.fromisoformat(day).replace(hour=hour, tzinfo=dt.timezone.utc)
+        rows.append((eid, txn, etype, ts, ingested, merchant, "c-1", amount, "NPR", "CARD", etype, None, None, day))
+    raw = spark.createDataFrame(rows, RAW_EVENT_SCHEMA)
+    expected = sorted(map(tuple, current_state(event_log(raw)).collect()), key=repr)
+    daily = pipeline.daily_load(spark, raw, work_dir(spark, "prop_daily"), compact_every=2)
+    assert sorted(map(tuple, daily.collect()), key=repr) == expected
+    back = pipeline.backfill(spark, raw, work_dir(spark, "prop_backfill"))
+    assert sorted(map(tuple, back.collect()), key=repr) == expected
