@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import parse_iso_timestamp
 from ledgerlake.operators.dedup import keep_first
+from ledgerlake.operators.schema import conform_schema
+from ledgerlake.sources.files import read_json_batch
 from ledgerlake.sources.payments import BANK_COLUMNS, RAW_EVENT_SCHEMA
 
 # Event log columns: the raw columns with event_timestamp parsed to a timestamp.
@@ -61,11 +63,8 @@ def has_bank_values(events: DataFrame) -> bool:
     return events.where(cond).limit(1).count() > 0
 
 
-def read_json_day(spark, root: str, day: str) -> "DataFrame":
+def read_json_day(spark: SparkSession, root: str, day: str) -> DataFrame:
     """One ``dt`` batch of JSON lines under ``root/dt=<day>`` read with an inferred schema, conformed
     to the raw event columns (absent keys become typed NULLs) and tagged with its ``dt``."""
-    from ledgerlake.operators.schema import conform_schema
-    from ledgerlake.sources.files import read_json_batch
-
     batch = read_json_batch(spark, f"{root}/dt={day}").withColumn("dt", F.lit(day))
     return conform_schema(batch, RAW_EVENT_SCHEMA)

@@ -10,6 +10,7 @@ from ledgerlake.operators.merge import merge_insert_only, merge_upsert
 from ledgerlake.operators.stats import count_by
 from ledgerlake.payments import audit, pipeline, profile
 from ledgerlake.payments.log import event_log
+from ledgerlake.payments.settlement import settlement_history as merchant_history
 from ledgerlake.payments.settlement import settlement_report as merchant_settlement
 from ledgerlake.payments.settlement import top_merchants
 from ledgerlake.payments.state import STATE_COLUMNS, current_state, latest_per_batch, project_fact
@@ -217,9 +218,7 @@ def top_merchants_by_payout(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant and ingestion day with a change: the day's change and the running settlement
     totals as of the end of that day, for reconciling daily payouts."""
-    from ledgerlake.payments.settlement import settlement_history as history
-
-    return history(event_log(_raw(spark, data_dir)))
+    return merchant_history(event_log(_raw(spark, data_dir)))
 
 
 def transaction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
