@@ -105,3 +105,18 @@ def test_size_shuffles(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
+
+
+def test_upsert_writes_one_version_per_changing_batch(spark, sf001):
+    from ledgerlake.operators.merge import upsert_changed, upsert_final
+    from ledgerlake.plans import commits
+
+    applied = upsert_changed(commits.batches(spark, sf001), ["id"], "load_seq", commits.REQUIRED).cache()
+    table = ChangeTable(spark, work_dir(spark, "test_commit_versions"))
+    commits.write_versions(table, applied)
+    changing = applied.where(F.col("action") != "unchanged").select("load_seq").distinct().count()
+    history = table.history().orderBy("version").collect()
+    assert len(history) == changing and [r.version for r in history] == list(range(1, changing + 1))
+    final = upsert_final(applied, ["id"], "load_seq").select(*commits.VALUE_COLUMNS)
+    assert rows(table.read()) == rows(final)
+    assert history[-1].total_rows == final.count()
