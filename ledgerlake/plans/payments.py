@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_iso_timestamp
 from ledgerlake.operators.merge import merge_insert_only, merge_upsert
-from ledgerlake.operators.stats import count_by
+from ledgerlake.operators.stats import count_by, row_count
 from ledgerlake.payments import audit, pipeline, profile
 from ledgerlake.payments.log import event_log
 from ledgerlake.payments.settlement import settlement_history as merchant_history
@@ -145,10 +145,7 @@ def events_by_day_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rows of each raw table."""
     pin_utc(spark)
-    parts = [
-        spark.read.parquet(table_path(data_dir, t)).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-        for t in RAW_TABLES
-    ]
+    parts = [row_count(spark.read.parquet(table_path(data_dir, t))).select(F.lit(t).alias("table_name"), "row_count") for t in RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.history import ChangeTable
+from ledgerlake.operators.dedup import distinct_values
 from ledgerlake.history.changes import SIGN
 from ledgerlake.operators.sets import audit_passes, audit_value_set as value_set_audit
 from ledgerlake.operators.stats import count_by
@@ -38,7 +39,7 @@ def permits_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct borough values."""
-    return permits(spark, data_dir).select("borough").distinct()
+    return distinct_values(permits(spark, data_dir), "borough")
 
 
 def audit_value_set(spark: SparkSession, data_dir: str) -> DataFrame:

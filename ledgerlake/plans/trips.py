@@ -10,6 +10,7 @@ from ledgerlake.layout import Layout, compact_files as compact, file_stats as pe
 from ledgerlake.layout.partitioning import read_window, write_layout
 from ledgerlake.operators import merge, ordering, schema, stats
 from ledgerlake.session import pin_utc, table_path, work_dir
+from ledgerlake.sources.tables import define_view
 
 # Comment stored on the renamed distance column.
 DISTANCE_COMMENT = "The elapsed trip distance in miles reported by the taximeter."
@@ -29,15 +30,6 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "taxi_trips"))
 
 
-def define_view(spark: SparkSession, name: str, query: str, columns: list[str] | None = None, comment: str | None = None) -> DataFrame:
-    """``CREATE OR REPLACE VIEW name (columns) AS query``. The view stores the query text, so every
-    read plans it again and sees rows appended to the underlying files since."""
-    cols = f" ({', '.join(columns)})" if columns else ""
-    note = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {name}{cols}{note} AS {query}")
-    return spark.table(name)
-
-
 def long_distance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored view of trips over 35 miles, renamed and reordered, numbered by total then distance."""
     pin_utc(spark)

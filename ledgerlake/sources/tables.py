@@ -104,6 +104,16 @@ def attach_table(spark: SparkSession, table: str, path: str, schema: T.StructTyp
     return spark.table(table)
 
 
+def define_view(spark: SparkSession, name: str, query: str, columns: Sequence[str] | None = None, comment: str | None = None, temporary: bool = False) -> DataFrame:
+    """``CREATE OR REPLACE [TEMPORARY] VIEW name (columns) AS query``. The view stores the query
+    text, so every read plans it again and sees rows appended to the underlying files since."""
+    cols = f" ({', '.join(columns)})" if columns else ""
+    note = f" COMMENT '{comment}'" if comment else ""
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {name}{cols}{note} AS {query}")
+    return spark.table(name)
+
+
 def scan_table(df: DataFrame, where=None, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows where ``where`` is true (a Column or SQL text), limited to ``columns`` in that order."""
     if where is not None:

@@ -213,3 +213,33 @@ def test_number_within_groups_splits_hot_groups(spark):
     assert sorted(map(tuple, spread_all.select("k", "o", "seq", "n").collect()), key=repr) == sorted(
         map(tuple, expected.select("k", "o", "seq", "n").collect()), key=repr
     )
+
+
+def test_table_writers_and_by_name_appends(spark):
+    from pyspark.sql import types as T
+
+    from ledgerlake.session import work_dir
+    from ledgerlake.sources.files import write_partitioned
+    from ledgerlake.sources.tables import append_rows, create_table
+
+    schema = T.StructType([T.StructField("id", T.LongType(), False), T.StructField("name", T.StringType(), False)])
+    create_table(spark, "ledger.test_commits", schema, replace=True, location=work_dir(spark, "test_commits_table"))
+    batch = spark.createDataFrame([("b", 2), ("a", 1)], "name string, id long")
+    append_rows(batch, "ledger.test_commits")
+    append_rows(batch, "ledger.test_commits")
+    assert sorted(map(tuple, spark.table("ledger.test_commits").collect())) == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
+
+    path = work_dir(spark, "test_partitioned")
+    df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 5, tzinfo=UTC), 1), (dt.datetime(2026, 1, 2, 5, tzinfo=UTC), 2)], "ts timestamp, v int")
+    write_partitioned(df, path, {"day": utc_date("ts")})
+    back = spark.read.parquet(path).where(F.col("day") == F.lit("2026-01-02").cast("date"))
+    assert [r.v for r in back.collect()] == [2]
+
+
+def test_order_rows_and_union_by_name(spark):
+    a = spark.createDataFrame([(2, "x"), (1, None)], "k int, v string")
+    assert [r.k for r in ordering.order_rows(a, F.col("k").asc()).collect()] == [1, 2]
+    wide = spark.createDataFrame([(3, "y", 9.5)], "k int, v string, extra double")
+    out = schema.union_schema_by_name(a, wide)
+    assert out.columns == ["k", "v", "extra"]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(2, "x", None), (1, None, None), (3, "y", 9.5)], key=repr)

@@ -58,3 +58,15 @@ def test_log_window_reads_only_matching_partitions(spark, sf001):
 def test_column_comment_is_stored_with_the_table(spark, sf001):
     df = trips.evolve_columns(spark, sf001)
     assert df.schema["distance"].metadata.get("comment") == trips.DISTANCE_COMMENT
+
+
+def test_view_reflects_later_appends(spark):
+    from ledgerlake.session import work_dir
+    from ledgerlake.sources.tables import define_view
+
+    path = work_dir(spark, "test_view_source")
+    spark.createDataFrame([(40.0, 1.0), (5.0, 2.0)], "trip_distance double, total_amount double").write.parquet(path)
+    view = define_view(spark, "test_long_trips", f"SELECT trip_distance AS distance FROM parquet.`{path}` WHERE trip_distance > 35", ["distance"])
+    assert view.count() == 1
+    spark.createDataFrame([(50.0, 3.0)], "trip_distance double, total_amount double").write.mode("append").parquet(path)
+    assert spark.table("test_long_trips").count() == 2
