@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 
 
 def test_parse_iso_timestamp(spark):
+    # Made-up event times, several deliberately malformed, with the instants they must give.
     cases = {
         "2026-01-05T19:27:00+05:45": dt.datetime(2026, 1, 5, 13, 42),
         "2026-01-05T13:42:00Z": dt.datetime(2026, 1, 5, 13, 42),
