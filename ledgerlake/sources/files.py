@@ -114,10 +114,12 @@ def read_json_document(spark: SparkSession, path: str, schema: T.StructType | No
 def write_partitioned(df: DataFrame, path: str, spec: dict[str, Column], mode: str = "errorifexists") -> None:
     """Lay rows out by derived partition columns, e.g. ``{"pickup_day": utc_date(ts)}``.
 
-    The rows are clustered by the partition values first, so each task writes few files.
+    Rows are rebalanced on the partition values: adaptive execution packs small partitions into few
+    tasks and splits a large one by size, so each task writes few files and none holds a hot value
+    alone.
     """
     names = list(spec)
-    out = df.withColumns(spec).repartition(*[F.col(n) for n in names])
+    out = df.withColumns(spec).hint("rebalance", *names)
     out.write.mode(mode).partitionBy(*names).parquet(path)
 
 
