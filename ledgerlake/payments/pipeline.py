@@ -155,15 +155,19 @@ def compact_state(spark: SparkSession, root: str, day: str) -> None:
         read_tracked_state(spark, root, day).write.mode("overwrite").parquet(base_path(root, day))
 
 
-def register_log(spark: SparkSession, root: str, table: str, wide: bool) -> None:
+def register_log(spark: SparkSession, root: str, table: str, wide: bool, day: str | None = None) -> None:
     """Expose the log folder as a catalog table partitioned by ``dt``: created with the eleven data
-    columns, widened by ``ALTER TABLE ADD COLUMNS`` once the bank columns exist (never twice), and
-    refreshed so new day partitions are listed."""
+    columns, widened by ``ALTER TABLE ADD COLUMNS`` once the bank columns exist (never twice).
+    With ``day``, only that day's partition is added; without, all partition folders are
+    discovered (used once per run, to pick up days loaded by earlier runs)."""
     narrow = T.StructType([f for f in LOG_SCHEMA.fields if f.name not in BANK_COLUMNS])
     create_table(spark, table, narrow, partitioned_by=["dt"], location=log_path(root))
     if wide:
         add_columns(spark, table, [f for f in LOG_SCHEMA.fields if f.name in BANK_COLUMNS])
-    spark.catalog.recoverPartitions(table)
+    if day is None:
+        spark.catalog.recoverPartitions(table)
+    else:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = '{day}')")
     spark.catalog.refreshTable(table)
 
 
@@ -188,6 +192,7 @@ def daily_load(
     wide = None
     since_base = 0
     pending = [d for d in todo if not _committed(spark, delta_path(root, d))]
+    registered = False
     with_bank = days_with_bank_values(raw, pending) if pending else set()
     for day in todo:
         if day not in pending:
@@ -198,12 +203,16 @@ def daily_load(
             wide = all(c in existing for c in BANK_COLUMNS)
         wide = load_day(spark, raw, root, day, previous, wide, carries_bank=day in with_bank)
         if table:
-            register_log(spark, root, table, wide)
+            register_log(spark, root, table, wide, day if registered else None)
+            registered = True
         previous = day
         since_base += 1
         if compact_every and since_base >= compact_every:
             compact_state(spark, root, day)
             since_base = 0
+    if table and not registered and previous is not None:
+        existing = log_columns_before(spark, root, todo)
+        register_log(spark, root, table, all(c in existing for c in BANK_COLUMNS))
     if previous is None:
         return spark.createDataFrame([], STATE_SCHEMA)
     return read_state(spark, root, previous)

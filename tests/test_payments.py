@@ -198,3 +198,13 @@ def test_settlement_history_matches_report_as_of_each_day(spark, sf001):
         got = _rows(as_of.select("merchant_id", "completed_amount", "corrected_amount", "net_payout"))
         expected = settlement.settlement_report(current_state(log.where(F.col("dt") <= day)))
         assert got == _rows(expected)
+
+
+def test_log_table_is_registered_when_every_day_is_loaded(spark):
+    raw = raw_df(spark, BATCHES)
+    root = work_dir(spark, "test_log_table_late")
+    pipeline.daily_load(spark, raw, root)
+    spark.sql("DROP TABLE IF EXISTS test_event_log_late")
+    pipeline.daily_load(spark, raw, root, table="test_event_log_late")
+    assert len(spark.table("test_event_log_late").columns) == 14
+    assert spark.table("test_event_log_late").count() == pipeline.read_log(spark, root).count()
