@@ -5,7 +5,7 @@ Layout under ``root``:
 * ``changes/_version=N/``  signed rows of version N (business columns + ``_sign``);
 * ``versions/version=N/``  one row per committed version: parent, commit time, operation, label,
   and whether it can still be read;
-* ``stages/stage=NAME/``   signed rows of a staged change;
+* ``stages/seq=N/``         signed rows of the change staged by entry N of the stage log;
 * ``stage_log/seq=N/``     one row per stage event (staged, published, discarded).
 
 A version counts once its version row exists; the version row is written after its changes, so
@@ -47,8 +47,7 @@ STAGE_LOG_SCHEMA = T.StructType(
 )
 
 
-# Copies of one row expanded by a single task; rows with more copies are split into chunks of this
-# size that are spread over tasks before expanding.
+# Copies of one row that a single task expands.
 COPIES_PER_TASK = 100_000
 
 
@@ -56,17 +55,13 @@ def net_rows(changes: DataFrame, columns: Sequence[str], chunk: int = COPIES_PER
     """The multiset that signed rows add up to: each distinct row as often as its net count (> 0).
 
     One aggregation on the row values (combined map-side, so many copies of a row cost one row
-    per task), then each surviving row is repeated by its count. A row with more than ``chunk``
-    copies is first cut into chunks, which are hashed across tasks, so no task expands a hot row
-    alone.
+    per task), then each surviving row is repeated by its count, in chunks of ``chunk`` copies that
+    are hashed across tasks.
     """
     counted = changes.groupBy(*columns).agg(F.sum(SIGN).alias("_n")).where(F.col("_n") > 0)
-    few = counted.where(F.col("_n") <= chunk)
-    many = counted.where(F.col("_n") > chunk)
-    chunks = many.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("int"))))
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("int"))))
     chunks = chunks.withColumn("_n", F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk)).repartition(*columns, "_chunk")
-    both = few.unionByName(chunks.drop("_chunk"))
-    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*columns)
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*columns)
 
 
 def _now() -> _dt.datetime:
@@ -198,10 +193,11 @@ class ChangeTable:
         if numbers != list(range(1, len(numbers) + 1)):
             raise ValueError("versions must be numbered 1..n relative to the current version")
         shifted = changes.withColumn(VERSION, F.col(VERSION) + F.lit(base))
-        shifted.write.mode("append").partitionBy(VERSION).parquet(self.changes_path)
+        replace = {"partitionOverwriteMode": "dynamic"}  # a retry replaces what an interrupted commit left
+        shifted.write.mode("overwrite").options(**replace).partitionBy(VERSION).parquet(self.changes_path)
         at = committed_at or _now()
         rows = [(base + v - 1 if base + v > 1 else None, at, operation, label, True, base + v) for v, label in versions]
-        self.spark.createDataFrame(rows, VERSION_SCHEMA).write.mode("append").partitionBy("version").parquet(self.versions_path)
+        self.spark.createDataFrame(rows, VERSION_SCHEMA).write.mode("overwrite").options(**replace).partitionBy("version").parquet(self.versions_path)
 
     def append(self, df: DataFrame, label: str | None = None, committed_at=None) -> int:
         """Plain append: every row is added, copies included (not idempotent)."""
@@ -229,7 +225,8 @@ class ChangeTable:
     def expire(self, target_root: str, older_than, retain_last: int = 1) -> "ChangeTable":
         """A new history at ``target_root`` without the versions committed before ``older_than``
         (the last ``retain_last`` versions are always kept). The expired versions are folded into
-        one base that is no longer readable as a version; current rows are unchanged."""
+        one base that is no longer readable as a version; current rows are unchanged. Pending staged
+        changes based on a version that is kept, or on the folded base, go along."""
         versions = self.versions().where("readable")
         ts = F.lit(older_than).cast("timestamp")
         newest = [r[0] for r in versions.orderBy(F.col("version").desc()).select("version").limit(retain_last).collect()]
@@ -250,6 +247,8 @@ class ChangeTable:
         kept = self._changes().where(F.col(VERSION) >= keep_from)
         kept.write.mode("append").partitionBy(VERSION).parquet(target.changes_path)
         self.versions().where(F.col("version") >= keep_from).write.mode("append").partitionBy("version").parquet(target.versions_path)
+        for stage in self.staged().where(F.col("base_version") >= keep_from - 1).collect():
+            target._hold(stage["stage"], self.staged_changes(stage["stage"]), stage["base_version"])
         return target
 
     # ---- staged changes ----------------------------------------------------------------------
@@ -258,8 +257,11 @@ class ChangeTable:
             return self.spark.createDataFrame([], STAGE_LOG_SCHEMA)
         return self.spark.read.schema(STAGE_LOG_SCHEMA).parquet(self.stage_log_path)
 
+    def _next_seq(self) -> int:
+        return (self._stage_log().agg(F.max("seq")).first()[0] or 0) + 1
+
     def _log_stage(self, stage: str, base_version: int | None, status: str) -> None:
-        seq = (self._stage_log().agg(F.max("seq")).first()[0] or 0) + 1
+        seq = self._next_seq()
         self.spark.createDataFrame([(stage, base_version, status)], T.StructType(STAGE_LOG_SCHEMA.fields[:-1])).write.mode(
             "overwrite"
         ).parquet(f"{self.stage_log_path}/seq={seq}")
@@ -273,10 +275,13 @@ class ChangeTable:
     def stage(self, name: str, changes: DataFrame) -> None:
         """Hold signed rows under ``name``, based on the current version; readers of the table see
         nothing of it until it is published."""
-        base = self.current_version()
-        if path_exists(self.spark, f"{self.stages_path}/stage={name}/_SUCCESS"):
-            raise ValueError(f"a staged change named {name!r} already exists; stage under a new name")
-        changes.select(*self.columns(), SIGN).write.mode("overwrite").parquet(f"{self.stages_path}/stage={name}")
+        if self.staged().where(F.col("stage") == name).count():
+            raise ValueError(f"a staged change named {name!r} is pending; publish or discard it, or stage under a new name")
+        self._hold(name, changes.select(*self.columns(), SIGN), self.current_version())
+
+    def _hold(self, name: str, changes: DataFrame, base: int | None) -> None:
+        """Write a staged change to the folder of its log entry's number, then log it; a name may come again later."""
+        changes.write.mode("overwrite").parquet(f"{self.stages_path}/seq={self._next_seq()}")
         self._log_stage(name, base, "staged")
 
     def _stage_info(self, name: str):
@@ -288,7 +293,8 @@ class ChangeTable:
     def staged_changes(self, name: str) -> DataFrame:
         """The signed rows of a pending staged change."""
         self._stage_info(name)
-        return self.spark.read.parquet(f"{self.stages_path}/stage={name}")
+        seq = self._stage_log().where((F.col("stage") == name) & (F.col("status") == "staged")).agg(F.max("seq")).first()[0]
+        return self.spark.read.parquet(f"{self.stages_path}/seq={seq}")
 
     def read_staged(self, name: str) -> DataFrame:
         """The table as it would be with the staged change applied to its base version."""

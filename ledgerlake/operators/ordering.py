@@ -56,46 +56,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{c}" for c in cols])
 
 
-# Groups with more rows than this are numbered across several tasks.
-HOT_GROUP_ROWS = 1_000_000
-
-
 def number_within_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[Column],
-    name: str = "seq",
-    group_size: str | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """Rows numbered from 1 within each group of ``keys`` in ``order_by`` (``row_number`` per group),
-    without sending a whole group to one task.
-
-    Group sizes come from one aggregation (combined map-side). Groups of at most ``hot_rows`` rows
-    are numbered with an ordinary window; larger groups are numbered across tasks by
-    :func:`number_spread_groups`. There are at most rows / ``hot_rows`` hot keys, so their list is
-    collected and broadcast; with none, the plan is the plain window.
-    """
-    spark = df.sparkSession
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    hot_list = sizes.where(F.col("_size") > hot_rows).select(*keys).collect()
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-
-    def plain(rows: DataFrame) -> DataFrame:
-        out = rows.withColumn(name, F.row_number().over(w).cast("int"))
-        if group_size:
-            out = out.withColumn(group_size, F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("bigint"))
-        return out
-
-    if not hot_list:
-        return plain(df)
-    hot = F.broadcast(spark.createDataFrame(hot_list, df.select(*keys).schema))
-    cold = plain(_join_null_safe(df, hot, list(keys), "left_anti"))
-    spread = number_spread_groups(_join_null_safe(df, hot, list(keys), "left_semi"), keys, order_by, name, group_size)
-    return cold.unionByName(spread)
-
-
-def number_spread_groups(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], name: str = "seq", group_size: str | None = None
 ) -> DataFrame:
     """Rows numbered from 1 within each group of ``keys`` in ``order_by``, spreading every group

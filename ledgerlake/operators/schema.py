@@ -73,6 +73,23 @@ def union_schema_by_name(target: DataFrame, incoming: DataFrame) -> DataFrame:
     return target.unionByName(incoming, allowMissingColumns=True)
 
 
+class SchemaViolation(ValueError):
+    """Rows that a table's schema does not allow."""
+
+
+def require_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns of ``schema`` in order; raises ``SchemaViolation`` before any write if it has a
+
+    column that the schema lacks, or a NULL (or no column at all) in a required field.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    aligned = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name in missing})
+    if found := validate_schema(aligned, schema).collect():
+        says = (f"{r.column_name}: " + ("unknown column" if r.null_rows is None else f"{r.null_rows} NULL") for r in found)
+        raise SchemaViolation("; ".join(says))
+    return aligned.select(*schema.fieldNames())
+
+
 def validate_schema(df: DataFrame, schema: T.StructType, group_by: Sequence[str] = ()) -> DataFrame:
     """Violations of ``schema`` by ``df``'s rows, before any write: one row per (group, column).
 

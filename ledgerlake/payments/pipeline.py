@@ -65,15 +65,29 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def _log_committed(spark: SparkSession, root: str, day: str) -> bool:
+    """Whether a day's log partition is complete: committed by itself, or with the whole log by a backfill."""
+    partition = f"{log_path(root)}/dt={day}"
+    return _committed(spark, partition) or (_committed(spark, log_path(root)) and path_exists(spark, partition))
+
+
+def _loaded(spark: SparkSession, root: str, day: str) -> bool:
+    """Whether a day is in both tables: by its own delta, or by a backfill that wrote its log partition and a base."""
+    if _committed(spark, delta_path(root, day)):
+        return True
+    backfilled = _committed(spark, log_path(root)) and path_exists(spark, f"{log_path(root)}/dt={day}")
+    return backfilled and any(d[:10] >= day for d in _committed_days(spark, f"{root}/state/base"))
+
+
 def _committed_days(spark: SparkSession, folder: str) -> list[str]:
     return [d for d in list_dirs(spark, folder) if _committed(spark, f"{folder}/{d}")]
 
 
 def read_tracked_state(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """The current state after loading ``day`` (default: the last loaded day), with ordering columns."""
-    bases = [d for d in _committed_days(spark, f"{root}/state/base") if day is None or d <= day]
+    bases = sorted(d for d in _committed_days(spark, f"{root}/state/base") if day is None or d[:10] <= day)
     base = bases[-1] if bases else None
-    deltas = [d for d in _committed_days(spark, f"{root}/state/delta") if (base is None or d > base) and (day is None or d <= day)]
+    deltas = [d for d in _committed_days(spark, f"{root}/state/delta") if (base is None or d > base[:10]) and (day is None or d <= day)]
     paths = ([base_path(root, base)] if base else []) + [delta_path(root, d) for d in deltas]
     if not paths:
         return spark.createDataFrame([], TRACKED_STATE_SCHEMA)
@@ -93,17 +107,20 @@ def batch_days(raw: DataFrame) -> list[str]:
 
 def log_columns_before(spark: SparkSession, root: str, days: Sequence[str]) -> list[str]:
     """Data columns of the log partitions for ``days`` (merged across their files)."""
-    paths = [f"{log_path(root)}/dt={d}" for d in days if _committed(spark, f"{log_path(root)}/dt={d}")]
+    paths = [f"{log_path(root)}/dt={d}" for d in days if _log_committed(spark, root, d)]
     if not paths:
         return list(NARROW_LOG_COLUMNS)
     return spark.read.option("mergeSchema", True).parquet(*paths).columns
 
 
 def new_log_events(spark: SparkSession, raw: DataFrame, root: str, day: str, has_log: bool) -> DataFrame:
-    """Events first delivered in ``day``'s batch: keyed, one per event, absent from earlier days' log."""
+    """Events new in ``day``'s batch: keyed, one per event, absent from all other days' log.
+
+    When a day is loaded late, an event that a later day has already logged stays as it was logged.
+    """
     batch = first_deliveries(keyed_events(raw.where(F.col("dt") == day)))
     if has_log:
-        earlier = spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).where(F.col("dt") < day).select("event_id")
+        earlier = spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).where(F.col("dt") != day).select("event_id")
         batch = batch.join(earlier, "event_id", "left_anti")
     return parse_event_times(batch).select(*LOG_COLUMNS)
 
@@ -130,7 +147,7 @@ def load_day(
     day writes the same rows again. ``carries_bank`` says whether the batch has bank values (checked
     here when not given)."""
     partition = f"{log_path(root)}/dt={day}"
-    if _committed(spark, partition):
+    if _log_committed(spark, root, day):
         # Written by an earlier run that stopped before the state delta: its rows are what this
         # run would write, so the partition is kept as it is.
         wide = wide or all(c in spark.read.parquet(partition).columns for c in BANK_COLUMNS)
@@ -155,6 +172,18 @@ def compact_state(spark: SparkSession, root: str, day: str) -> None:
         read_tracked_state(spark, root, day).write.mode("overwrite").parquet(base_path(root, day))
 
 
+def fold_late_day(spark: SparkSession, root: str, day: str) -> None:
+    """Fold the delta of a day that was loaded after a base of that day or a later one into a new version of each such base.
+
+    A version's folder is named ``<base day>~<late days>``, so the newest one sorts last and none is rewritten.
+    """
+    newest = {d[:10]: d for d in sorted(_committed_days(spark, f"{root}/state/base")) if d[:10] >= day}
+    for base in newest.values():
+        target = base_path(root, f"{base}~{day}")
+        parts = spark.read.schema(TRACKED_STATE_SCHEMA).parquet(base_path(root, base), delta_path(root, day))
+        merge_tracked(parts).write.mode("overwrite").parquet(target)
+
+
 def register_log(spark: SparkSession, root: str, table: str, wide: bool, day: str | None = None) -> None:
     """Expose the log folder as a catalog table partitioned by ``dt``: created with the eleven data
     columns, widened by ``ALTER TABLE ADD COLUMNS`` once the bank columns exist (never twice).
@@ -190,8 +219,10 @@ def daily_load(
     todo = [d for d in all_days if days is None or d in set(days)]
     previous = None
     wide = None
-    since_base = 0
-    pending = [d for d in todo if not _committed(spark, delta_path(root, d))]
+    bases = _committed_days(spark, f"{root}/state/base")
+    last_base = max((d[:10] for d in bases), default="")
+    since_base = sum(d > last_base for d in _committed_days(spark, f"{root}/state/delta"))
+    pending = [d for d in todo if not _loaded(spark, root, d)]
     registered = False
     with_bank = days_with_bank_values(raw, pending) if pending else set()
     for day in todo:
@@ -206,16 +237,17 @@ def daily_load(
             register_log(spark, root, table, wide, day if registered else None)
             registered = True
         previous = day
+        if day <= last_base:
+            fold_late_day(spark, root, day)
+            continue
         since_base += 1
         if compact_every and since_base >= compact_every:
             compact_state(spark, root, day)
-            since_base = 0
+            since_base, last_base = 0, day
     if table and not registered and previous is not None:
         existing = log_columns_before(spark, root, todo)
         register_log(spark, root, table, all(c in existing for c in BANK_COLUMNS))
-    if previous is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return read_state(spark, root, previous)
+    return read_state(spark, root) if previous is not None else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def backfill(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -226,7 +258,7 @@ def backfill(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     A committed log or base under ``root`` is kept, so running it again changes nothing.
     """
     if not _committed(spark, log_path(root)):
-        if path_exists(spark, log_path(root)):
+        if any(_committed(spark, f"{log_path(root)}/{d}") for d in list_dirs(spark, log_path(root))):
             raise ValueError(f"{log_path(root)} already holds a log loaded day by day; backfill into a new folder")
         event_log(raw).hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(log_path(root))
     written = read_log(spark, root)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,8 +10,10 @@ from ledgerlake.history import ChangeTable
 from ledgerlake.history.changes import SIGN, VERSION
 from ledgerlake.operators.merge import upsert_changed as apply_batches
 from ledgerlake.operators.merge import upsert_final
+from ledgerlake.operators.schema import SchemaViolation, require_schema
 from ledgerlake.operators.schema import validate_schema as schema_violations
 from ledgerlake.session import pin_utc, table_path, work_dir
+from ledgerlake.sources.files import path_exists
 from ledgerlake.sources.tables import create_table as create
 
 # The keyed table's schema: every field required, ``id`` the identifier.
@@ -94,12 +96,47 @@ COMMITS_TABLE = "ledger.commits"
 
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create (or reset) the typed ``ledger.commits`` table with required fields, load the first
-    batch's rows that satisfy the schema, and read the table back."""
+    """Create (or reset) the typed ``ledger.commits`` table with required fields, load every batch's
+    rows that satisfy the schema, and read the table back."""
     create(spark, COMMITS_TABLE, COMMITS_SCHEMA, replace=True, location=work_dir(spark, "ledger_commits"))
-    first = batches(spark, data_dir).where(F.col("load_seq") == 1)
+    rows = batches(spark, data_dir)
     ok = F.lit(True)
     for c in REQUIRED:
         ok = ok & F.col(c).isNotNull()
-    first.where(ok).select(*VALUE_COLUMNS).write.insertInto(COMMITS_TABLE)
+    require_schema(rows.where(ok).select(*VALUE_COLUMNS), COMMITS_SCHEMA).write.insertInto(COMMITS_TABLE)
     return spark.table(COMMITS_TABLE)
+
+
+OFFERED_SCHEMA = T.StructType([T.StructField("load_seq", T.LongType(), False), *COMMITS_SCHEMA.fields])
+
+
+def refuse_bad_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each batch as one append to a table whose fields are all required.
+
+    A batch that breaks the schema is refused whole; then its bad rows go to a table of their own and
+    the rest is written. One row per batch, counted from the two tables.
+    """
+    offered = batches(spark, data_dir)
+    root = work_dir(spark, "checked_commits")
+    written, aside = f"{root}/written", f"{root}/set_aside"
+    complete = F.lit(True)
+    for name in OFFERED_SCHEMA.fieldNames():
+        complete = complete & F.col(name).isNotNull()
+    numbers = [r[0] for r in offered.select("load_seq").distinct().orderBy("load_seq").collect()]
+    for number in numbers:
+        batch = offered.where(F.col("load_seq") == number)
+        try:
+            require_schema(batch, OFFERED_SCHEMA).write.mode("append").parquet(written)
+        except SchemaViolation:
+            batch.where(~complete).write.mode("append").parquet(aside)
+            require_schema(batch.where(complete), OFFERED_SCHEMA).write.mode("append").parquet(written)
+    read = spark.read.schema(offered.schema).option("ignoreMissingFiles", True)
+    empty = spark.createDataFrame([], offered.schema)
+    kinds = ((written, "rows_written"), (aside, "rows_set_aside"))
+    stored = {name: read.parquet(path) if path_exists(spark, path) else empty for path, name in kinds}
+    counts = [rows.groupBy("load_seq").agg(F.count("*").alias(name)) for name, rows in stored.items()]
+    seen = offered.select("load_seq").distinct().join(counts[0], "load_seq", "left").join(counts[1], "load_seq", "left").na.fill(0)
+    so_far = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, 0)
+    return seen.select(
+        "load_seq", (F.col("rows_set_aside") > 0).alias("refused"), "rows_set_aside", "rows_written", F.sum("rows_written").over(so_far).alias("table_rows")
+    )

@@ -336,7 +336,7 @@ VALIDATE_SCHEMA_SQL = " UNION ALL ".join(
     for c in ["id", "name", "state", "additions", "deletes"]
 )
 CREATE_TABLE_SQL = """SELECT id, name, state, additions, deletes FROM commit_batches
-WHERE load_seq = 1 AND id IS NOT NULL AND name IS NOT NULL AND state IS NOT NULL AND additions IS NOT NULL AND deletes IS NOT NULL"""
+WHERE id IS NOT NULL AND name IS NOT NULL AND state IS NOT NULL AND additions IS NOT NULL AND deletes IS NOT NULL"""
 APPEND_ROWS_SQL = """SELECT load_seq, COUNT(*) * CASE WHEN load_seq = 2 THEN 2 ELSE 1 END AS stored_rows
 FROM commit_batches WHERE load_seq IN (1, 2) GROUP BY load_seq"""
 _ACCEPTED = """

@@ -9,15 +9,16 @@ from ledgerlake.streaming import logs as log_streams
 from ledgerlake.streaming import payments as payment_streams
 
 
-def _folder(data_dir: str) -> str:
-    return data_dir.rstrip("/")
+def _table(data_dir: str, name: str) -> str:
+    """A table as a pattern: a stream then reads it whether it is one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental load over the payment batches; final current state."""
     pin_utc(spark)
     root = work_dir(spark, "stream_ingest")
-    stream = payment_streams.raw_event_stream(spark, _folder(data_dir), glob="payment_events.parquet")
+    stream = payment_streams.raw_event_stream(spark, _table(data_dir, "payment_events"))
     return payment_streams.stream_ingest(spark, stream, f"{root}/tables", f"{root}/checkpoint")
 
 
@@ -25,7 +26,7 @@ def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement report kept current as payment batches stream in."""
     pin_utc(spark)
     root = work_dir(spark, "stream_settlement")
-    stream = payment_streams.raw_event_stream(spark, _folder(data_dir), glob="payment_events.parquet")
+    stream = payment_streams.raw_event_stream(spark, _table(data_dir, "payment_events"))
     return payment_streams.stream_settlement(spark, stream, f"{root}/tables", f"{root}/checkpoint")
 
 
@@ -33,7 +34,7 @@ def stream_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-day traffic mix computed incrementally."""
     pin_utc(spark)
     root = work_dir(spark, "stream_profile")
-    stream = payment_streams.raw_event_stream(spark, _folder(data_dir), glob="payment_events.parquet")
+    stream = payment_streams.raw_event_stream(spark, _table(data_dir, "payment_events"))
     return payment_streams.stream_arrival_profile(spark, stream, f"{root}/tables", f"{root}/checkpoint")
 
 
@@ -41,5 +42,5 @@ def stream_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-hour, per-level log counts maintained from the log table read as a stream."""
     pin_utc(spark)
     root = work_dir(spark, "stream_log_counts")
-    stream = log_streams.log_stream(spark, _folder(data_dir), glob="app_logs.parquet")
+    stream = log_streams.log_stream(spark, _table(data_dir, "app_logs"))
     return log_streams.stream_log_counts(spark, stream, f"{root}/tables", f"{root}/checkpoint")

@@ -51,16 +51,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def size_shuffles(
-    spark: SparkSession, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024, max_partitions: int = 100_000
+    spark: SparkSession, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024
 ) -> int:
     """Set the shuffle width and file split size for an input of ``input_bytes``.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed ones at run time; this
     sets the starting width so that a partition of a full-input shuffle holds about
-    ``partition_bytes`` (at most ``max_partitions`` partitions, beyond which shuffle bookkeeping
-    grows faster than it helps), and reads files in splits of that size. Returns the width chosen.
+    ``partition_bytes``, and reads files in splits of that size. Returns the width chosen.
     """
-    width = min(max_partitions, max(200, -(-input_bytes // partition_bytes)))
+    width = max(200, -(-input_bytes // partition_bytes))
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

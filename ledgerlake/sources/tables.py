@@ -62,10 +62,15 @@ def save_as_table(df: DataFrame, table: str, location: str | None = None) -> Dat
 
 
 def append_rows(df: DataFrame, table: str, by_name: bool = True) -> None:
-    """Append rows to an existing table, matching columns by name (or by position). Not idempotent."""
+    """Append rows to an existing table, matching columns by name (or by position). Not idempotent.
+
+    By name, a column that the table lacks is an error rather than dropped.
+    """
     spark = df.sparkSession
     if by_name:
         target_cols = spark.table(table).columns
+        if unknown := [c for c in df.columns if c not in target_cols]:
+            raise ValueError(f"{table} has no column {', '.join(unknown)}")
         df = df.select(*target_cols)
     df.write.insertInto(table, overwrite=False)
 

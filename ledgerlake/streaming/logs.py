@@ -30,10 +30,8 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def log_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LOG_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

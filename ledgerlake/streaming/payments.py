@@ -53,11 +53,9 @@ COMPLETED_SCHEMA = T.StructType(
 )
 
 
-def raw_event_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Raw event files under ``source`` as a stream with the declared raw schema."""
+def raw_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw event files under ``source`` (a folder, or a pattern of files or folders) as a stream with the declared raw schema."""
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source).select(*RAW_EVENT_SCHEMA.fieldNames())
@@ -87,13 +85,17 @@ class PaymentStreamState:
         """Append the batch's new first deliveries; returns the batch's events the log now holds
         as first deliveries (also on a replay, where nothing new is appended)."""
         candidates = parse_event_times(first_deliveries(keyed_events(batch))).select(*LOG_COLUMNS)
-        candidates = candidates.cache()
+        self._cached = candidates = candidates.cache()
         logged = self.log()
         new = candidates.join(logged.select("event_id"), "event_id", "left_anti")
         new.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(self.log_path)
         held = self.log().select("event_id", "dt", "ingested_at")
         return candidates.join(held, ["event_id", "dt", "ingested_at"], "left_semi")
 
+    def release(self) -> None:
+        """Free what ``append_log`` keeps in memory for the current micro-batch."""
+        self._cached.unpersist()
+
     def state_before(self, epoch: int, keys: DataFrame | None = None) -> DataFrame:
         """The tracked state before ``epoch``; with ``keys``, only those transactions' rows."""
         base = self.epochs.last_before("state_base", epoch)
@@ -135,7 +137,7 @@ def stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
     def handle(batch: DataFrame, epoch: int) -> None:
         events = tables.append_log(batch)
         tables.merge_state(events, epoch)
-        events.unpersist()
+        tables.release()
 
     _run(stream, handle, checkpoint)
     return tables.state()
@@ -171,7 +173,7 @@ def stream_settlement(spark: SparkSession, stream: DataFrame, root: str, checkpo
         old_rows, new_rows = tables.merge_state(events, epoch)
         delta = _contribution(old_rows, -1).unionByName(_contribution(new_rows, 1))
         tables.epochs.write("report", epoch, _add_report(delta))
-        events.unpersist()
+        tables.release()
 
     _run(stream, handle, checkpoint)
     report = _add_report(tables.epochs.read("report", REPORT_SCHEMA)).where(F.col("transactions") > 0)
@@ -232,7 +234,7 @@ def stream_arrival_profile(spark: SparkSession, stream: DataFrame, root: str, ch
             *[F.coalesce(F.col(c), zero).alias(c) for c in ("same_day", "late", "corrections", "unknown_time")],
         )
         tables.epochs.write("profile", epoch, delta)
-        events.unpersist()
+        tables.release()
         batch.unpersist()
 
     _run(stream, handle, checkpoint)

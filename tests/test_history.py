@@ -99,7 +99,7 @@ def test_size_shuffles(spark):
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        assert size_shuffles(spark, 100 * 1024**4) == 100_000
+        assert size_shuffles(spark, 100 * 1024**4) == 819_200
         assert size_shuffles(spark, 1024**4) == 8192
         assert size_shuffles(spark, 10) == 200
     finally:
