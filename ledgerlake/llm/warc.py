@@ -155,7 +155,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
-    ranges = files.select("path", starts.alias("start")).repartition("path", "start")
+    ranges = files.select("path", starts.alias("start"))
+    ranges = ranges.repartition(max(ranges.count(), 1))  # a task each: their rows are too small for Spark to judge the work by
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string())) for n, t in (c.split() for c in SCHEMA.split(", "))])
