@@ -24,22 +24,20 @@ _BEGINNING = np.uint64(1) << np.uint64(63)
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, term) pairs: whole words of up to eight bytes and beginnings of five, case ignored."""
+    """(text, term) pairs, repeats included: whole words of up to eight bytes and beginnings of five, case ignored."""
     keys, owner, lengths = runs(texts, WIDTHS[0], lower=True)
     long = lengths > WIDTHS[1]
     short = keys[long] & np.uint64((1 << 8 * WIDTHS[1]) - 1)
-    pairs = np.empty(len(keys) + len(short), dtype=[("owner", np.int64), ("term", np.uint64)])
-    pairs["owner"] = np.concatenate([owner, owner[long]])
-    pairs["term"] = np.concatenate([keys & ~_BEGINNING, short | _BEGINNING])
-    pairs = np.unique(pairs)
-    return pairs["owner"], pairs["term"]
+    return np.concatenate([owner, owner[long]]), np.concatenate([keys & ~_BEGINNING, short | _BEGINNING])
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     lists: list[np.ndarray] = []
     for _, some in slices(texts.to_pylist()):
         owner, terms = _terms(some)
-        lists += np.split(terms.view(np.int64), np.searchsorted(owner, np.arange(1, len(some))))
+        order = np.argsort(owner, kind="stable")
+        parts = np.split(terms[order].view(np.int64), np.searchsorted(owner[order], np.arange(1, len(some))))
+        lists += [np.unique(part) for part in parts]
     return pa.array(lists, pa.list_(pa.int64()))
 
 
@@ -58,7 +56,7 @@ class ToxicityChain:
             owner, terms = _terms(some)
             place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
             known = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), bool)
-            owner, place = owner[known], place[known]
+            owner, place = np.divmod(np.unique(owner[known] * len(self.terms) + place[known]), max(len(self.terms), 1))
             part = scores[at : at + len(some)]
             for k, weights in enumerate(self.weights):
                 linear = np.bincount(owner, weights[place], len(some)) + weights[-1]
