@@ -38,9 +38,10 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str])
     """``MERGE ... WHEN NOT MATCHED THEN INSERT *``: target plus source rows whose key is not in target.
 
     Matching is on the target only: several new source rows with one key are all inserted, and a
-    NULL key never matches. Re-running with the result as target inserts nothing.
+    NULL key never matches. Re-running with the result as target inserts nothing. The target's keys
+    are made distinct before the join, so a key with very many target rows costs one row per task.
     """
-    new_rows = source.join(target.select(*keys), list(keys), "left_anti")
+    new_rows = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
     return target.unionByName(new_rows.select(*target.columns))
 
 

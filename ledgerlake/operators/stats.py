@@ -51,9 +51,8 @@ def zscore_filter(df: DataFrame, column: str, k: float = 3.0, positive: bool = T
     Mean and deviation are over all rows, NULLs ignored, before the positivity test. NULL values,
     and every row when the deviation is 0, are dropped.
     """
-    stats = df.select(F.avg(column).alias("m"), F.stddev_pop(column).alias("s"))
-    m = stats.select("m").scalar()
-    s = stats.select("s").scalar()
+    moments = df.select(F.struct(F.avg(column).alias("m"), F.stddev_pop(column).alias("s"))).scalar()
+    m, s = moments["m"], moments["s"]
     x = F.col(column)
     kept = df.where((s > 0) & (F.abs(x - m) / s < F.lit(k)))
     return kept.where(x > 0) if positive else kept
@@ -75,8 +74,8 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 10) -> DataFrame:
     """
     x = F.col(column) if isinstance(column, str) else column
     values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    rng = values.select(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo_raw, hi_raw = rng.select("lo").scalar(), rng.select("hi").scalar()
+    ends = values.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo_raw, hi_raw = ends["lo"], ends["hi"]
     lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
     hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
     width = (hi - lo) / F.lit(bins)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.dedup import keep_first
 from ledgerlake.operators.ordering import first_rows, number_within_groups
 from ledgerlake.payments.settlement import CORRECTION_STATUSES
-from ledgerlake.payments.state import STATE_COLUMNS
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def apply_manual_corrections(state: DataFrame, corrections: DataFrame) -> DataFr
             "status": F.when(hit, F.col("_new_status")).otherwise(F.col("status")),
             "last_updated_at": F.when(hit, F.col("_corrected_at")).otherwise(F.col("last_updated_at")),
         }
-    ).select(*STATE_COLUMNS)
+    ).select(*state.columns)
 
 
 def unmatched_corrections(state: DataFrame, corrections: DataFrame) -> DataFrame:

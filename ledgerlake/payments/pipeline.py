@@ -7,7 +7,8 @@ Layout under a target folder ``root``:
   Readers use :data:`LOG_SCHEMA`, so the older files read NULL there.
 * ``root/state/delta/<day>/``   the day's upsert into the current state: each transaction the day
   touched, with its newest event of the day.
-* ``root/state/base/<day>/``    a compacted current state as of that day.
+* ``root/state/base/<day>/``    a compacted current state as of that day. A late day or a batch of
+  manual corrections adds a version of it, ``<day>~<late day or batch name>``; the last one counts.
 
 The current-state table is merged on read: the newest base plus the deltas after it, newest row
 per transaction by (``dt``, event time with NULL lowest, ``event_id``). Because every delta comes
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators.schema import add_columns
+from ledgerlake.payments.audit import apply_manual_corrections
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, NARROW_LOG_COLUMNS, event_log, first_deliveries, has_bank_values, keyed_events, parse_event_times
 from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, tracked_state
 from ledgerlake.sources.files import list_dirs, path_exists
@@ -184,6 +186,25 @@ def fold_late_day(spark: SparkSession, root: str, day: str) -> None:
         merge_tracked(parts).write.mode("overwrite").parquet(target)
 
 
+def correct_state(spark: SparkSession, root: str, corrections: DataFrame, name: str) -> DataFrame:
+    """Apply the desk's ``corrections`` to the stored current state and return it.
+
+    The corrected state is a new version of the last day's base; the versions before it stay. ``name``
+    identifies the batch of corrections: one that is already applied changes nothing, nor does one for
+    a state without rows. Events of later days replace corrected rows like any other.
+    """
+    if not name or "~" in name or "/" in name:
+        raise ValueError(f"not a name for a batch of corrections: {name!r}")
+    bases, deltas = (_committed_days(spark, f"{root}/state/{kind}") for kind in ("base", "delta"))
+    if (bases or deltas) and not any(name in base.split("~")[1:] for base in bases):
+        last = max(d[:10] for d in bases + deltas)
+        compact_state(spark, root, last)
+        newest = max(d for d in _committed_days(spark, f"{root}/state/base") if d[:10] == last)
+        corrected = apply_manual_corrections(read_tracked_state(spark, root), corrections)
+        corrected.write.mode("overwrite").parquet(base_path(root, f"{newest}~{name}"))
+    return read_state(spark, root)
+
+
 def register_log(spark: SparkSession, root: str, table: str, wide: bool, day: str | None = None) -> None:
     """Expose the log folder as a catalog table partitioned by ``dt``: created with the eleven data
     columns, widened by ``ALTER TABLE ADD COLUMNS`` once the bank columns exist (never twice).

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_iso_timestamp, utc_date
-from ledgerlake.operators.quality import checks_table, count_check, repeated_key_count
+from ledgerlake.operators.quality import checks_table, count_check, key_counts
 from ledgerlake.payments.log import event_log, first_deliveries
 from ledgerlake.payments.state import current_state
 
@@ -103,29 +103,24 @@ def quarantine_events(raw: DataFrame) -> DataFrame:
 
 
 def quality_checks(raw: DataFrame, log: DataFrame | None = None, state: DataFrame | None = None) -> DataFrame:
-    """Eight row-count and duplicate-key checks over raw batches, log and state: one row each."""
+    """Eight row-count and duplicate-key checks over raw batches, log and state: one row each.
+
+    The log and the state are derived from ``raw`` unless given; pass stored ones to read them as they are.
+    """
     spark = raw.sparkSession
     log = event_log(raw) if log is None else log
     state = current_state(log) if state is None else state
-    raw_stats = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("event_id").isNull()).alias("null_event"),
-        F.count_if(F.col("transaction_id").isNull()).alias("null_txn"),
-        F.count_distinct(F.when(F.col("transaction_id").isNotNull(), F.col("event_id"))).alias("loadable"),
-    )
-    raw_rows = raw_stats.select("rows").scalar()
-    loadable = raw_stats.select("loadable").scalar()
-    log_rows = log.select(F.count(F.lit(1))).scalar()
-    state_rows = state.select(F.count(F.lit(1))).scalar()
-    log_txns = log.select(F.count_distinct("transaction_id")).scalar()
+    delivered = key_counts(raw, "event_id", valid=F.col("transaction_id").isNotNull())
+    logged, current = key_counts(log, "event_id"), key_counts(state, "transaction_id")
+    transactions = log.select(F.count_distinct("transaction_id")).scalar()
     checks = [
-        count_check("raw_rows", raw_rows, lambda o: o > 0),
-        count_check("null_event_id", raw_stats.select("null_event").scalar(), lambda o: o == 0),
-        count_check("null_transaction_id", raw_stats.select("null_txn").scalar(), lambda o: o == 0),
-        count_check("repeated_event_ids", repeated_key_count(raw, ["event_id"]).select("n").scalar(), lambda o: o == 0),
-        count_check("log_rows", log_rows, lambda o: o == loadable),
-        count_check("log_duplicate_keys", repeated_key_count(log, ["event_id"]).select("n").scalar(), lambda o: o == 0),
-        count_check("state_rows", state_rows, lambda o: o == log_txns),
-        count_check("state_duplicate_keys", repeated_key_count(state, ["transaction_id"]).select("n").scalar(), lambda o: o == 0),
+        count_check("raw_rows", delivered["rows"], lambda o: o > 0),
+        count_check("null_event_id", delivered["null_keys"], lambda o: o == 0),
+        count_check("null_transaction_id", delivered["invalid"], lambda o: o == 0),
+        count_check("repeated_event_ids", delivered["repeated"], lambda o: o == 0),
+        count_check("log_rows", logged["rows"], lambda o: o == delivered["usable"]),
+        count_check("log_duplicate_keys", logged["repeated"], lambda o: o == 0),
+        count_check("state_rows", current["rows"], lambda o: o == transactions),
+        count_check("state_duplicate_keys", current["repeated"], lambda o: o == 0),
     ]
     return spark.range(1).select(checks_table(*checks).alias("c")).select("c.*")

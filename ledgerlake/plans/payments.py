@@ -128,8 +128,10 @@ def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight row-count and duplicate-key checks."""
-    return profile.quality_checks(_raw(spark, data_dir))
+    """Eight row-count and duplicate-key checks; the log is derived once, written and read back for its checks."""
+    raw, out = _raw(spark, data_dir), work_dir(spark, "checked_log")
+    event_log(raw).write.parquet(out)
+    return profile.quality_checks(raw, log=spark.read.parquet(out))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +184,12 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_manual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state with the desk's manual refunds applied, written as a new version next to
-    the list of corrections that matched no transaction (``unmatched``)."""
-    state, corrections = _state(spark, data_dir), _corrections(spark, data_dir)
-    out = work_dir(spark, "corrected_state")
-    audit.apply_manual_corrections(state, corrections).write.mode("overwrite").parquet(f"{out}/state")
-    audit.unmatched_corrections(state, corrections).write.mode("overwrite").parquet(f"{out}/unmatched")
-    return spark.read.parquet(f"{out}/state")
+    """The stored current state after the desk's manual refunds, which are applied to it as a new version;
+    the corrections that matched no transaction are written next to it (``unmatched``)."""
+    corrections, out = _corrections(spark, data_dir), work_dir(spark, "corrected_state")
+    state = pipeline.backfill(spark, _raw(spark, data_dir), out)
+    audit.unmatched_corrections(state, corrections).write.parquet(f"{out}/unmatched")
+    return pipeline.correct_state(spark, out, corrections, "desk")
 
 
 def settlement_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,18 +31,19 @@ RAW_COLUMNS = RAW_EVENT_SCHEMA.fieldNames()
 BANK_COLUMNS = ["bank_reference_number", "routing_details"]
 
 
-def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
-    """All delivered events under ``path`` (a Parquet file, or a folder partitioned by ``dt``).
+def read_raw_events(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """All delivered events under ``path`` (a file, or a folder partitioned by ``dt``), as Parquet or ``json`` lines.
 
-    The schema is declared, never inferred, so every batch reads with the same column types.
+    The schema is declared, never inferred, so every batch reads with the same column types; keys
+    that a JSON event lacks are NULL.
     """
-    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW_EVENT_SCHEMA).format(file_format).load(path).select(*RAW_COLUMNS)
 
 
-def read_daily_events(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
+def read_daily_events(spark: SparkSession, path: str, start: str, end: str, file_format: str = "parquet") -> DataFrame:
     """Raw events whose ingestion day ``dt`` lies in ``[start, end]`` (inclusive, ``YYYY-MM-DD``).
 
     On a ``dt``-partitioned folder the predicate prunes partitions; on a flat file it is pushed to
     the Parquet reader as a row-group filter.
     """
-    return read_raw_events(spark, path).where(F.col("dt").between(F.lit(start), F.lit(end)))
+    return read_raw_events(spark, path, file_format).where(F.col("dt").between(F.lit(start), F.lit(end)))

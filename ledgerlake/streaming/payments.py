@@ -53,12 +53,12 @@ COMPLETED_SCHEMA = T.StructType(
 )
 
 
-def raw_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw event files under ``source`` (a folder, or a pattern of files or folders) as a stream with the declared raw schema."""
+def raw_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, file_format: str = "parquet") -> DataFrame:
+    """Raw event files under ``source`` (a folder, or a pattern of files or folders) as a stream with the declared raw schema; Parquet or ``json`` lines."""
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source).select(*RAW_EVENT_SCHEMA.fieldNames())
+    return reader.format(file_format).load(source).select(*RAW_EVENT_SCHEMA.fieldNames())
 
 
 class PaymentStreamState:

@@ -13,9 +13,11 @@ from ledgerlake.functions import parse_iso_timestamp
 from ledgerlake.history import ChangeTable
 from ledgerlake.operators.schema import SchemaViolation, require_schema
 from ledgerlake.payments import pipeline
+from ledgerlake.payments.profile import quality_checks
 from ledgerlake.plans import commits, payments, streams
-from ledgerlake.sources.payments import RAW_EVENT_SCHEMA
+from ledgerlake.sources.payments import RAW_EVENT_SCHEMA, read_raw_events
 from ledgerlake.sources.tables import append_rows
+from ledgerlake.streaming.payments import raw_event_stream
 
 
 def _event(event: str, transaction: str, day: int, status: str = "COMPLETED") -> tuple:
@@ -119,3 +121,45 @@ def test_stage_names_come_again_and_expiry_keeps_fresh_stages(spark):
     assert sorted(r.id for r in table.read_staged("change").collect()) == [0, 2]
     shorter = table.expire(_root(), dt.datetime(2100, 1, 1))
     assert sorted(r.id for r in shorter.read_staged("change").collect()) == [0, 2]
+
+
+def test_corrections_reach_the_stored_state_once(spark):
+    raw = spark.createDataFrame([_event(f"e{d}", f"t{d}", d) for d in range(1, 4)] + [_event("late", "t1", 4, "CHARGEBACK")], RAW_EVENT_SCHEMA)
+    root, at = _root(), dt.datetime(2026, 2, 1)
+    columns = "correction_id long, transaction_id string, status string, corrected_at timestamp"
+    desk = spark.createDataFrame([(1, "t1", "REFUNDED", at), (2, "t2", "REFUNDED", at), (3, "unknown", "REFUNDED", at), (4, None, "REFUNDED", at)], columns)
+    assert pipeline.correct_state(spark, root, desk, "early").count() == 0, "nothing is loaded yet"
+    days = [f"2026-01-{d:02d}" for d in range(1, 5)]
+    pipeline.daily_load(spark, raw, root, days=[days[0], days[2]])
+
+    def statuses(df) -> dict:
+        return {r.transaction_id: r.status for r in df.collect()}
+
+    assert statuses(pipeline.correct_state(spark, root, desk, "first")) == {"t1": "REFUNDED", "t3": "COMPLETED"}
+    pipeline.daily_load(spark, raw, root, days=[days[1]])
+    assert statuses(pipeline.read_state(spark, root)) == {"t1": "REFUNDED", "t2": "COMPLETED", "t3": "COMPLETED"}
+    pipeline.daily_load(spark, raw, root, days=[days[3]])
+    expected = {"t1": "CHARGEBACK", "t2": "COMPLETED", "t3": "COMPLETED"}
+    assert statuses(pipeline.correct_state(spark, root, desk, "first")) == expected, "a batch counts once"
+    assert statuses(pipeline.correct_state(spark, root, desk, "second")) == {"t1": "REFUNDED", "t2": "REFUNDED", "t3": "COMPLETED"}
+    with pytest.raises(ValueError, match="not a name"):
+        pipeline.correct_state(spark, root, desk, "a~b")
+
+
+def test_json_folders_load_like_parquet(spark):
+    raw = spark.createDataFrame([_event(f"e{d}", f"t{d % 2}", d) for d in range(1, 5)] + [_event(None, "t1", 2)], RAW_EVENT_SCHEMA)
+    folder = _root()
+    raw.write.partitionBy("dt").json(folder)
+    read = read_raw_events(spark, folder, "json")
+    assert sorted(read.collect(), key=repr) == sorted(raw.collect(), key=repr)
+    assert _state(pipeline.daily_load(spark, read, _root())) == _state(pipeline.daily_load(spark, raw, _root()))
+    seen = _root()
+    stream = raw_event_stream(spark, folder, file_format="json").writeStream.format("parquet")
+    stream.option("checkpointLocation", f"{seen}-progress").trigger(availableNow=True).start(seen).awaitTermination()
+    assert sorted(spark.read.parquet(seen).select(*raw.columns).collect(), key=repr) == sorted(raw.collect(), key=repr)
+
+
+def test_an_empty_table_passes_no_row_count_check(spark):
+    checks = {r.check_name: (r.observed, r.passed) for r in quality_checks(spark.createDataFrame([], RAW_EVENT_SCHEMA)).collect()}
+    assert len(checks) == 8 and checks.pop("raw_rows") == (0, False)
+    assert set(checks.values()) == {(0, True)}
