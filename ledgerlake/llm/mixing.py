@@ -120,7 +120,8 @@ def mix_sources(
         F.struct(*(F.col(f"`{c}`") for c in kept)).alias("_row"), F.col(key).alias("_key"),
         _named(F.col(source)).alias("_source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
     )
-    planned = _with_plan(named, sampling_plan(named.drop("_row"), weights, max_repeats, seed))
+    sized = named.drop("_row").checkpoint()  # the plan passes over it several times, and sizes may be costly to count
+    planned = _with_plan(named, sampling_plan(sized, weights, max_repeats, seed))
     order = _order(seed)
     last = F.col("_key").eqNullSafe(F.col("_last.key")) & (order == F.col("_last.order"))
     extra = F.when((F.col("_chance") > 0) & F.coalesce(_drawn(order) | last, _drawn(order), F.lit(False)), 1).otherwise(0)
