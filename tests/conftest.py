@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -42,46 +38,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.9g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def normalized(rows) -> list:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def duck_rows(data_dir: str, sql: str, tables: list[str]) -> tuple[list[str], list]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_same_rows(df, data_dir: str, sql: str, tables: list[str]) -> None:
-    cols, expected = duck_rows(data_dir, sql, tables)
-    got = df.collect()
-    assert list(df.columns) == cols, f"columns {df.columns} != {cols}"
-    assert len(got) == len(expected), f"{len(got)} rows != {len(expected)}"
-    a, b = normalized(got), normalized(expected)
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not diff, f"first differences: {diff[:3]}"

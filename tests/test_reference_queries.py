@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
 from ledgerlake.plans import commits, logs, payments, permits, reference_sql as ref, streams, trips
+from table_checks import assert_same_rows
 
 PAY = ["payment_events"]
 PAY_FIX = ["payment_events", "manual_corrections"]
