@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.session import ensure_checkpoint_dir
 
 SALTS = 16
+SHARES = 1000
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], spread: Column, how: str = "left", salts: int = SALTS) -> DataFrame:
@@ -24,6 +25,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], spread: Column,
     return dealt.join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up_by_share(rows: DataFrame, table: DataFrame, keys: list[str], spread: Column, weight: str) -> DataFrame:
+    """Inner join of ``rows`` with a stored ``table`` of one row per key, whose ``weight`` is the key's number of rows.
+
+    A key is dealt to as many tasks as it has thousandths of the rows, told apart by ``spread``; fewer
+    than a thousand keys have more than one, so only these are broadcast.
+    """
+    total = table.agg(F.sum(weight)).first()[0] or 1
+    tasks = F.greatest(F.ceil(F.col(weight) * SHARES / total), F.lit(1)).cast("int")
+    hot = table.select(*keys, tasks.alias("_tasks")).where("_tasks > 1")
+    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1))).drop(weight)
+    dealt = rows.join(F.broadcast(hot), keys, "left")
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(spread), F.coalesce("_tasks", F.lit(1))).cast("int")).drop("_tasks")
+    return dealt.join(salted, [*keys, "_salt"]).drop("_salt")
+
+
 def deal_groups(rows: DataFrame, keys: list[str], unique: str, chunk: int, guest: str | None = None) -> DataFrame:
     """Deal each group's rows to tasks that together compare every pair once, in chunks of about ``chunk`` rows.
 

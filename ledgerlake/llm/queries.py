@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import extraction, language, mixing, packing, quality_model, quality_rules, simhash, toxicity, vectors, warc
+from ledgerlake.llm import (
+    alignment, divergence, extraction, language, lines, mixing, packing, quality_model, quality_rules, simhash, toxicity, vectors, warc,
+)
 from ledgerlake.session import table_path, work_dir
 
 
@@ -109,3 +111,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model.train(documents, _read(spark, data_dir, "labels").where(~held_out()))
     scored = documents.select("doc_id", held_out().alias("held_out"), quality_model.quality(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of lines, of lines dropped because many documents share them, and the digest of what stays."""
+    cleaned = lines.drop_common_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens meet in every document, with a digest of the aligned groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokenizers(_read(spark, data_dir, "documents"), vocabulary_file(), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def source_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source against the others of its language, and the words that set it apart."""
+    return divergence.source_divergence(_read(spark, data_dir, "documents"))
