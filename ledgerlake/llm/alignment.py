@@ -29,7 +29,7 @@ from ledgerlake.session import ensure_checkpoint_dir
 TABLE_PAIRS = 1 << 22
 #: Counts in one block of a vector, and the number of vectors that a task sums first.
 BLOCK, FAN_IN = 1 << 16, 32
-_HELD_WORDS = 200_000
+_HELD_WORDS = 500_000
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _PAIR_BITS = 36
 
@@ -48,10 +48,12 @@ class Lexicon:
 
     No token of either reaches over a single space into the next word, so texts are cut there and
     each distinct word is encoded once. ``counts`` has per word: tokens of the first, of the second,
-    groups, links, and 1 if a vocabulary can't give the word back. ``groups`` has its groups as text.
+    groups, links, and 1 if a vocabulary can't give the word back. ``groups`` has its groups as text,
+    if ``named``.
     """
 
-    def __init__(self, ranks: str, pieces: str):
+    def __init__(self, ranks: str, pieces: str, named: bool = True):
+        self.named = named
         self.first, self.second = encoding(ranks), SentencePieceProcessor(model_file=pieces)
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(re.search("[^▁]▁", name) for name in names):
@@ -113,7 +115,8 @@ class Lexicon:
 
         counts = [*lengths, per_word(np.ones(len(word), np.int64)), per_word(inside[0] * inside[1]), lost]
         self.counts = np.concatenate([self.counts, np.stack(counts, axis=1)])
-        self._name_groups(tokens, ends, shared, group, lengths)
+        if self.named:
+            self._name_groups(tokens, ends, shared, group, lengths)
         self._add_pairs(tokens, group, word, len(words))
 
     def _name_groups(self, tokens: list, ends: list, shared: np.ndarray, group: list, lengths: list) -> None:
@@ -148,9 +151,9 @@ class Lexicon:
 
 
 @lru_cache(maxsize=1)
-def lexicon(ranks: str, pieces: str) -> Lexicon:
+def lexicon(ranks: str, pieces: str, named: bool) -> Lexicon:
     """The lexicon of a Python process, which its tasks share."""
-    return Lexicon(ranks, pieces)
+    return Lexicon(ranks, pieces, named)
 
 
 class PairHash:
@@ -191,7 +194,7 @@ def _pairs_of_documents(texts: DataFrame, ranks: str, pieces: str) -> DataFrame:
     """(pair, documents): how many of a task's documents hold each linked pair; a pair may come several times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = lexicon(ranks, pieces)
+        words = lexicon(ranks, pieces, False)
         pairs, documents = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for _, texts in words.texts(batch.column(0).to_pylist()):
@@ -281,7 +284,7 @@ def _look_up(texts: DataFrame, ranks: str, pieces: str, table: tuple, best: np.n
     described = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = lexicon(ranks, pieces)
+        words = lexicon(ranks, pieces, last)
         for batch in batches:
             for start, texts in words.texts(batch.column(1).to_pylist()):
                 at = place(words.pairs)
