@@ -31,8 +31,12 @@ def _letters() -> np.ndarray:
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed n-grams of lower-cased letters (all else is one kind of gap) as (orders, chars); each text's start; its letters."""
-    lowered = [t.lower() + " " for t in texts]
+    """Hashed n-grams of lower-cased letters (all else is one kind of gap) as (orders, chars); each text's start; its letters.
+
+    The gap after each text is as long as an n-gram reaches back, so none holds letters of two texts.
+    """
+    gap = " " * (max(ORDERS) - 1)
+    lowered = [t.lower() + gap for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), np.uint32)
     letter = _letters()[codes]
     codes = np.where(letter, codes, np.uint32(32))

@@ -1,6 +1,6 @@
 """Quality classifier: random-indexing word vectors, pooled per document, and a small calibrated network.
 
-Each word (its first four bytes, case kept, or a run of symbols) has a fixed sparse random index
+Each word (a whole run of letters, case kept, of digits or of symbols) has a fixed sparse random index
 vector; its context vector sums the index vectors of its neighbours over the whole corpus. A
 document is the mean of its words' vectors; two numpy layers score it, and a temperature fitted on
 rows that the training did not see makes the scores probabilities.
@@ -30,7 +30,7 @@ _BLOCKS = 64
 
 def _buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each word's bucket and text; a word pair seen again within ``ECHO`` words counts as the one word ECHOED."""
-    keys, owner, _ = runs(texts, 4)
+    keys, owner, _, _ = runs(texts)
     echoed = np.zeros(len(keys), bool)
     pairs = keys[1:] * np.uint64(3) + keys[:-1]
     for back in range(1, min(ECHO, len(pairs) - 1) + 1):

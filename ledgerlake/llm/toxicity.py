@@ -1,6 +1,6 @@
 """Toxicity: a chain of linear models, one per category, each fed the probabilities of the ones before.
 
-The features are the presence of words (their first eight bytes) and word beginnings (five bytes),
+The features are the presence of whole words and of word beginnings (five bytes),
 chosen by how well they tell labelled documents apart. Later models are trained with out-of-fold
 probabilities of the earlier ones, so that they see them as uncertain as they will be in use.
 """
@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.batches import bound_batches, lowest_hashes, slices, utf8
 from ledgerlake.llm.tokens import runs
 
-WIDTHS = (8, 5)
+BEGINNING_BYTES = 5
 FOLDS = 5
 _BEGINNING = np.uint64(1) << np.uint64(63)
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, term) pairs, repeats included: whole words of up to eight bytes and beginnings of five, case ignored."""
-    keys, owner, lengths = runs(texts, WIDTHS[0], lower=True)
-    long = lengths > WIDTHS[1]
-    short = keys[long] & np.uint64((1 << 8 * WIDTHS[1]) - 1)
+    """(text, term) pairs, repeats included: hashes of whole words, and the beginnings of longer ones, case ignored."""
+    keys, owner, lengths, first = runs(texts, lower=True)
+    long = lengths > BEGINNING_BYTES
+    short = first[long] & np.uint64((1 << 8 * BEGINNING_BYTES) - 1)
     return np.concatenate([owner, owner[long]]), np.concatenate([keys & ~_BEGINNING, short | _BEGINNING])
 
 
