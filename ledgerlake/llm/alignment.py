@@ -70,6 +70,7 @@ class Lexicon:
         self.forget()
 
     def forget(self) -> None:
+        self.forgotten = getattr(self, "forgotten", -1) + 1
         self.words: dict[str, int] = {}
         self.groups: list[str] = []
         self.counts = np.zeros((0, 5), np.int64)
@@ -283,15 +284,23 @@ def _look_up(texts: DataFrame, ranks: str, pieces: str, table: tuple, best: np.n
     key = texts.columns[0]
     described = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
+    def amounts(words: Lexicon, known: int) -> np.ndarray:
+        """The four counts, best links and summed counts of each word after the first ``known``."""
+        starts = words.starts[known:]
+        pairs, times = words.pairs[starts[0] :], words.times[starts[0] :]
+        at = place(pairs)
+        count = np.where(keys[at] == pairs, counts[at], 0) if len(keys) else np.zeros(len(at), np.int64)
+        top = (count == best[pairs // second_ids]) & (count > 0)
+        sums = [np.diff(_ends(times * value)[starts - starts[0]]) for value in (top, count)]
+        return np.column_stack([words.counts[known:, :4], *sums])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = lexicon(ranks, pieces, last)
+        words, forgotten, each = lexicon(ranks, pieces, last), None, np.zeros((0, 6), np.int64)
         for batch in batches:
             for start, texts in words.texts(batch.column(1).to_pylist()):
-                at = place(words.pairs)
-                count = np.where(keys[at] == words.pairs, counts[at], 0) if len(keys) else np.zeros(len(at), np.int64)
-                top = (count == best[words.pairs // second_ids]) & (count > 0)
-                sums = [_ends(words.times * amounts)[words.starts] for amounts in (top, count)]
-                each = np.column_stack([words.counts[:, :4], *(np.diff(s) for s in sums)])
+                if words.forgotten != forgotten:
+                    each, forgotten = np.zeros((0, 6), np.int64), words.forgotten
+                each = np.concatenate([each, amounts(words, len(each))])
                 totals = np.array([each[numbers].sum(axis=0) for numbers in texts]).T
                 rows = batch.slice(start, len(texts))
                 new = [totals[4] + rows.column(2).to_numpy(), totals[5] + rows.column(3).to_numpy()]
