@@ -34,6 +34,7 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("operation", T.StringType()),
         T.StructField("label", T.StringType()),
         T.StructField("readable", T.BooleanType()),
+        T.StructField("stage", T.LongType()),  # number of the staged change that the version published
         T.StructField("version", T.LongType()),
     ]
 )
@@ -64,6 +65,17 @@ def net_rows(changes: DataFrame, columns: Sequence[str], chunk: int = COPIES_PER
     return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*columns)
 
 
+def apply_removals(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that signed rows add up to, counting only those that some removal names; all others pass through.
+
+    A few removed rows are joined by broadcast, so the table's other rows aren't shuffled.
+    """
+    removed = changes.where(F.col(SIGN) < 0).select(*[F.col(c).alias(f"_r_{c}") for c in columns]).distinct()
+    same = [changes[c].eqNullSafe(removed[f"_r_{c}"]) for c in columns]
+    untouched = changes.where(F.col(SIGN) > 0).join(removed, same, "left_anti").select(*columns)
+    return untouched.unionByName(net_rows(changes.join(removed, same, "left_semi"), columns))
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
@@ -147,7 +159,7 @@ class ChangeTable:
         removes = self.versions().where((F.col("version") <= version) & (F.col("operation") != "append")).limit(1).count()
         if removes == 0:
             return changes.where(F.col(SIGN) > 0).select(*cols)
-        return net_rows(changes, cols)
+        return apply_removals(changes, cols)
 
     def history(self) -> DataFrame:
         """One row per readable version: parent, commit time, operation, label, rows added and removed
@@ -171,7 +183,7 @@ class ChangeTable:
         return out.where("readable").drop("readable")
 
     # ---- writes ------------------------------------------------------------------------------
-    def commit(self, changes: DataFrame, operation: str, label: str | None = None, committed_at=None) -> int:
+    def commit(self, changes: DataFrame, operation: str, label: str | None = None, committed_at=None, stage: int | None = None) -> int:
         """Append signed rows as the next version and record it; returns the version number.
 
         The version's folder is new; only rows left by an interrupted commit of that number (which
@@ -179,7 +191,7 @@ class ChangeTable:
         parent = self.current_version()
         version = 1 if parent is None else parent + 1
         changes.write.mode("overwrite").parquet(f"{self.changes_path}/{VERSION}={version}")
-        row = (parent, committed_at or _now(), operation, label, True)
+        row = (parent, committed_at or _now(), operation, label, True, stage)
         self.spark.createDataFrame([row], T.StructType(VERSION_SCHEMA.fields[:-1])).write.mode("overwrite").parquet(
             f"{self.versions_path}/version={version}"
         )
@@ -196,7 +208,7 @@ class ChangeTable:
         replace = {"partitionOverwriteMode": "dynamic"}  # a retry replaces what an interrupted commit left
         shifted.write.mode("overwrite").options(**replace).partitionBy(VERSION).parquet(self.changes_path)
         at = committed_at or _now()
-        rows = [(base + v - 1 if base + v > 1 else None, at, operation, label, True, base + v) for v, label in versions]
+        rows = [(base + v - 1 if base + v > 1 else None, at, operation, label, True, None, base + v) for v, label in versions]
         self.spark.createDataFrame(rows, VERSION_SCHEMA).write.mode("overwrite").options(**replace).partitionBy("version").parquet(self.versions_path)
 
     def append(self, df: DataFrame, label: str | None = None, committed_at=None) -> int:
@@ -237,16 +249,17 @@ class ChangeTable:
             return target
         if keep_from > 1:
             base_version = keep_from - 1
-            base = net_rows(self._changes(base_version), cols).withColumn(SIGN, F.lit(1))
+            base = apply_removals(self._changes(base_version), cols).withColumn(SIGN, F.lit(1))
             base.write.mode("errorifexists").parquet(f"{target.changes_path}/{VERSION}={base_version}")
             info = self._version_info(base_version)
             self.spark.createDataFrame(
-                [(info["parent"], info["committed_at"], "expired", "versions up to here folded", False)],
+                [(info["parent"], info["committed_at"], "expired", "versions up to here folded", False, None)],
                 T.StructType(VERSION_SCHEMA.fields[:-1]),
             ).write.mode("errorifexists").parquet(f"{target.versions_path}/version={base_version}")
         kept = self._changes().where(F.col(VERSION) >= keep_from)
         kept.write.mode("append").partitionBy(VERSION).parquet(target.changes_path)
-        self.versions().where(F.col("version") >= keep_from).write.mode("append").partitionBy("version").parquet(target.versions_path)
+        numbered_anew = self.versions().where(F.col("version") >= keep_from).withColumn("stage", F.lit(None).cast("long"))
+        numbered_anew.write.mode("append").partitionBy("version").parquet(target.versions_path)
         for stage in self.staged().where(F.col("base_version") >= keep_from - 1).collect():
             target._hold(stage["stage"], self.staged_changes(stage["stage"]), stage["base_version"])
         return target
@@ -292,16 +305,18 @@ class ChangeTable:
 
     def staged_changes(self, name: str) -> DataFrame:
         """The signed rows of a pending staged change."""
+        return self.spark.read.parquet(f"{self.stages_path}/seq={self._stage_number(name)}")
+
+    def _stage_number(self, name: str) -> int:
         self._stage_info(name)
-        seq = self._stage_log().where((F.col("stage") == name) & (F.col("status") == "staged")).agg(F.max("seq")).first()[0]
-        return self.spark.read.parquet(f"{self.stages_path}/seq={seq}")
+        return self._stage_log().where((F.col("stage") == name) & (F.col("status") == "staged")).agg(F.max("seq")).first()[0]
 
     def read_staged(self, name: str) -> DataFrame:
         """The table as it would be with the staged change applied to its base version."""
         info = self._stage_info(name)
         cols = self.columns()
         base = self._changes(info["base_version"]).drop(VERSION)
-        return net_rows(base.unionByName(self.staged_changes(name).select(*cols, SIGN)), cols)
+        return apply_removals(base.unionByName(self.staged_changes(name).select(*cols, SIGN)), cols)
 
     def conflicts(self, name: str) -> DataFrame:
         """Rows the staged change removes that the current table no longer holds often enough.
@@ -319,10 +334,17 @@ class ChangeTable:
 
     def publish(self, name: str, operation: str = "publish", committed_at=None) -> int:
         """Apply a pending staged change as the next version, after checking that every row it
-        removes still exists in the current table (it may have moved on since staging)."""
-        if self.conflicts(name).limit(1).count() > 0:
+        removes still exists in the current table (it may have moved on since staging).
+
+        The version's row holds the staged change's number. A publish that stopped before it was
+        logged finds that row when it is tried again, and adds nothing."""
+        number = self._stage_number(name)
+        done = self.versions().where(F.col("stage") == number).first()
+        if done is None and self.conflicts(name).limit(1).count() > 0:
             raise ValueError(f"staged change {name!r} removes rows the table no longer holds")
-        version = self.commit(self.staged_changes(name).select(*self.columns(), SIGN), operation, f"published {name}", committed_at)
+        version = done["version"] if done else self.commit(
+            self.staged_changes(name).select(*self.columns(), SIGN), operation, f"published {name}", committed_at, number
+        )
         self._log_stage(name, self._stage_info(name)["base_version"], "published")
         return version
 

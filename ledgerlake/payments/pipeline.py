@@ -9,6 +9,9 @@ Layout under a target folder ``root``:
   touched, with its newest event of the day.
 * ``root/state/base/<day>/``    a compacted current state as of that day. A late day or a batch of
   manual corrections adds a version of it, ``<day>~<late day or batch name>``; the last one counts.
+  So do deltas whose events a late day turns out to have delivered first.
+* ``root/log_moved/<day>/``     written with a day that arrives late: the entries of later log
+  partitions whose events this day delivered first. They don't count once the day's partition exists.
 
 The current-state table is merged on read: the newest base plus the deltas after it, newest row
 per transaction by (``dt``, event time with NULL lowest, ``event_id``). Because every delta comes
@@ -20,8 +23,12 @@ so reads stay short.
 The log widens with the first batch that carries a value in either bank column (checked on the
 raw batch, a pruned scan that stops at the first such row).
 
-Every step is a deterministic function of the batches up to its day, and a day counts as loaded
-once its delta is committed. Committed folders are never rewritten: re-running changes nothing,
+Days may be loaded in any order: log and state are those of loading them in ascending order.
+Events that come on several days are found once per run, so that a day's batch is joined only with
+these, not with the log.
+
+Every step is a deterministic function of the batches loaded, and a day counts as loaded once its
+delta is committed, which a late day's is after all that it changes. Committed folders are never rewritten: re-running changes nothing,
 and a run that died between the log write and the state write is repaired by resuming, which
 keeps the committed log partition and writes the missing delta. Only a folder left uncommitted by
 an interrupted write is written again.
@@ -39,11 +46,13 @@ from ledgerlake.operators.schema import add_columns
 from ledgerlake.payments.audit import apply_manual_corrections
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, NARROW_LOG_COLUMNS, event_log, first_deliveries, has_bank_values, keyed_events, parse_event_times
 from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, tracked_state
+from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.files import list_dirs, path_exists
 from ledgerlake.sources.payments import BANK_COLUMNS
 from ledgerlake.sources.tables import create_table
 
 COMPACT_EVERY = 7
+MOVED_SCHEMA = "event_id string, dt string"
 
 
 def log_path(root: str) -> str:
@@ -58,9 +67,24 @@ def base_path(root: str, day: str) -> str:
     return f"{root}/state/base/{day}"
 
 
+def moved_path(root: str, day: str | None = None) -> str:
+    return f"{root}/log_moved/{day}" if day else f"{root}/log_moved"
+
+
 def read_log(spark: SparkSession, root: str) -> DataFrame:
-    """The event log under ``root`` with its full column list (older partitions read NULL bank columns)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).select(*LOG_COLUMNS)
+    """The event log under ``root`` with its full column list (older partitions read NULL bank columns).
+
+    Leaves out the entries of events that a day loaded later delivered first.
+    """
+    log = _log_entries(spark, root)
+    moved = [moved_path(root, d) for d in _committed_days(spark, moved_path(root)) if _log_committed(spark, root, d)]
+    if moved:
+        log = log.join(spark.read.schema(MOVED_SCHEMA).parquet(*moved), ["event_id", "dt"], "left_anti")
+    return log.select(*LOG_COLUMNS)
+
+
+def _log_entries(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path(root))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -77,7 +101,8 @@ def _loaded(spark: SparkSession, root: str, day: str) -> bool:
     """Whether a day is in both tables: by its own delta, or by a backfill that wrote its log partition and a base."""
     if _committed(spark, delta_path(root, day)):
         return True
-    backfilled = _committed(spark, log_path(root)) and path_exists(spark, f"{log_path(root)}/dt={day}")
+    partition = f"{log_path(root)}/dt={day}"
+    backfilled = _committed(spark, log_path(root)) and path_exists(spark, partition) and not _committed(spark, partition)
     return backfilled and any(d[:10] >= day for d in _committed_days(spark, f"{root}/state/base"))
 
 
@@ -85,11 +110,17 @@ def _committed_days(spark: SparkSession, folder: str) -> list[str]:
     return [d for d in list_dirs(spark, folder) if _committed(spark, f"{folder}/{d}")]
 
 
+def _newest_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The last version of each committed day."""
+    return {d[:10]: d for d in sorted(_committed_days(spark, folder))}
+
+
 def read_tracked_state(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """The current state after loading ``day`` (default: the last loaded day), with ordering columns."""
     bases = sorted(d for d in _committed_days(spark, f"{root}/state/base") if day is None or d[:10] <= day)
     base = bases[-1] if bases else None
-    deltas = [d for d in _committed_days(spark, f"{root}/state/delta") if (base is None or d > base[:10]) and (day is None or d <= day)]
+    newest = _newest_versions(spark, f"{root}/state/delta")
+    deltas = [newest[d] for d in newest if (base is None or d > base[:10]) and (day is None or d <= day)]
     paths = ([base_path(root, base)] if base else []) + [delta_path(root, d) for d in deltas]
     if not paths:
         return spark.createDataFrame([], TRACKED_STATE_SCHEMA)
@@ -115,16 +146,22 @@ def log_columns_before(spark: SparkSession, root: str, days: Sequence[str]) -> l
     return spark.read.option("mergeSchema", True).parquet(*paths).columns
 
 
-def new_log_events(spark: SparkSession, raw: DataFrame, root: str, day: str, has_log: bool) -> DataFrame:
-    """Events new in ``day``'s batch: keyed, one per event, absent from all other days' log.
+def first_days(spark: SparkSession, raw: DataFrame, root: str, days: Sequence[str]) -> DataFrame:
+    """(event_id, first): the events of the batches of ``days`` that came on several days, the log's included.
 
-    When a day is loaded late, an event that a later day has already logged stays as it was logged.
+    One pass for all ``days``. Few events come again, so a day's batch is checked against few rows.
     """
+    batches = keyed_events(raw.where(F.col("dt").isin(list(days)))).select("event_id", "dt")
+    if path_exists(spark, log_path(root)):
+        logged = _log_entries(spark, root).where(~F.col("dt").isin(list(days))).select("event_id", "dt")
+        batches = batches.unionByName(logged)
+    return batches.groupBy("event_id").agg(F.min("dt").alias("first"), F.max("dt").alias("last")).where("first < last").drop("last")
+
+
+def new_log_events(raw: DataFrame, day: str, repeated: DataFrame) -> DataFrame:
+    """The events that ``day``'s batch delivers first, one row each; ``repeated`` is what ``first_days`` found."""
     batch = first_deliveries(keyed_events(raw.where(F.col("dt") == day)))
-    if has_log:
-        earlier = spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).where(F.col("dt") != day).select("event_id")
-        batch = batch.join(earlier, "event_id", "left_anti")
-    return parse_event_times(batch).select(*LOG_COLUMNS)
+    return parse_event_times(batch.join(repeated.where(F.col("first") < day), "event_id", "left_anti")).select(*LOG_COLUMNS)
 
 
 def days_with_bank_values(raw: DataFrame, days: Sequence[str]) -> set[str]:
@@ -139,35 +176,46 @@ def load_day(
     raw: DataFrame,
     root: str,
     day: str,
-    previous_day: str | None,
     wide: bool,
     write_state: bool = True,
     carries_bank: bool | None = None,
+    repeated: DataFrame | None = None,
 ) -> bool:
     """Load one day: write its log partition, then its state delta. Returns whether the log is wide
-    (has the bank columns) after this day. The log partition is rewritten whole, so a replay of the
-    day writes the same rows again. ``carries_bank`` says whether the batch has bank values (checked
-    here when not given)."""
+    (has the bank columns) after this day. ``carries_bank`` says whether the batch has bank values and
+    ``repeated`` which of its events came on several days (both are looked up here when not given).
+
+    If later days are logged already, their entries of events that this day delivered first stop
+    counting, and their states are put right before the delta is written.
+    """
     partition = f"{log_path(root)}/dt={day}"
+    later = any(d > f"dt={day}" for d in list_dirs(spark, log_path(root)) if d.startswith("dt="))
     if _log_committed(spark, root, day):
         # Written by an earlier run that stopped before the state delta: its rows are what this
         # run would write, so the partition is kept as it is.
         wide = wide or all(c in spark.read.parquet(partition).columns for c in BANK_COLUMNS)
     else:
-        has_log = previous_day is not None or path_exists(spark, log_path(root))
-        events = new_log_events(spark, raw, root, day, has_log)
+        repeated = first_days(spark, raw, root, [day]) if repeated is None else repeated
+        if later:
+            logged = _log_entries(spark, root).where(F.col("dt") > day).select("event_id", "dt")
+            logged.join(repeated.where(F.col("first") == day), "event_id", "left_semi").write.mode("overwrite").parquet(moved_path(root, day))
         if carries_bank is None:
             carries_bank = not wide and has_bank_values(raw.where(F.col("dt") == day))
         wide = wide or carries_bank
         cols = [c for c in (LOG_COLUMNS if wide else NARROW_LOG_COLUMNS) if c != "dt"]
-        events.select(*cols).write.mode("overwrite").parquet(partition)
+        new_log_events(raw, day, repeated).select(*cols).write.mode("overwrite").parquet(partition)
     if write_state:
-        logged = spark.read.schema(LOG_SCHEMA).parquet(log_path(root)).where(F.col("dt") == day).select(*LOG_COLUMNS)
-        delta = project_fact(latest_per_batch(logged), keep=("dt",)).select(*TRACKED_COLUMNS)
-        delta.write.mode("overwrite").parquet(delta_path(root, day))
+        if later:
+            fold_late_day(spark, root, day)
+        _day_delta(read_log(spark, root), day).write.mode("overwrite").parquet(delta_path(root, day))
     return wide
 
 
+def _day_delta(log: DataFrame, day: str) -> DataFrame:
+    """The newest event of each transaction that ``day`` touched."""
+    return project_fact(latest_per_batch(log.where(F.col("dt") == day)), keep=("dt",)).select(*TRACKED_COLUMNS)
+
+
 def compact_state(spark: SparkSession, root: str, day: str) -> None:
     """Fold the base and the deltas up to ``day`` into a new base for ``day`` (kept if it exists)."""
     if not _committed(spark, base_path(root, day)):
@@ -175,15 +223,41 @@ def compact_state(spark: SparkSession, root: str, day: str) -> None:
 
 
 def fold_late_day(spark: SparkSession, root: str, day: str) -> None:
-    """Fold the delta of a day that was loaded after a base of that day or a later one into a new version of each such base.
+    """Bring the stored states of later days in line with a late ``day`` whose log partition is written.
 
-    A version's folder is named ``<base day>~<late days>``, so the newest one sorts last and none is rewritten.
+    Deltas of days that lose events to it, and bases of that day or later ones, get a new version, named
+    ``<day>~<late days>``; the newest sorts last and none is rewritten, so a run that stopped here goes on.
     """
-    newest = {d[:10]: d for d in sorted(_committed_days(spark, f"{root}/state/base")) if d[:10] >= day}
-    for base in newest.values():
-        target = base_path(root, f"{base}~{day}")
-        parts = spark.read.schema(TRACKED_STATE_SCHEMA).parquet(base_path(root, base), delta_path(root, day))
-        merge_tracked(parts).write.mode("overwrite").parquet(target)
+    log = read_log(spark, root)
+    moved = None
+    if _committed(spark, moved_path(root, day)):
+        moved = spark.read.schema(MOVED_SCHEMA).parquet(moved_path(root, day))
+    losing = {r[0] for r in moved.select("dt").distinct().collect()} if moved else set()
+    for loser, version in _newest_versions(spark, f"{root}/state/delta").items():
+        if loser in losing and day not in version.split("~")[1:]:
+            _day_delta(log, loser).write.mode("overwrite").parquet(delta_path(root, f"{version}~{day}"))
+    for last, version in _newest_versions(spark, f"{root}/state/base").items():
+        if last >= day and day not in version.split("~")[1:]:
+            base = spark.read.schema(TRACKED_STATE_SCHEMA).parquet(base_path(root, version))
+            if losing:
+                base = _without_moved(base, moved, log.where(F.col("dt") <= last), _log_entries(spark, root))
+            merge_tracked(base, _day_delta(log, day)).write.mode("overwrite").parquet(base_path(root, f"{version}~{day}"))
+
+
+def _without_moved(base: DataFrame, moved: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
+    """``base`` with the transactions whose newest event was a ``moved`` one of the ``entries`` taken from the ``log`` again.
+
+    A manual correction of such an event, told by a status or time other than the entry's, holds as long as the event is the newest.
+    """
+    wrong = base.join(moved, ["event_id", "dt"], "left_semi")
+    logged = project_fact(entries.join(moved, ["event_id", "dt"], "left_semi"), keep=("dt",))
+    logged = logged.select("event_id", "dt", F.struct("status", "last_updated_at").alias("_logged"))
+    corrected = wrong.withColumn("_corrected", F.struct("status", "last_updated_at")).join(logged, ["event_id", "dt"])
+    corrected = corrected.where(~F.col("_corrected").eqNullSafe(F.col("_logged"))).select("event_id", "_corrected")
+    again = tracked_state(log.join(wrong, "transaction_id", "left_semi")).join(corrected, "event_id", "left")
+    kept = F.col("_corrected").isNotNull()
+    again = again.withColumns({c: F.when(kept, F.col("_corrected")[c]).otherwise(F.col(c)) for c in ("status", "last_updated_at")})
+    return base.join(moved, ["event_id", "dt"], "left_anti").select(*TRACKED_COLUMNS).unionByName(again.select(*TRACKED_COLUMNS))
 
 
 def correct_state(spark: SparkSession, root: str, corrections: DataFrame, name: str) -> DataFrame:
@@ -209,7 +283,8 @@ def register_log(spark: SparkSession, root: str, table: str, wide: bool, day: st
     """Expose the log folder as a catalog table partitioned by ``dt``: created with the eleven data
     columns, widened by ``ALTER TABLE ADD COLUMNS`` once the bank columns exist (never twice).
     With ``day``, only that day's partition is added; without, all partition folders are
-    discovered (used once per run, to pick up days loaded by earlier runs)."""
+    discovered (used once per run, to pick up days loaded by earlier runs). The table shows an event that
+    a late day delivered first under both days; ``read_log`` doesn't."""
     narrow = T.StructType([f for f in LOG_SCHEMA.fields if f.name not in BANK_COLUMNS])
     create_table(spark, table, narrow, partitioned_by=["dt"], location=log_path(root))
     if wide:
@@ -242,10 +317,13 @@ def daily_load(
     wide = None
     bases = _committed_days(spark, f"{root}/state/base")
     last_base = max((d[:10] for d in bases), default="")
-    since_base = sum(d > last_base for d in _committed_days(spark, f"{root}/state/delta"))
+    since_base = sum(d > last_base for d in _newest_versions(spark, f"{root}/state/delta"))
     pending = [d for d in todo if not _loaded(spark, root, d)]
     registered = False
     with_bank = days_with_bank_values(raw, pending) if pending else set()
+    if pending:
+        ensure_checkpoint_dir(spark)
+        repeated = first_days(spark, raw, root, pending).checkpoint()
     for day in todo:
         if day not in pending:
             previous = day
@@ -253,13 +331,12 @@ def daily_load(
         if wide is None:
             existing = log_columns_before(spark, root, [d for d in all_days if d < day])
             wide = all(c in existing for c in BANK_COLUMNS)
-        wide = load_day(spark, raw, root, day, previous, wide, carries_bank=day in with_bank)
+        wide = load_day(spark, raw, root, day, wide, carries_bank=day in with_bank, repeated=repeated)
         if table:
             register_log(spark, root, table, wide, day if registered else None)
             registered = True
         previous = day
         if day <= last_base:
-            fold_late_day(spark, root, day)
             continue
         since_base += 1
         if compact_every and since_base >= compact_every:

@@ -60,6 +60,57 @@ def test_an_event_already_logged_isnt_logged_again_by_a_late_day(spark):
     assert sorted(r.transaction_id for r in state.collect()) == ["t", "u"]
 
 
+def test_days_in_any_order_give_one_log_and_state(spark):
+    """Events that come on several days, with copies that differ, a refund in between, and a manual correction."""
+    rows = [_event("e", "t", day) for day in (1, 3, 5)] + [_event("r", "t", 2, "REFUNDED"), _event("f", "u", 2), _event("f", "u", 4, "FAILED")]
+    rows += [_event(f"own{day}", f"own{day}", day) for day in range(1, 6)]
+    raw, days = spark.createDataFrame(rows, RAW_EVENT_SCHEMA), [f"2026-01-{d:02d}" for d in range(1, 6)]
+    in_order = _root()
+    expected = _state(pipeline.daily_load(spark, raw, in_order, compact_every=2))
+    log = sorted(pipeline.read_log(spark, in_order).collect(), key=repr)
+    desk = spark.createDataFrame([(1, "u", "CHARGEBACK", dt.datetime(2026, 2, 1))], "correction_id long, transaction_id string, status string, corrected_at timestamp")
+    for order in ((5, 4, 3, 2, 1), (3, 5, 2, 4, 1)):
+        root = _root()
+        for number, day in enumerate(order):
+            pipeline.daily_load(spark, raw, root, days=[days[day - 1]], compact_every=2)
+            if number == 1:
+                before = {r.transaction_id: r.status for r in pipeline.correct_state(spark, root, desk, "desk").collect()}
+        state = {r.transaction_id: r for r in pipeline.read_state(spark, root).collect()}
+        assert state["u"].status == ("CHARGEBACK" if "u" in before else "COMPLETED")
+        others = [(t, s, at) for t, s, at in expected if t != "u"]
+        assert [(t, s, at) for t, s, at in _state(pipeline.read_state(spark, root)) if t != "u"] == others
+        assert sorted(pipeline.read_log(spark, root).collect(), key=repr) == log
+
+
+@pytest.mark.parametrize("backfilled", [False, True])
+def test_a_late_day_that_stopped_half_way_is_loaded_again(spark, monkeypatch, backfilled):
+    raw = spark.createDataFrame([_event(f"e{d}", f"t{d}", d) for d in (1, 2, 3)] + [_event("e3", "t3", 2)], RAW_EVENT_SCHEMA)
+    expected, root = _state(pipeline.backfill(spark, raw, _root())), _root()
+    others = raw.where("dt != '2026-01-02'")
+    (pipeline.backfill if backfilled else pipeline.daily_load)(spark, others, root)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("fold_late_day", "_day_delta"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(pipeline, step, stop)
+            pipeline.daily_load(spark, raw, root)
+    assert _state(pipeline.daily_load(spark, raw, root)) == expected
+    assert pipeline.read_log(spark, root).count() == 3
+
+
+def test_a_day_is_not_joined_with_the_log(spark):
+    raw = spark.createDataFrame([_event("e", "t", 1), _event("e", "t", 2), _event("f", "u", 2)], RAW_EVENT_SCHEMA)
+    root = _root()
+    pipeline.daily_load(spark, raw, root, days=["2026-01-01"])
+    repeated = pipeline.first_days(spark, raw, root, ["2026-01-02"]).checkpoint()
+    assert [tuple(r) for r in repeated.collect()] == [("e", "2026-01-01")]
+    new = pipeline.new_log_events(raw, "2026-01-02", repeated)
+    assert [r.event_id for r in new.collect()] == ["f"]
+    assert "FileScan" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_daily_load_after_a_backfill_keeps_its_partitions(spark):
     raw = spark.createDataFrame([_event("e", "t", 1), _event("f", "u", 2)], RAW_EVENT_SCHEMA)
     root = _root()
@@ -123,6 +174,25 @@ def test_stage_names_come_again_and_expiry_keeps_fresh_stages(spark):
     assert sorted(r.id for r in shorter.read_staged("change").collect()) == [0, 2]
 
 
+def test_a_publish_tried_again_adds_nothing(spark, monkeypatch):
+    table = ChangeTable(spark, _root())
+    table.append(spark.range(4))
+    table.stage("more", spark.range(4, 6).withColumn("_sign", F.lit(1)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(ChangeTable, "_log_stage", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        table.publish("more")
+    assert table.publish("more") == 2 and table.current_version() == 2
+    assert sorted(r.id for r in table.read().collect()) == list(range(6)) and table.staged().count() == 0
+
+
+def test_only_removed_rows_are_grouped(spark):
+    table = ChangeTable(spark, _root())
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "b"), (2, "b"), (None, None)], "k long, v string")
+    table.append(rows)
+    table.commit(rows.where("k = 2").limit(1).withColumn("_sign", F.lit(-1)), "delete")
+    assert sorted(map(tuple, table.read().collect()), key=repr) == [(1, None), (1, None), (2, "b"), (None, None)]
+
+
 def test_corrections_reach_the_stored_state_once(spark):
     raw = spark.createDataFrame([_event(f"e{d}", f"t{d}", d) for d in range(1, 4)] + [_event("late", "t1", 4, "CHARGEBACK")], RAW_EVENT_SCHEMA)
     root, at = _root(), dt.datetime(2026, 2, 1)

@@ -89,7 +89,7 @@ def test_crash_between_log_and_state_is_repaired(spark):
     clean_root, crash_root = work_dir(spark, "test_clean"), work_dir(spark, "test_crash")
     clean = _rows(pipeline.daily_load(spark, raw, clean_root))
     pipeline.daily_load(spark, raw, crash_root, days=["2026-01-01"])
-    pipeline.load_day(spark, raw, crash_root, "2026-01-02", "2026-01-01", wide=False, write_state=False)
+    pipeline.load_day(spark, raw, crash_root, "2026-01-02", wide=False, write_state=False)
     assert _rows(pipeline.daily_load(spark, raw, crash_root)) == clean
     assert _rows(pipeline.read_log(spark, crash_root)) == _rows(pipeline.read_log(spark, clean_root))
 
