@@ -45,7 +45,7 @@ from pyspark.sql import types as T
 from ledgerlake.operators.schema import add_columns
 from ledgerlake.payments.audit import apply_manual_corrections
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, NARROW_LOG_COLUMNS, event_log, first_deliveries, has_bank_values, keyed_events, parse_event_times
-from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, tracked_state
+from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, retake_moved, tracked_state
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.files import list_dirs, path_exists
 from ledgerlake.sources.payments import BANK_COLUMNS
@@ -240,26 +240,10 @@ def fold_late_day(spark: SparkSession, root: str, day: str) -> None:
         if last >= day and day not in version.split("~")[1:]:
             base = spark.read.schema(TRACKED_STATE_SCHEMA).parquet(base_path(root, version))
             if losing:
-                base = _without_moved(base, moved, log.where(F.col("dt") <= last), _log_entries(spark, root))
+                base = retake_moved(base, moved, log.where(F.col("dt") <= last), _log_entries(spark, root))
             merge_tracked(base, _day_delta(log, day)).write.mode("overwrite").parquet(base_path(root, f"{version}~{day}"))
 
 
-def _without_moved(base: DataFrame, moved: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
-    """``base`` with the transactions whose newest event was a ``moved`` one of the ``entries`` taken from the ``log`` again.
-
-    A manual correction of such an event, told by a status or time other than the entry's, holds as long as the event is the newest.
-    """
-    wrong = base.join(moved, ["event_id", "dt"], "left_semi")
-    logged = project_fact(entries.join(moved, ["event_id", "dt"], "left_semi"), keep=("dt",))
-    logged = logged.select("event_id", "dt", F.struct("status", "last_updated_at").alias("_logged"))
-    corrected = wrong.withColumn("_corrected", F.struct("status", "last_updated_at")).join(logged, ["event_id", "dt"])
-    corrected = corrected.where(~F.col("_corrected").eqNullSafe(F.col("_logged"))).select("event_id", "_corrected")
-    again = tracked_state(log.join(wrong, "transaction_id", "left_semi")).join(corrected, "event_id", "left")
-    kept = F.col("_corrected").isNotNull()
-    again = again.withColumns({c: F.when(kept, F.col("_corrected")[c]).otherwise(F.col(c)) for c in ("status", "last_updated_at")})
-    return base.join(moved, ["event_id", "dt"], "left_anti").select(*TRACKED_COLUMNS).unionByName(again.select(*TRACKED_COLUMNS))
-
-
 def correct_state(spark: SparkSession, root: str, corrections: DataFrame, name: str) -> DataFrame:
     """Apply the desk's ``corrections`` to the stored current state and return it.
 

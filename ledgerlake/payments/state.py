@@ -92,3 +92,24 @@ def latest_per_batch(log: DataFrame) -> DataFrame:
     """Within each ``dt`` batch, each transaction's newest event (event time, NULL lowest, then id)."""
     order = [F.col("event_timestamp").desc_nulls_last(), F.col("event_id").desc()]
     return keep_first(log, ["dt", "transaction_id"], order)
+
+
+def retake_moved(state: DataFrame, moved: DataFrame, log: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Tracked ``state`` whose rows from ``moved`` log entries (event_id, dt) are taken from the ``log`` again.
+
+    An entry has moved if its event turned out to be delivered earlier. With all ``entries`` of the log,
+    a manual correction of such an event, told by a status or time other than the entry's, holds as long
+    as the event is its transaction's newest.
+    """
+    wrong = state.join(moved, ["event_id", "dt"], "left_semi")
+    again = tracked_state(log.join(wrong, "transaction_id", "left_semi"))
+    if entries is not None:
+        logged = project_fact(entries.join(moved, ["event_id", "dt"], "left_semi"), keep=("dt",))
+        logged = logged.select("event_id", "dt", F.struct("status", "last_updated_at").alias("_logged"))
+        corrected = wrong.withColumn("_corrected", F.struct("status", "last_updated_at")).join(logged, ["event_id", "dt"])
+        corrected = corrected.where(~F.col("_corrected").eqNullSafe(F.col("_logged"))).select("event_id", "_corrected")
+        kept = F.col("_corrected").isNotNull()
+        again = again.join(corrected, "event_id", "left").withColumns(
+            {c: F.when(kept, F.col("_corrected")[c]).otherwise(F.col(c)) for c in ("status", "last_updated_at")}
+        )
+    return state.join(moved, ["event_id", "dt"], "left_anti").select(*TRACKED_COLUMNS).unionByName(again.select(*TRACKED_COLUMNS))

@@ -1,10 +1,12 @@
 """Streaming payment ingestion, settlement and arrival profile over arriving batch files.
 
-Each micro-batch may hold one or several ``dt`` batches; batch files are expected to arrive in
-day order, as a daily source delivers them. Per micro-batch:
+Each micro-batch may hold one or several ``dt`` batches. The log and the current state are right for
+files in any order; the settlement and profile streams expect them in day order, as a daily source
+delivers them. Per micro-batch:
 
-1. the batch's keyed events, one per ``event_id`` (first delivery), not already in the log, are
-   appended to the event log (``root/log``, partitioned by ``dt``);
+1. the batch's keyed events, one per ``event_id`` (first delivery), are appended to the event log
+   (``root/log``, partitioned by ``dt``) unless it has them from a delivery as early; entries from
+   later deliveries are listed as moved and don't count any more;
 2. the batch's events that the log holds as first deliveries give the batch's state delta: per
    transaction its newest event by (``dt``, event time, ``event_id``). The current state is every
    delta merged by that same order, which is order-independent and safe to repeat; deltas are
@@ -26,11 +28,13 @@ from ledgerlake.functions.numeric import MONEY, money
 from ledgerlake.operators.dedup import keep_first
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, first_deliveries, keyed_events, parse_event_times
 from ledgerlake.payments.settlement import CORRECTION_STATUSES
-from ledgerlake.payments.state import STATE_COLUMNS, TRACKED_STATE_SCHEMA, merge_tracked, project_fact, tracked_order
+from ledgerlake.payments.state import STATE_COLUMNS, TRACKED_STATE_SCHEMA, merge_tracked, project_fact, retake_moved, tracked_order
 from ledgerlake.sources.files import path_exists
 from ledgerlake.sources.payments import RAW_EVENT_SCHEMA
 from ledgerlake.streaming.epochs import EpochTables
 
+#: Log entries of events that a file read later delivered earlier.
+MOVED_SCHEMA = T.StructType([f for f in LOG_SCHEMA.fields if f.name in ("event_id", "ingested_at", "dt")])
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("merchant_id", T.StringType()),
@@ -76,18 +80,27 @@ class PaymentStreamState:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    def log(self) -> DataFrame:
+    def _entries(self) -> DataFrame:
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select(*LOG_COLUMNS)
 
-    def append_log(self, batch: DataFrame) -> DataFrame:
-        """Append the batch's new first deliveries; returns the batch's events the log now holds
-        as first deliveries (also on a replay, where nothing new is appended)."""
+    def log(self) -> DataFrame:
+        """The event log: each event's first delivery in the files read so far."""
+        moved = self.epochs.read("moved", MOVED_SCHEMA)
+        return self._entries().join(moved, MOVED_SCHEMA.fieldNames(), "left_anti").select(*LOG_COLUMNS)
+
+    def append_log(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """Append the batch's events that the log lacks or has from a later delivery, whose entries stop
+        counting; returns the batch's events the log now holds as first deliveries (also on a replay,
+        where nothing new is appended)."""
         candidates = parse_event_times(first_deliveries(keyed_events(batch))).select(*LOG_COLUMNS)
         self._cached = candidates = candidates.cache()
-        logged = self.log()
-        new = candidates.join(logged.select("event_id"), "event_id", "left_anti")
+        logged = self._entries().select("event_id", F.struct("dt", "ingested_at").alias("_logged"))
+        came, same = F.struct("dt", "ingested_at"), candidates["event_id"] == logged["event_id"]
+        new = candidates.join(logged, same & (F.col("_logged") <= came), "left_anti")
+        moved = logged.join(candidates, same & (F.col("_logged") > came), "left_semi")
+        self.epochs.write("moved", epoch, moved.select("event_id", "_logged.*"))
         new.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(self.log_path)
         held = self.log().select("event_id", "dt", "ingested_at")
         return candidates.join(held, ["event_id", "dt", "ingested_at"], "left_semi")
@@ -120,7 +133,9 @@ class PaymentStreamState:
         return old_rows, new_rows
 
     def state(self) -> DataFrame:
-        return self.state_before(1 << 62).select(*STATE_COLUMNS)
+        """The current state; transactions whose newest event moved to an earlier delivery are taken from the log."""
+        moved = self.epochs.read("moved", MOVED_SCHEMA).select("event_id", "dt").distinct()
+        return retake_moved(self.state_before(1 << 62), moved, self.log()).select(*STATE_COLUMNS)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -135,7 +150,7 @@ def stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
     tables = PaymentStreamState(spark, root, compact_every)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        events = tables.append_log(batch)
+        events = tables.append_log(batch, epoch)
         tables.merge_state(events, epoch)
         tables.release()
 
@@ -169,7 +184,7 @@ def stream_settlement(spark: SparkSession, stream: DataFrame, root: str, checkpo
     tables = PaymentStreamState(spark, root, compact_every)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        events = tables.append_log(batch)
+        events = tables.append_log(batch, epoch)
         old_rows, new_rows = tables.merge_state(events, epoch)
         delta = _contribution(old_rows, -1).unionByName(_contribution(new_rows, 1))
         tables.epochs.write("report", epoch, _add_report(delta))
@@ -200,7 +215,7 @@ def stream_arrival_profile(spark: SparkSession, stream: DataFrame, root: str, ch
             F.count("event_id").alias("_with_id"),
         )
         first_n = tables.epochs.read("seen", SEEN_SCHEMA, after=epoch - 1, below=epoch + 1).groupBy("dt").agg(F.count(F.lit(1)).alias("_first"))
-        events = tables.append_log(batch)
+        events = tables.append_log(batch, epoch)
         pos = F.struct("dt", "event_timestamp", "event_id")
         new_completed = events.where(F.col("event_type") == "COMPLETED").groupBy("transaction_id").agg(F.min(pos).alias("_completed_at"))
         tables.epochs.write("completed", epoch, new_completed)

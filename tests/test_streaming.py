@@ -37,10 +37,22 @@ def test_ingest_restart_equals_batch(spark, odd_dir):
     again = streams.raw_event_stream(spark, landing, files_per_batch=7)
     state = streams.stream_ingest(spark, again, tables, ck)
     assert rows(state) == rows(current_state(event_log(raw)))
-    log = spark.read.parquet(f"{tables}/log")
+    log = streams.PaymentStreamState(spark, tables).log()
     assert log.count() == log.select("event_id").distinct().count() == event_log(raw).count()
 
 
+def test_files_in_any_order_give_the_batch_result(spark, odd_dir):
+    raw = read_raw_events(spark, os.path.join(odd_dir, "payment_events.parquet"))
+    days = sorted((r[0] for r in raw.select("dt").distinct().collect()), reverse=True)
+    root = work_dir(spark, "test_stream_order")
+    for part in (days[:12], days[12:]):
+        _land(spark, raw, f"{root}/landing", part)
+        stream = streams.raw_event_stream(spark, f"{root}/landing", files_per_batch=12)
+        state = streams.stream_ingest(spark, stream, f"{root}/tables", f"{root}/ck")
+    assert rows(state) == rows(current_state(event_log(raw)))
+    assert rows(streams.PaymentStreamState(spark, f"{root}/tables").log()) == rows(event_log(raw))
+
+
 def test_settlement_and_profile_streams_equal_batch(spark, odd_dir):
     raw = read_raw_events(spark, os.path.join(odd_dir, "payment_events.parquet"))
     days = sorted(r[0] for r in raw.select("dt").distinct().collect())
