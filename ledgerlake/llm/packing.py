@@ -24,17 +24,19 @@ from ledgerlake.llm.batches import bound_batches
 
 #: How a text is split before its parts are encoded; part of the vocabulary's definition.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: The vocabulary's added token, which also counts as one where it stands in a text.
+ADDED_TOKENS = (("<|endoftext|>", 50256),)
 TIERS = (1024, 512, 256)
 HELD_TOKENS = 1 << 20
 STEP_TOKENS = 16_384
 
 
 @cache
-def encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE from a file of ranks (base64 token, rank)."""
+def encoding(path: str, added: tuple[tuple[str, int], ...] = ADDED_TOKENS) -> tiktoken.Encoding:
+    """A byte-level BPE from a file of ranks (base64 token, rank) and ``added`` tokens."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=dict(added))
 
 
 class Packer:
@@ -113,7 +115,7 @@ def pack(
     """The pieces of all packed sequences: ``key``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id``, ``offset``, ``tier``, ``step``.
 
     ``vocabulary`` is a file of BPE ranks that every executor can open. A document is its tokens and
-    ``end``; a null text is empty. ``ids`` holds the piece's tokens as little-endian unsigned 32-bit
+    ``end``; a null text is empty. Rows that repeat a key are packed one by one. ``ids`` holds the piece's tokens as little-endian unsigned 32-bit
     numbers. A sequence is exactly as long as its tier, but for one shorter one per task.
     """
     bound_batches(documents.sparkSession)
@@ -157,7 +159,7 @@ def pack(
         for batch in batches:
             key_type = batch.schema.field(0).type
             for name, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens[document], keys[document] = np.append(encode(words), end).astype("<u4"), name
+                tokens[document], keys[document] = np.append(encode(words, allowed_special="all"), end).astype("<u4"), name
                 sequences += packer.add(document, len(tokens[document]))
                 held += len(tokens[document])
                 document += 1

@@ -95,3 +95,13 @@ def test_every_record_belongs_to_one_range():
     for size in (1, 7, 100, 5_000):
         found = [r["record_id"] for s in range(0, len(data), size) for r in warc.records_in(io.BytesIO(data), s, s + size)]
         assert found == [f"urn:{i}" for i in range(40)]
+
+
+def test_added_tokens_in_texts_get_the_ids_of_the_tokenizers_library(spark):
+    texts = ["a<|endoftext|>b", " <|endoftext|> ", "<|endoftext", "plain text", "<|endoftext|><|endoftext|>"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    pieces = sorted(packing.pack(frame, queries.vocabulary_file()).collect(), key=lambda r: (r.doc_id, r.start))
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.ids for r in pieces if r.doc_id == i), "<u4").tolist()
+        assert ids == [*reference.encode(text, add_special_tokens=False).ids, 0]
