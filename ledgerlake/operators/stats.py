@@ -7,7 +7,7 @@ shipped as one value, never as a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,50 +45,63 @@ def column_profile(df: DataFrame) -> DataFrame:
     ).selectExpr("CAST(position AS INT) AS position", "column_name", "data_type", "non_null", "rows")
 
 
+def zscore_condition(df: DataFrame, column: str, k: float = 3.0, positive: bool = True) -> Column:
+    """True for rows of ``df`` that ``zscore_filter`` keeps."""
+    moments = df.select(F.struct(F.avg(column).alias("m"), F.stddev_pop(column).alias("s"))).scalar()
+    m, s = moments["m"], moments["s"]
+    x = F.col(column)
+    kept = (s > 0) & (F.abs(x - m) / s < F.lit(k))
+    return kept & (x > 0) if positive else kept
+
+
 def zscore_filter(df: DataFrame, column: str, k: float = 3.0, positive: bool = True) -> DataFrame:
     """Rows with ``|x - mean| / stddev_pop < k``, then (if ``positive``) ``x > 0``.
 
     Mean and deviation are over all rows, NULLs ignored, before the positivity test. NULL values,
     and every row when the deviation is 0, are dropped.
     """
-    moments = df.select(F.struct(F.avg(column).alias("m"), F.stddev_pop(column).alias("s"))).scalar()
-    m, s = moments["m"], moments["s"]
+    return df.where(zscore_condition(df, column, k, positive))
+
+
+def sigma_band_condition(df: DataFrame, column: str, k: float = 3.0) -> Column:
+    """True for rows of ``df`` that ``sigma_band_filter`` keeps."""
     x = F.col(column)
-    kept = df.where((s > 0) & (F.abs(x - m) / s < F.lit(k)))
-    return kept.where(x > 0) if positive else kept
+    return (x > 0) & (x < F.lit(k) * df.select(F.stddev_pop(column)).scalar())
 
 
 def sigma_band_filter(df: DataFrame, column: str, k: float = 3.0) -> DataFrame:
     """Rows with ``0 < x < k * stddev_pop(x)``: a band measured from zero, not from the mean."""
-    s = df.select(F.stddev_pop(column)).scalar()
-    x = F.col(column)
-    return df.where((x > 0) & (x < F.lit(k) * s))
+    return df.where(sigma_band_condition(df, column, k))
 
 
-def histogram(df: DataFrame, column: str | Column, bins: int = 10) -> DataFrame:
-    """Equal-width histogram: ``bin, lower, upper, count`` for bins ``0 .. bins-1``.
+def histograms(df: DataFrame, series: Mapping[str, tuple[Column, int]]) -> DataFrame:
+    """Equal-width histograms of several ``series`` (name: values, bins): ``series, bin, lower, upper, count``.
 
-    ``lo``/``hi`` are the min and max (NULLs ignored); bin ``b`` covers ``[lo + b*w, lo + (b+1)*w)``
+    ``lo``/``hi`` are a series' min and max (NULLs ignored); bin ``b`` covers ``[lo + b*w, lo + (b+1)*w)``
     and the last bin also holds ``hi``. If ``lo == hi`` the range is ``[lo - 0.5, hi + 0.5]``.
-    Empty bins are listed with count 0.
+    Empty bins are listed with count 0. One scan finds all ranges, another counts all series; give rows
+    that a series leaves out as NULL.
     """
+    values = df.select(*[x.cast("double").alias(f"_{i}") for i, (x, _) in enumerate(series.values())])
+    ends = values.agg(*[F.struct(F.min(c), F.max(c)) for c in values.columns]).first()
+    places, listed = [], []
+    for i, ((name, (_, bins)), (lo, hi)) in enumerate(zip(series.items(), ends, strict=True)):
+        if lo is None:
+            listed += [(i, name, b, None, None) for b in range(bins)]
+            continue
+        lo, hi = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+        width = (hi - lo) / bins
+        listed += [(i, name, b, lo + b * width, lo + (b + 1) * width) for b in range(bins)]
+        place = F.least(F.floor((F.col(f"_{i}") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+        places.append(F.struct(F.lit(i).alias("_series"), F.when(F.col(f"_{i}").isNotNull(), place).alias("bin")))
+    bins = df.sparkSession.createDataFrame(listed, "_series int, series string, bin int, lower double, upper double")
+    if not places:
+        return bins.drop("_series").withColumn("count", F.lit(0).cast("long"))
+    counts = values.select(F.inline(F.array(*places))).where("bin IS NOT NULL").groupBy("_series", "bin").agg(F.count("*").alias("count"))
+    return bins.join(counts, ["_series", "bin"], "left").select("series", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).alias("count"))
+
+
+def histogram(df: DataFrame, column: str | Column, bins: int = 10) -> DataFrame:
+    """The equal-width histogram of one column: ``bin, lower, upper, count``, as in ``histograms``."""
     x = F.col(column) if isinstance(column, str) else column
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    ends = values.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    lo_raw, hi_raw = ends["lo"], ends["hi"]
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    width = (hi - lo) / F.lit(bins)
-    b = F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1)).cast("int")
-    counts = values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    spark = df.sparkSession
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (
-        all_bins.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (lo + F.col("bin") * width).alias("lower"),
-            (lo + (F.col("bin") + 1) * width).alias("upper"),
-            F.coalesce(F.col("count"), F.lit(0)).alias("count"),
-        )
-    )
+    return histograms(df, {"": (x, bins)}).drop("series")

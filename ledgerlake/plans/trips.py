@@ -135,16 +135,16 @@ def tip_sigma_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin fare histograms before and after outlier removal."""
-    raw = stats.histogram(trips(spark, data_dir), "fare_amount", 10).withColumn("stage", F.lit("raw"))
-    filtered = stats.histogram(fare_filtered(spark, data_dir), "fare_amount", 10).withColumn("stage", F.lit("filtered"))
-    return raw.unionByName(filtered).select("stage", "bin", "lower", "upper", F.col("count").alias("trips"))
+    t, fare = trips(spark, data_dir), F.col("fare_amount")
+    filtered = F.when(stats.zscore_condition(t, "fare_amount"), fare)
+    return stats.histograms(t, {"raw": (fare, 10), "filtered": (filtered, 10)}).withColumnsRenamed({"series": "stage", "count": "trips"})
 
 
 def tip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip histograms: 22 bins over fare-filtered trips, 50 bins over the tip band."""
-    all_tips = stats.histogram(fare_filtered(spark, data_dir), "tip_amount", 22).withColumn("series", F.lit("all_tips"))
-    band = stats.histogram(tip_band(spark, data_dir), "tip_amount", 50).withColumn("series", F.lit("band"))
-    return all_tips.unionByName(band).select("series", "bin", "lower", "upper", F.col("count").alias("trips"))
+    t, tip = fare_filtered(spark, data_dir), F.col("tip_amount")
+    band = F.when(stats.sigma_band_condition(t, "tip_amount"), tip)
+    return stats.histograms(t, {"all_tips": (tip, 22), "band": (band, 50)}).withColumnRenamed("count", "trips")
 
 
 def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,10 @@ def test_view_reflects_later_appends(spark):
     assert view.count() == 1
     spark.createDataFrame([(50.0, 3.0)], "trip_distance double, total_amount double").write.mode("append").parquet(path)
     assert spark.table("test_long_trips").count() == 2
+
+
+def test_histograms_count_all_series_in_one_scan(spark, sf001):
+    for job in (trips.fare_histogram, trips.tip_histograms):
+        df = job(spark, sf001)
+        df.collect()
+        assert df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("partial_count") == 1
