@@ -87,6 +87,8 @@ class PaymentStreamState:
 
     def log(self) -> DataFrame:
         """The event log: each event's first delivery in the files read so far."""
+        if not self.epochs.committed("moved"):
+            return self._entries()
         moved = self.epochs.read("moved", MOVED_SCHEMA)
         return self._entries().join(moved, MOVED_SCHEMA.fieldNames(), "left_anti").select(*LOG_COLUMNS)
 
@@ -96,11 +98,13 @@ class PaymentStreamState:
         where nothing new is appended)."""
         candidates = parse_event_times(first_deliveries(keyed_events(batch))).select(*LOG_COLUMNS)
         self._cached = candidates = candidates.cache()
-        logged = self._entries().select("event_id", F.struct("dt", "ingested_at").alias("_logged"))
-        came, same = F.struct("dt", "ingested_at"), candidates["event_id"] == logged["event_id"]
-        new = candidates.join(logged, same & (F.col("_logged") <= came), "left_anti")
-        moved = logged.join(candidates, same & (F.col("_logged") > came), "left_semi")
-        self.epochs.write("moved", epoch, moved.select("event_id", "_logged.*"))
+        new = candidates
+        if path_exists(self.spark, self.log_path):
+            logged = self._entries().select("event_id", F.struct("dt", "ingested_at").alias("_logged"))
+            came, same = F.struct("dt", "ingested_at"), candidates["event_id"] == logged["event_id"]
+            new = candidates.join(logged, same & (F.col("_logged") <= came), "left_anti")
+            moved = logged.join(candidates, same & (F.col("_logged") > came), "left_semi")
+            self.epochs.write("moved", epoch, moved.select("event_id", "_logged.*"))
         new.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(self.log_path)
         held = self.log().select("event_id", "dt", "ingested_at")
         return candidates.join(held, ["event_id", "dt", "ingested_at"], "left_semi")
@@ -134,8 +138,8 @@ class PaymentStreamState:
 
     def state(self) -> DataFrame:
         """The current state; transactions whose newest event moved to an earlier delivery are taken from the log."""
-        moved = self.epochs.read("moved", MOVED_SCHEMA).select("event_id", "dt").distinct()
-        return retake_moved(self.state_before(1 << 62), moved, self.log()).select(*STATE_COLUMNS)
+        state, moved = self.state_before(1 << 62), self.epochs.read("moved", MOVED_SCHEMA).select("event_id", "dt").distinct()
+        return (state if moved.isEmpty() else retake_moved(state, moved, self.log())).select(*STATE_COLUMNS)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
