@@ -82,3 +82,19 @@ def test_main_text(spark):
     article = "Title & more\nFirst line goes on here.\nSecond one, long enough to count.\na\nb"
     assert [text[i] for i in range(5)] == [article] * 5
     assert text[10] == text[11] == "" and text[12] == "alone"
+
+
+def test_words_are_read_whole_and_texts_apart():
+    """Long words with one beginning differ, and a text's numbers don't depend on its neighbours."""
+    from ledgerlake.llm.language import _grams
+    from ledgerlake.llm.tokens import runs
+
+    texts = [b"understanding understandable", "Страна страница".encode(), b"un", b""]
+    hashes, owner, lengths, _ = runs(texts)
+    assert len(set(hashes.tolist())) == 5 and owner.tolist() == [0, 0, 1, 1, 2] and lengths[0] == 13
+    for i in range(3):
+        assert runs([b"abc", texts[i]])[0][1:].tolist() == runs([texts[i]])[0].tolist() == hashes[owner == i].tolist()
+    alone = _grams(["un"])[0][:, :2]
+    for before in ("Gesicht", "a", "s u"):
+        grams, starts, _ = _grams([before, "un"])
+        assert (grams[:, starts[1] : starts[1] + 2] == alone).all()
