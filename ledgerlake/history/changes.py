@@ -6,7 +6,11 @@ Layout under ``root``:
 * ``versions/version=N/``  one row per committed version: parent, commit time, operation, label,
   and whether it can still be read;
 * ``stages/seq=N/``         signed rows of the change staged by entry N of the stage log;
-* ``stage_log/seq=N/``     one row per stage event (staged, published, discarded).
+* ``stage_log/seq=N/``     one row per stage event (staged, published, discarded);
+* ``columns/seq=N/``       one row with the columns as of their Nth change, each with its name in the files.
+
+Columns are renamed, moved and added in that list alone. Files keep the names that a column had first,
+so all of them are read in one scan, with filters pushed down, whenever they were written.
 
 A version counts once its version row exists; the version row is written after its changes, so
 a write that dies half-way leaves rows no reader lists. There is a single writer per table.
@@ -16,12 +20,13 @@ Nothing is ever deleted in place: expiry writes a new, shorter history to anothe
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.merge import update_where
 from ledgerlake.sources.files import path_exists
 
 SIGN = "_sign"
@@ -46,7 +51,7 @@ STAGE_LOG_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
     ]
 )
-
+COLUMNS_SCHEMA = "columns array<struct<name:string,stored:string,type:string,comment:string>>"
 
 # Copies of one row that a single task expands.
 COPIES_PER_TASK = 100_000
@@ -104,6 +109,10 @@ class ChangeTable:
     def stage_log_path(self) -> str:
         return f"{self.root}/stage_log"
 
+    @property
+    def columns_path(self) -> str:
+        return f"{self.root}/columns"
+
     # ---- metadata ----------------------------------------------------------------------------
     def versions(self) -> DataFrame:
         """All committed version rows (readable or folded by expiry)."""
@@ -136,11 +145,80 @@ class ChangeTable:
             df = df.where(F.col(VERSION) <= upto)
             committed = committed.where(F.col(VERSION) <= upto)
         # Only listed versions count; the version list is small, so it is broadcast (one row per commit).
-        return df.join(F.broadcast(committed), VERSION, "left_semi")
+        return self._named(df.join(F.broadcast(committed), VERSION, "left_semi"))
 
     def columns(self) -> list[str]:
         """Business columns of the table (all versions' columns, by name)."""
-        return [c for c in self.spark.read.option("mergeSchema", True).parquet(self.changes_path).columns if c not in (SIGN, VERSION)]
+        return [c["name"] for c in self._column_list()[1]]
+
+    # ---- columns -----------------------------------------------------------------------------
+    def _column_list(self) -> tuple[int, list[dict]]:
+        """How often the columns were changed, and the present ones in order (those of the files if never)."""
+        if path_exists(self.spark, self.columns_path):
+            changes = self.spark.read.schema(COLUMNS_SCHEMA + ", seq long").parquet(self.columns_path)
+            if last := changes.orderBy(F.desc("seq")).first():
+                return last["seq"], [c.asDict() for c in last["columns"]]
+        stored = self.spark.read.option("mergeSchema", True).parquet(self.changes_path).schema.fields
+        return 0, [{"name": f.name, "stored": f.name, "type": f.dataType.simpleString(), "comment": None} for f in stored if f.name not in (SIGN, VERSION)]
+
+    def _save_columns(self, seq: int, columns: Sequence[dict]) -> None:
+        rows = [([(c["name"], c["stored"], c["type"], c["comment"]) for c in columns],)]
+        self.spark.createDataFrame(rows, COLUMNS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.columns_path}/seq={seq}")
+
+    def _named(self, stored: DataFrame) -> DataFrame:
+        """Rows as stored, under the present column names; a column they were written without is NULL."""
+        seq, columns = self._column_list()
+        if not seq:
+            return stored
+        values = [(F.col(f"`{c['stored']}`") if c["stored"] in stored.columns else F.lit(None)).cast(c["type"]).alias(c["name"]) for c in columns]
+        return stored.select(*values, *[c for c in (SIGN, VERSION) if c in stored.columns])
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows under the names that the files use; an error for a column that the table lacks once its columns are listed."""
+        if not path_exists(self.spark, self.columns_path):
+            return rows
+        stored = {c["name"]: c["stored"] for c in self._column_list()[1]} | {SIGN: SIGN, VERSION: VERSION}
+        if unknown := [c for c in rows.columns if c not in stored]:
+            raise ValueError(f"the table has no column {', '.join(unknown)}")
+        return rows.select(*[F.col(f"`{c}`").alias(stored[c]) for c in rows.columns])
+
+    def change_columns(
+        self,
+        rename: Mapping[str, str] | None = None,
+        add: Mapping[str, str] | None = None,
+        after: Mapping[str, str] | None = None,
+        comments: Mapping[str, str] | None = None,
+    ) -> None:
+        """Rename columns (old name to new), add some (name to type; NULL in stored rows), move and comment them.
+
+        ``after`` and ``comments`` go by the new names. No stored row is read or written, every version
+        reads under the new columns, and later writes use them.
+        """
+        seq, columns = self._column_list()
+        names = [c["name"] for c in columns]
+        if missing := [c for c in rename or {} if c not in names]:
+            raise ValueError(f"the table has no column {', '.join(missing)}")
+        taken = {c["stored"] for c in columns}
+        columns = [c | {"name": (rename or {}).get(c["name"], c["name"])} for c in columns]
+        for name, kind in (add or {}).items():
+            stored = name if name not in taken else f"{name}_{seq + 1}"
+            columns.append({"name": name, "stored": stored, "type": kind, "comment": None})
+        by_name = {c["name"]: c for c in columns}
+        if len(by_name) < len(columns):
+            raise ValueError("two columns would have the same name")
+        order = list(by_name)
+        for name, anchor in (after or {}).items():
+            order.remove(name)
+            order.insert(order.index(anchor) + 1, name)
+        for name, text in (comments or {}).items():
+            by_name[name]["comment"] = text
+        self._save_columns(seq + 1, [by_name[name] for name in order])
+
+    def _commented(self, rows: DataFrame) -> DataFrame:
+        for c in self._column_list()[1]:
+            if c["comment"]:
+                rows = rows.withMetadata(c["name"], {"comment": c["comment"]})
+        return rows
 
     # ---- reads -------------------------------------------------------------------------------
     def read(self, version: int | None = None, as_of=None) -> DataFrame:
@@ -158,8 +236,8 @@ class ChangeTable:
         changes = self._changes(version)
         removes = self.versions().where((F.col("version") <= version) & (F.col("operation") != "append")).limit(1).count()
         if removes == 0:
-            return changes.where(F.col(SIGN) > 0).select(*cols)
-        return apply_removals(changes, cols)
+            return self._commented(changes.where(F.col(SIGN) > 0).select(*cols))
+        return self._commented(apply_removals(changes, cols))
 
     def history(self) -> DataFrame:
         """One row per readable version: parent, commit time, operation, label, rows added and removed
@@ -190,7 +268,7 @@ class ChangeTable:
         no reader lists, as its version row is missing) are replaced."""
         parent = self.current_version()
         version = 1 if parent is None else parent + 1
-        changes.write.mode("overwrite").parquet(f"{self.changes_path}/{VERSION}={version}")
+        self._as_stored(changes).write.mode("overwrite").parquet(f"{self.changes_path}/{VERSION}={version}")
         row = (parent, committed_at or _now(), operation, label, True, stage)
         self.spark.createDataFrame([row], T.StructType(VERSION_SCHEMA.fields[:-1])).write.mode("overwrite").parquet(
             f"{self.versions_path}/version={version}"
@@ -204,7 +282,7 @@ class ChangeTable:
         numbers = [v for v, _ in versions]
         if numbers != list(range(1, len(numbers) + 1)):
             raise ValueError("versions must be numbered 1..n relative to the current version")
-        shifted = changes.withColumn(VERSION, F.col(VERSION) + F.lit(base))
+        shifted = self._as_stored(changes).withColumn(VERSION, F.col(VERSION) + F.lit(base))
         replace = {"partitionOverwriteMode": "dynamic"}  # a retry replaces what an interrupted commit left
         shifted.write.mode("overwrite").options(**replace).partitionBy(VERSION).parquet(self.changes_path)
         at = committed_at or _now()
@@ -225,6 +303,13 @@ class ChangeTable:
         """``DELETE FROM t WHERE p`` as a new version."""
         return self.commit(self.removal_of(where), "delete", label, committed_at)
 
+    def update_where(self, assignments: Mapping[str, str | Column], where: str | Column | None = None, label: str | None = None, committed_at=None) -> int:
+        """``UPDATE t SET c = e [WHERE p]`` as a new version; every assignment sees the old row."""
+        pred = F.lit(True) if where is None else F.expr(where) if isinstance(where, str) else where
+        old = self.read().where(F.coalesce(pred, F.lit(False)))
+        new = update_where(old, assignments)
+        return self.commit(old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1))), "update", label, committed_at)
+
     def rollback(self, version: int, committed_at=None) -> int:
         """Restore ``version``'s rows as a new version: later committed changes are negated.
 
@@ -247,6 +332,8 @@ class ChangeTable:
         cols = self.columns()
         if keep_from is None:
             return target
+        if path_exists(self.spark, self.columns_path):
+            target._save_columns(1, [c | {"stored": c["name"]} for c in self._column_list()[1]])
         if keep_from > 1:
             base_version = keep_from - 1
             base = apply_removals(self._changes(base_version), cols).withColumn(SIGN, F.lit(1))
@@ -294,7 +381,7 @@ class ChangeTable:
 
     def _hold(self, name: str, changes: DataFrame, base: int | None) -> None:
         """Write a staged change to the folder of its log entry's number, then log it; a name may come again later."""
-        changes.write.mode("overwrite").parquet(f"{self.stages_path}/seq={self._next_seq()}")
+        self._as_stored(changes).write.mode("overwrite").parquet(f"{self.stages_path}/seq={self._next_seq()}")
         self._log_stage(name, base, "staged")
 
     def _stage_info(self, name: str):
@@ -305,7 +392,7 @@ class ChangeTable:
 
     def staged_changes(self, name: str) -> DataFrame:
         """The signed rows of a pending staged change."""
-        return self.spark.read.parquet(f"{self.stages_path}/seq={self._stage_number(name)}")
+        return self._named(self.spark.read.parquet(f"{self.stages_path}/seq={self._stage_number(name)}"))
 
     def _stage_number(self, name: str) -> int:
         self._stage_info(name)

@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import session_settings
+
+# How many more rows than the average a compacted file may hold before another one is begun.
+ROWS_SLACK = 1.1
+
 
 def file_stats(df: DataFrame, null_counts: Sequence[str] = (), bounds: Sequence[str] = ()) -> DataFrame:
     """One row per data file of a file-based DataFrame: ``file_name``, ``bytes``, ``rows``, and for the
@@ -32,20 +37,23 @@ def partition_stats(df: DataFrame, partition_columns: Sequence[str]) -> DataFram
     )
 
 
-def total_bytes(df: DataFrame) -> int:
-    """Sum of the sizes of the files behind a file-based DataFrame (one row per file is aggregated)."""
-    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    return int(files.agg(F.sum("s")).first()[0] or 0)
-
-
 def compact_files(spark: SparkSession, source: str, target: str, target_bytes: int = 50 * 1024 * 1024) -> DataFrame:
     """Rewrite the Parquet data at ``source`` into about ``ceil(total bytes / target_bytes)`` files at
     ``target`` (which must not exist yet); rows and schema are unchanged. Readers switch to
     ``target``; ``source`` is left as is.
 
-    Rows are spread evenly (round-robin) over the output files, so files come out near the target.
+    Nothing is shuffled: the scan packs small files into tasks of up to ``target_bytes``, each of which
+    writes a file, and a task that reads more (one large row group) starts a new file on the way.
     """
     df = spark.read.parquet(source)
-    n = max(1, math.ceil(total_bytes(df) / target_bytes))
-    df.repartition(n).write.mode("errorifexists").parquet(target)
+    per_file = df.groupBy(F.col("_metadata.file_path")).agg(F.max("_metadata.file_size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    total = per_file.agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")).first()
+    rows_per_file = math.ceil((total["rows"] or 0) * min(1.0, target_bytes / (total["bytes"] or 1)) * ROWS_SLACK)
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    with session_settings(spark, packing):
+        df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(target)
     return spark.read.parquet(target)

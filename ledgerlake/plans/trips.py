@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import safe_ratio, utc_date, utc_hour
+from ledgerlake.history import ChangeTable
 from ledgerlake.layout import Layout, compact_files as compact, file_stats as per_file
 from ledgerlake.layout.partitioning import read_window, write_layout
-from ledgerlake.operators import merge, ordering, schema, stats
+from ledgerlake.operators import merge, ordering, regression, stats
 from ledgerlake.session import pin_utc, table_path, work_dir
 from ledgerlake.sources.tables import define_view
 
@@ -61,16 +62,13 @@ def negative_amounts_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rename fare and distance, move distance after fare, comment it; saved and read back."""
-    evolved = schema.evolve_columns(
-        trips(spark, data_dir),
-        rename={"fare_amount": "fare", "trip_distance": "distance"},
-        after={"distance": "fare"},
-        comments={"distance": DISTANCE_COMMENT},
+    """Rename fare and distance, move distance after fare and comment it, in a table that already holds its rows."""
+    table = ChangeTable(spark, work_dir(spark, "evolved_trips"))
+    table.append(trips(spark, data_dir))
+    table.change_columns(
+        rename={"fare_amount": "fare", "trip_distance": "distance"}, after={"distance": "fare"}, comments={"distance": DISTANCE_COMMENT}
     )
-    out = work_dir(spark, "evolved_trips")
-    evolved.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return table.read()
 
 
 def trips_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +192,12 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
         t, {"fare_amount": F.lit(0.0), "total_amount": F.col("total_amount") - F.col("fare_amount")}, F.col("fare_amount") < 0
     )
     return updated.select("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "fare_amount", "total_amount")
+
+
+TIP_NUMBERS = ["passenger_count", "trip_distance", "fare_amount", "extra", "tolls_amount", "congestion_surcharge", "airport_fee"]
+
+
+def tip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature of a trip adds to a linear model of its tip per mile."""
+    t = trips(spark, data_dir).withColumn("pickup_hour", F.hour("tpep_pickup_datetime"))
+    return regression.feature_contributions(t, safe_ratio("tip_amount", "trip_distance"), TIP_NUMBERS, ["payment_type", "pickup_hour"])

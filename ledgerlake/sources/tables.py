@@ -1,18 +1,25 @@
 """Named tables in the session catalog, stored as Parquet.
 
-These wrap what a Spark user writes (``CREATE TABLE``, ``saveAsTable``, ``insertInto``) and add the
-two behaviours a table format would otherwise provide: overwriting a table from a plan that reads
+These wrap what a Spark user writes (``CREATE TABLE``, ``saveAsTable``, ``insertInto``) and add what
+a table format would otherwise provide: required columns, overwriting a table from a plan that reads
 it, and attaching existing files without copying.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.schema import add_columns, require_schema
+
+# Table property that lists the columns which writes must fill (Spark keeps no NOT NULL for Parquet tables).
+REQUIRED_PROPERTY = "ledgerlake.required"
+
 
 def _ddl(schema: T.StructType) -> str:
     parts = []
@@ -37,8 +44,7 @@ def create_table(
 ) -> None:
     """Create the namespace and an empty typed Parquet table if absent; ``replace`` drops it first.
 
-    ``NOT NULL`` is recorded but Spark does not enforce it on Parquet tables; check rows with
-    ``ledgerlake.operators.schema.validate_schema`` before writing.
+    Fields that aren't nullable are required: ``append_rows`` and ``overwrite_table`` refuse rows without them.
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
@@ -49,9 +55,28 @@ def create_table(
         sql += f" PARTITIONED BY ({', '.join(partitioned_by)})"
     if location:
         sql += f" LOCATION '{location}'"
+    if required := [f.name for f in schema.fields if not f.nullable]:
+        sql += f" TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{json.dumps(required)}')"
     spark.sql(sql)
 
 
+def _describe(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+
+
+def require_columns(spark: SparkSession, table: str, columns: Sequence[str]) -> None:
+    """Refuse rows without these columns in later writes; stored rows stay as they are."""
+    required = json.loads(_describe(spark, table).get("table_properties", {}).get(REQUIRED_PROPERTY, "[]"))
+    names = json.dumps(list(dict.fromkeys([*required, *columns])))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{names}')")
+
+
+def table_schema(spark: SparkSession, table: str) -> T.StructType:
+    """The table's columns; those that writes must fill aren't nullable."""
+    required = json.loads(_describe(spark, table).get("table_properties", {}).get(REQUIRED_PROPERTY, "[]"))
+    return T.StructType([T.StructField(f.name, f.dataType, f.name not in required, f.metadata) for f in spark.table(table).schema.fields])
+
+
 def save_as_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Create (or replace) a table from a DataFrame's own schema and rows; returns the table."""
     writer = df.write.mode("overwrite").format("parquet")
@@ -64,15 +89,13 @@ def save_as_table(df: DataFrame, table: str, location: str | None = None) -> Dat
 def append_rows(df: DataFrame, table: str, by_name: bool = True) -> None:
     """Append rows to an existing table, matching columns by name (or by position). Not idempotent.
 
-    By name, a column that the table lacks is an error rather than dropped.
+    Raises ``SchemaViolation`` before writing if a required column has a NULL or, by name, if the table
+    lacks a column. Columns that ``df`` lacks are NULL.
     """
-    spark = df.sparkSession
-    if by_name:
-        target_cols = spark.table(table).columns
-        if unknown := [c for c in df.columns if c not in target_cols]:
-            raise ValueError(f"{table} has no column {', '.join(unknown)}")
-        df = df.select(*target_cols)
-    df.write.insertInto(table, overwrite=False)
+    schema = table_schema(df.sparkSession, table)
+    if not by_name:
+        df = df.toDF(*schema.fieldNames())
+    require_schema(df, schema).write.insertInto(table, overwrite=False)
 
 
 def insert_values(spark: SparkSession, table: str, rows: Sequence[tuple]) -> None:
@@ -81,16 +104,25 @@ def insert_values(spark: SparkSession, table: str, rows: Sequence[tuple]) -> Non
     spark.createDataFrame(list(rows), schema).write.insertInto(table, overwrite=False)
 
 
-def overwrite_table(df: DataFrame, path: str, staging_path: str) -> DataFrame:
-    """Replace all rows stored at ``path`` with ``df``, even when ``df`` is computed from ``path``.
+def overwrite_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace all rows of a table by ``df``, which may be computed from the table; returns the table.
 
-    Spark refuses to overwrite files a plan is reading, so the new rows are first written to
-    ``staging_path`` (a folder on the same shared storage), then copied over the target from there.
+    The rows are written once, to a new folder beside the table's own, and the table then points there.
+    Whoever reads it sees the old rows until then, also if the write stops midway; the old folder is
+    kept for running queries. Rows that break the table's schema raise ``SchemaViolation`` and change
+    nothing. Tables with partitions keep a folder for each of these and are refused.
     """
-    df.write.mode("overwrite").parquet(staging_path)
     spark = df.sparkSession
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    about = _describe(spark, table)
+    if about.get("partition_columns"):
+        raise ValueError(f"{table} has partitions; overwrite these instead")
+    schema = table_schema(spark, table)
+    rows = require_schema(df, schema).select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields])
+    folder = about["location"].rstrip("/").split("~")[0] + f"~{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def attach_table(spark: SparkSession, table: str, path: str, schema: T.StructType, partitioned_by: Sequence[str] = ()) -> DataFrame:
@@ -139,8 +171,8 @@ def append_widening(spark: SparkSession, path: str, incoming: DataFrame) -> Data
     return spark.read.option("mergeSchema", True).parquet(path).select(*widened.fieldNames())
 
 
-def overwrite_with_column(spark: SparkSession, path: str, staging_path: str, name: str, value) -> DataFrame:
-    """Replace the table at ``path`` by its own rows plus a new column ``name`` (schema widened by
-    name first); the rows pass through ``staging_path`` since a plan cannot overwrite its input."""
-    current = spark.read.parquet(path)
-    return overwrite_table(current.withColumn(name, value), path, staging_path)
+def overwrite_with_column(spark: SparkSession, table: str, name: str, value: Column) -> DataFrame:
+    """Replace a table's rows by themselves plus a new column ``name``, which its schema gains first."""
+    widened = spark.table(table).withColumn(name, value)
+    add_columns(spark, table, [widened.schema[name]])
+    return overwrite_table(widened, table)
