@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -84,6 +85,39 @@ def test_main_text(spark):
     assert text[10] == text[11] == "" and text[12] == "alone"
 
 
+def _alone(page: str) -> str:
+    return extraction._text(extraction._read(page), None)
+
+
+def test_an_article_loses_its_adverts_only():
+    advert = '<div class="ad">' + "advert " * 500 + "</div>"
+    page = f"""<body><ul><li><a href=/a>Some</a><li><a href=/b>links</a></ul><article><h1>Head</h1><p>one <span class="advert">buy</span>two
+        <math><mi>x</mi></math>{advert}<h2>Next</h2><ul><li>a<li>b</ul><blockquote>quote</blockquote><p>see <span hidden>no <b>e</b></span>
+        <a title="hidden" href="/x">link</a> <span class="ad">never closed</p><p>last <i class=ad><p>x<p>y</i><p>tail</article>"""
+    assert _alone(page).split("\n") == ["Head", "one two x", "Next", "a", "b", "quote", "see link", "last", "tail"]
+
+
+def test_a_short_heading_of_a_very_long_article_stays():
+    page = "<body><article><h1>H</h1><div>" + "<p>many words here</p>" * 20_000 + "</div></article><footer>f</footer></body>"
+    assert _alone(page).startswith("H\nmany words here\n") and _alone(page).count("\n") == 20_000
+
+
+def test_unclosed_elements_take_little_memory():
+    tracemalloc.start()
+    assert _alone("<div class=a>" * 20_000 + "<b>deep</b>" + "</p>" * 20_000) == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    tracemalloc.stop()
+
+
+def test_pages_on_odd_tables(spark):
+    schema = "page_id long, url string, html string, text string, _host string, _path int"
+    assert extraction.main_text(spark.createDataFrame([], schema)).isEmpty()
+    row = (1, "http://a.example/", "<p>x", "other", "h", 3)
+    assert [tuple(r) for r in extraction.main_text(spark.createDataFrame([row, row, (None,) * 6], schema)).orderBy("page_id").collect()] == [
+        (None, None, ""), (1, "http://a.example/", "x"), (1, "http://a.example/", "x")
+    ]
+
+
 def test_words_are_read_whole_and_texts_apart():
     """Long words with one beginning differ, and a text's numbers don't depend on its neighbours."""
     from ledgerlake.llm.language import _grams
