@@ -2,8 +2,9 @@
 
 Every source has a target in words. Whole copies that each document is certain to get come first;
 what is then left of the target is filled with whole documents in the order of their random odds
-divided by their inclusion odds. The place where that order is cut is found from sums over ranges of
-it, so no source is ever sorted or held by one task.
+divided by their inclusion odds. A document's chance grows with the number of binary digits of its size,
+so that fragments come again less often than whole articles. The place where the order is cut is found
+from sums over ranges of it, so no source is ever sorted or held by one task.
 """
 
 from __future__ import annotations
@@ -29,26 +30,49 @@ def _named(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("\U0010ffff"))
 
 
+def _digits(size: Column) -> Column:
+    """Binary digits of a size: the relative chance of its documents."""
+    return F.length(F.bin(size))
+
+
+def _shared_out(rows: DataFrame, amount: Column, tie: str, *within: str) -> DataFrame:
+    """``rows`` with ``_share``: ``amount`` shared out by ``_weight`` among the rows of each ``within``, none above its ``_cap``.
+
+    The excess goes to the others by weight. That is one level for all: a share is the weight times the
+    level, or the cap if that is lower. Each group is sorted in one task, so groups must have few rows.
+    """
+    group = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
+    by_cap = group.orderBy(F.try_divide("_cap", "_weight"), F.col(tie))
+    capped = F.coalesce(F.sum("_cap").over(by_cap.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    open_weight = F.sum("_weight").over(by_cap.rowsBetween(0, Window.unboundedFollowing))
+    levels = rows.withColumn("_amount", amount).withColumn("_level", F.try_divide(F.col("_amount") - capped, open_weight))
+    level = F.max("_level").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return levels.withColumn("_share", F.least("_cap", F.coalesce(level, F.lit(0.0)) * F.col("_weight"))).drop("_amount", "_level")
+
+
 def source_targets(sized: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
-    """Per source of ``sized`` (_source, size): its size, its target and the share of it each document can expect.
+    """Per source and number of digits of ``sized`` (_source, size): the source's size and target, the copies that each
 
+    document is certain to get (``_whole``), its chance of one more, and the source's words still ``_missing``.
     Sources take the ``weights`` in turn, by code point, null last. No target is above ``max_repeats``
-    times its source; the excess goes to the others by weight. That is one level for all: the target
-    is the weight times the level, or the cap if that is lower.
+    times its source; the excess goes to the others by weight.
     """
-    totals = sized.groupBy("_source").agg(F.sum("size").alias("source_size"))
+    classes = sized.groupBy("_source", _digits(F.col("size")).alias("_digits")).agg(F.sum("size").alias("_words")).checkpoint()
+    totals = classes.groupBy("_source").agg(F.sum("_words").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("_source"))) - 1
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (place % len(weights) + 1).cast("int"))
     totals = totals.withColumn("_weight", weight).withColumn("_cap", F.col("source_size") * float(max_repeats))
     every = Window.partitionBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_cap = Window.partitionBy(F.lit(0)).orderBy(F.col("_cap") / F.col("_weight"), F.col("_source"))
-    capped = F.coalesce(F.sum("_cap").over(by_cap.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum("_weight").over(by_cap.rowsBetween(0, Window.unboundedFollowing))
-    totals = totals.withColumn("_level", (F.sum("source_size").over(every) - capped) / open_weight)
-    target = F.least("_cap", F.max("_level").over(every) * F.col("_weight"))
-    share = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))
-    whole = F.floor(share + 1e-12)
-    return totals.select("_source", "source_size", target.alias("target"), whole.alias("_whole"), F.greatest(share - whole, F.lit(0.0)).alias("_chance"))
+    targets = _shared_out(totals, F.sum("source_size").over(every), "_source").withColumnRenamed("_share", "target")
+    evenly = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12)
+    targets = targets.select("_source", "source_size", "target", evenly.alias("_evenly"))
+    classes = classes.join(targets, "_source").withColumn("_cap", F.col("_words").cast("double")).withColumn("_weight", F.col("_cap") * F.col("_digits"))
+    left = F.greatest(F.col("target") - F.col("_evenly") * F.col("source_size"), F.lit(0.0))
+    chances = _shared_out(classes, left, "_digits", "_source").withColumn("_chance", F.coalesce(F.try_divide("_share", "_words"), F.lit(0.0)))
+    certain = F.when(F.col("_chance") > 1 - 1e-12, 1).otherwise(0)
+    chances = chances.withColumn("_whole", F.col("_evenly") + certain).withColumn("_chance", F.when(certain == 0, F.col("_chance")).otherwise(0.0))
+    missing = F.col("target") - F.sum(F.col("_whole") * F.col("_words")).over(Window.partitionBy("_source"))
+    return chances.select("_source", "_digits", "source_size", "target", "_whole", "_chance", missing.alias("_missing"))
 
 
 def _order(seed: int) -> Column:
@@ -66,13 +90,12 @@ def _range(order: Column, level: int) -> Column:
 
 
 def sampling_plan(sized: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> DataFrame:
-    """``source_targets``, the range (``_first``, ``_second``) of the order that reaches a source's target, and ``_last``:
+    """``source_targets`` with, per source, the range (``_first``, ``_second``) of the order that reaches a source's target, and ``_last``:
 
     of the documents from there on, the one whose size is nearest to what is then still missing.
     """
     targets = source_targets(sized, weights, max_repeats).checkpoint()
-    missing = F.col("target") - F.col("_whole") * F.col("source_size")
-    drawn = _with_plan(sized, targets.withColumn("_missing", missing)).where("_chance > 0 AND size > 0").withColumn("_order", _order(seed))
+    drawn = _with_plan(sized, targets).where("_chance > 0 AND size > 0").withColumn("_order", _order(seed))
 
     def cut(ranges: DataFrame) -> DataFrame:
         """Of each source's ranges, the one in which the sum, from ``_start`` on, passes what is missing; with the sum before it."""
@@ -100,8 +123,10 @@ def _drawn(order: Column) -> Column:
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Join per-source columns to rows."""
-    return look_up(rows, plan, ["_source"], F.col("_key"), "inner")
+    """Join columns per source, or per source and number of digits, to rows."""
+    if "_digits" not in plan.columns:
+        return look_up(rows, plan, ["_source"], F.col("_key"), "inner")
+    return look_up(rows.withColumn("_digits", _digits(F.col("size"))), plan, ["_source", "_digits"], F.col("_key"), "inner")
 
 
 def mix_sources(

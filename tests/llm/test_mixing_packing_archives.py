@@ -42,6 +42,26 @@ def test_mix_meets_its_targets(spark, counts):
     assert sorted(mixed) == sorted(mixing.mix_sources(frame.repartition(7)).collect())
 
 
+def test_inclusion_follows_the_chances(spark):
+    """Over many seeds, documents of each size are taken about as often as their chance says, longer ones more often."""
+    sizes = [1, 6, 30, 200]
+    rows = [(i, s, sizes[i % 4]) for s in ("a", "b") for i in range(400 if s == "a" else 1600)]
+    rows = [(n, *r[1:]) for n, r in enumerate(rows)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, size long").checkpoint()
+    named = frame.select(F.concat(F.lit("="), "source").alias("_source"), "size")
+    plan = mixing.source_targets(named, (1, 1), 3).where("_source = '=b'").collect()
+    chance = {r._digits: r._whole + r._chance for r in plan}
+    expected = [chance[size.bit_length()] for size in sizes]
+    assert expected == sorted(expected) and expected[3] > 2 * expected[0] > 0
+    assert abs(sum(400 * s * e for s, e in zip(sizes, expected, strict=True)) - plan[0].target) < 1
+    taken = dict.fromkeys(sizes, 0)
+    for seed in range(5):
+        for r in mixing.mix_sources(frame, (1, 1), seed=seed).where("source = 'b'").groupBy("size").agg(F.sum("copies").alias("n")).collect():
+            taken[r["size"]] += r.n
+    for size, e in zip(sizes, expected, strict=True):
+        assert abs(taken[size] / 2000 - e) < 0.05
+
+
 def test_mix_of_odd_documents(spark, documents):
     mixed = mixing.mix_sources(documents.withColumn("size", mixing.word_count(F.col("text"))))
     assert mixed.count() == documents.count() and mixed.where("taken > 3 * size OR taken IS NULL").isEmpty()
