@@ -37,6 +37,24 @@ def apply_manual_corrections(state: DataFrame, corrections: DataFrame) -> DataFr
     ).select(*state.columns)
 
 
+def correction_trail(log: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every logged event of the transactions that the desk corrected, each with the transaction's status and
+
+    time of last update before and after its latest correction. Corrections of unknown transactions give no row.
+    """
+    latest = latest_corrections(corrections).select(
+        "transaction_id", F.col("status").alias("status_after"), F.col("corrected_at").alias("updated_after")
+    )
+    events = log.select("transaction_id", "event_id", "dt", "event_type", F.col("event_timestamp").alias("event_time"), "amount", "status")
+    events = events.join(latest, "transaction_id")
+    newest = F.max_by(F.struct("status", "event_time"), F.struct("dt", "event_time", "event_id"))
+    before = events.groupBy("transaction_id").agg(newest.alias("_state"))
+    return events.drop("status").join(before, "transaction_id").select(
+        "transaction_id", "event_id", "dt", "event_type", "event_time", "amount", F.col("_state.status").alias("status_before"),
+        "status_after", F.col("_state.event_time").alias("updated_before"), "updated_after",
+    )
+
+
 def unmatched_corrections(state: DataFrame, corrections: DataFrame) -> DataFrame:
     """Correction requests whose transaction is not in the state."""
     return corrections.join(state.select("transaction_id"), "transaction_id", "left_anti")

@@ -222,3 +222,8 @@ def settlement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's logged events in order."""
     return audit.transaction_timeline(event_log(_raw(spark, data_dir)))
+
+
+def lookup_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged events of every manually corrected transaction next to its state before and after the correction."""
+    return audit.correction_trail(event_log(_raw(spark, data_dir)), _corrections(spark, data_dir))

@@ -130,6 +130,11 @@ fix AS (
 APPLY_MANUAL_CORRECTIONS_SQL = f"WITH {EVENT_LOG_CTE}, {STATE_CTE}, {_LATEST_CORRECTION_CTE} SELECT * FROM corrected"
 SETTLEMENT_AFTER_CORRECTIONS_SQL = f"WITH {EVENT_LOG_CTE}, {STATE_CTE}, {_LATEST_CORRECTION_CTE} {_settlement('corrected')}"
 
+LOOKUP_AUDIT_TRAIL_SQL = f"""WITH {EVENT_LOG_CTE}, {STATE_CTE}, {_LATEST_CORRECTION_CTE}
+SELECT l.transaction_id, l.event_id, l.dt, l.event_type, l.event_timestamp AS event_time, l.amount, s.status AS status_before,
+       f.new_status AS status_after, s.last_updated_at AS updated_before, f.corrected_at AS updated_after
+FROM log l JOIN fix f USING (transaction_id) JOIN state s USING (transaction_id)"""
+
 TRANSACTION_LOOKUP_SQL = f"""WITH {EVENT_LOG_CTE}, {STATE_CTE}
 SELECT transaction_id, status, amount, last_updated_at FROM state
 WHERE transaction_id IN (SELECT transaction_id FROM manual_corrections)"""
@@ -400,6 +405,7 @@ def reference_sql() -> dict[str, str]:
         "transaction_lookup": TRANSACTION_LOOKUP_SQL,
         "first_corrected_transactions": FIRST_CORRECTED_TRANSACTIONS_SQL,
         "top_merchants_by_payout": TOP_MERCHANTS_BY_PAYOUT_SQL,
+        "lookup_audit_trail": LOOKUP_AUDIT_TRAIL_SQL,
         "transaction_timeline": TRANSACTION_TIMELINE_SQL,
         "merge_insert_only": MERGE_INSERT_ONLY_SQL,
         "merge_upsert": MERGE_UPSERT_SQL,

@@ -37,6 +37,7 @@ CASES = [
     ("transaction_lookup", payments.transaction_lookup, PAY_FIX),
     ("first_corrected_transactions", payments.first_corrected_transactions, PAY),
     ("top_merchants_by_payout", payments.top_merchants_by_payout, PAY),
+    ("lookup_audit_trail", payments.lookup_audit_trail, PAY_FIX),
     ("transaction_timeline", payments.transaction_timeline, PAY),
     ("merge_insert_only", payments.merge_insert_only_day, PAY),
     ("merge_upsert", payments.merge_upsert_day, PAY),
