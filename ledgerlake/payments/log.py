@@ -42,6 +42,17 @@ def delivery_order() -> list:
     return [F.col("dt").asc(), F.col("ingested_at").asc()] + [F.col(c).asc_nulls_last() for c in PAYLOAD_COLUMNS]
 
 
+def delivery_rank() -> list:
+    """``delivery_order`` as fields of a struct whose minimum is the first delivery, for aggregations."""
+    payload = [F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in PAYLOAD_COLUMNS]
+    return [F.col("dt"), F.col("ingested_at"), *payload]
+
+
+def delivery_row(rank: str) -> list:
+    """The columns of the delivery that a struct of ``delivery_rank`` fields holds."""
+    return [F.col(f"{rank}.{c}") for c in ("dt", "ingested_at")] + [F.col(f"{rank}.{c}.value").alias(c) for c in PAYLOAD_COLUMNS]
+
+
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``event_id``: its first delivery by ``dt``, then ``ingested_at``."""
     return keep_first(raw, ["event_id"], delivery_order())

@@ -1,20 +1,18 @@
 """Streaming payment ingestion, settlement and arrival profile over arriving batch files.
 
-Each micro-batch may hold one or several ``dt`` batches. The log and the current state are right for
-files in any order; the settlement and profile streams expect them in day order, as a daily source
-delivers them. Per micro-batch:
-
-1. the batch's keyed events, one per ``event_id`` (first delivery), are appended to the event log
-   (``root/log``, partitioned by ``dt``) unless it has them from a delivery as early; entries from
-   later deliveries are listed as moved and don't count any more;
-2. the batch's events that the log holds as first deliveries give the batch's state delta: per
-   transaction its newest event by (``dt``, event time, ``event_id``). The current state is every
-   delta merged by that same order, which is order-independent and safe to repeat; deltas are
-   folded into a base every few micro-batches so reads stay short.
-
-All tables are append-only per micro-batch, so a micro-batch writes in proportion to its own size.
-A replayed micro-batch appends nothing new to the log (its events are already there) and rewrites
-its own delta with the same rows.
+Each micro-batch may hold one or several ``dt`` batches. Log, current state and settlement are right for
+files in any order; the arrival profile expects them in day order, as a daily source delivers them.
+
+Spark's keyed state store holds each event's first delivery, so no micro-batch reads the log. Per micro-batch:
+
+1. the events whose first delivery so far lies in this micro-batch are written to the event log. If earlier
+   files had the event too, from a later delivery, their entries don't count any more;
+2. these events give the state delta: per transaction the newest of them by (``dt``, event time,
+   ``event_id``). The current state is every delta merged by that same order, which is order-independent;
+   deltas are folded into a base every few micro-batches so reads stay short.
+
+All tables are append-only per micro-batch, so a micro-batch writes in proportion to its own size, and a
+replayed one keeps what it has written.
 """
 
 from __future__ import annotations
@@ -26,15 +24,17 @@ from pyspark.sql import types as T
 from ledgerlake.functions import utc_date
 from ledgerlake.functions.numeric import MONEY, money
 from ledgerlake.operators.dedup import keep_first
-from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, first_deliveries, keyed_events, parse_event_times
-from ledgerlake.payments.settlement import CORRECTION_STATUSES
+from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, delivery_rank, delivery_row, first_deliveries, keyed_events, parse_event_times
+from ledgerlake.payments.settlement import CORRECTION_STATUSES, settlement_report
 from ledgerlake.payments.state import STATE_COLUMNS, TRACKED_STATE_SCHEMA, merge_tracked, project_fact, retake_moved, tracked_order
-from ledgerlake.sources.files import path_exists
+from ledgerlake.session import session_settings
 from ledgerlake.sources.payments import RAW_EVENT_SCHEMA
 from ledgerlake.streaming.epochs import EpochTables
 
-#: Log entries of events that a file read later delivered earlier.
-MOVED_SCHEMA = T.StructType([f for f in LOG_SCHEMA.fields if f.name in ("event_id", "ingested_at", "dt")])
+#: Log entries with their micro-batch and whether earlier micro-batches had the event too.
+ENTRY_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("epoch", T.LongType()), T.StructField("again", T.BooleanType())])
+#: Keeps the state of large streams on the executors' disks instead of in their memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("merchant_id", T.StringType()),
@@ -65,6 +65,20 @@ def raw_event_stream(spark: SparkSession, source: str, files_per_batch: int | No
     return reader.format(file_format).load(source).select(*RAW_EVENT_SCHEMA.fieldNames())
 
 
+def new_first_deliveries(stream: DataFrame) -> DataFrame:
+    """Per micro-batch, the log rows of events whose first delivery so far came with it.
+
+    The state store holds the first delivery of every event. ``again`` marks events that earlier
+    micro-batches had from a later delivery.
+    """
+    arrived = F.current_timestamp()  # one value per micro-batch, also when it is replayed
+    kept = keyed_events(stream).withColumn("_arrived", arrived).groupBy("event_id").agg(
+        F.min(F.struct(*delivery_rank(), "_arrived")).alias("_first"), F.min("_arrived").alias("_from"), F.max("_arrived").alias("_to")
+    )
+    new = kept.where(F.col("_first._arrived") == arrived)
+    return parse_event_times(new.select("event_id", *delivery_row("_first"), (F.col("_from") < F.col("_to")).alias("again")))
+
+
 class PaymentStreamState:
     """Tables a payment stream keeps under ``root``: the event log, and per micro-batch the state
     delta (each touched transaction's newest event in the batch), folded into a base every
@@ -76,42 +90,26 @@ class PaymentStreamState:
         self.epochs = EpochTables(spark, f"{self.root}/epochs")
         self.compact_every = compact_every
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def _entries(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select(*LOG_COLUMNS)
+    def _replaced(self) -> DataFrame | None:
+        """The log entries of events that a later micro-batch delivered earlier; None if there are none."""
+        entries = self.epochs.read("log", ENTRY_SCHEMA)
+        later = entries.where("again").select("event_id", F.col("epoch").alias("_later"))
+        if later.isEmpty():
+            return None
+        later = later.groupBy("event_id").agg(F.max("_later").alias("_later"))
+        return entries.join(later, "event_id").where(F.col("epoch") < F.col("_later")).select("event_id", "epoch", "dt")
 
     def log(self) -> DataFrame:
         """The event log: each event's first delivery in the files read so far."""
-        if not self.epochs.committed("moved"):
-            return self._entries()
-        moved = self.epochs.read("moved", MOVED_SCHEMA)
-        return self._entries().join(moved, MOVED_SCHEMA.fieldNames(), "left_anti").select(*LOG_COLUMNS)
-
-    def append_log(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """Append the batch's events that the log lacks or has from a later delivery, whose entries stop
-        counting; returns the batch's events the log now holds as first deliveries (also on a replay,
-        where nothing new is appended)."""
-        candidates = parse_event_times(first_deliveries(keyed_events(batch))).select(*LOG_COLUMNS)
-        self._cached = candidates = candidates.cache()
-        new = candidates
-        if path_exists(self.spark, self.log_path):
-            logged = self._entries().select("event_id", F.struct("dt", "ingested_at").alias("_logged"))
-            came, same = F.struct("dt", "ingested_at"), candidates["event_id"] == logged["event_id"]
-            new = candidates.join(logged, same & (F.col("_logged") <= came), "left_anti")
-            moved = logged.join(candidates, same & (F.col("_logged") > came), "left_semi")
-            self.epochs.write("moved", epoch, moved.select("event_id", "_logged.*"))
-        new.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(self.log_path)
-        held = self.log().select("event_id", "dt", "ingested_at")
-        return candidates.join(held, ["event_id", "dt", "ingested_at"], "left_semi")
-
-    def release(self) -> None:
-        """Free what ``append_log`` keeps in memory for the current micro-batch."""
-        self._cached.unpersist()
+        entries, replaced = self.epochs.read("log", ENTRY_SCHEMA), self._replaced()
+        if replaced is not None:
+            entries = entries.join(replaced, ["event_id", "epoch"], "left_anti")
+        return entries.select(*LOG_COLUMNS)
+
+    def append_log(self, firsts: DataFrame, epoch: int) -> DataFrame:
+        """Write a micro-batch of ``new_first_deliveries`` to the log and return its rows as written."""
+        self.epochs.write("log", epoch, firsts.withColumn("epoch", F.lit(epoch).cast("bigint")).select(*ENTRY_SCHEMA.fieldNames()))
+        return self.epochs.read("log", ENTRY_SCHEMA, after=epoch - 1, below=epoch + 1).select(*LOG_COLUMNS)
 
     def state_before(self, epoch: int, keys: DataFrame | None = None) -> DataFrame:
         """The tracked state before ``epoch``; with ``keys``, only those transactions' rows."""
@@ -137,13 +135,17 @@ class PaymentStreamState:
         return old_rows, new_rows
 
     def state(self) -> DataFrame:
-        """The current state; transactions whose newest event moved to an earlier delivery are taken from the log."""
-        state, moved = self.state_before(1 << 62), self.epochs.read("moved", MOVED_SCHEMA).select("event_id", "dt").distinct()
-        return (state if moved.isEmpty() else retake_moved(state, moved, self.log())).select(*STATE_COLUMNS)
+        """The current state; transactions whose newest event was delivered earlier by a later file are taken from the log."""
+        state, replaced = self.state_before(1 << 62), self._replaced()
+        if replaced is not None:
+            state = retake_moved(state, replaced.select("event_id", "dt").distinct(), self.log())
+        return state.select(*STATE_COLUMNS)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with session_settings(stream.sparkSession, STATE_STORE):
+        writer = stream.writeStream.outputMode("update").foreachBatch(handler)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -153,12 +155,10 @@ def stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
     """Run the incremental load to the end of the available input; returns the current state."""
     tables = PaymentStreamState(spark, root, compact_every)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        events = tables.append_log(batch, epoch)
-        tables.merge_state(events, epoch)
-        tables.release()
+    def handle(firsts: DataFrame, epoch: int) -> None:
+        tables.merge_state(tables.append_log(firsts, epoch), epoch)
 
-    _run(stream, handle, checkpoint)
+    _run(new_first_deliveries(stream), handle, checkpoint)
     return tables.state()
 
 
@@ -184,17 +184,18 @@ def _add_report(contributions: DataFrame) -> DataFrame:
 def stream_settlement(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, compact_every: int = 10) -> DataFrame:
     """Keep the settlement report current per micro-batch by retracting each touched transaction's
     old contribution and adding its new one. Each micro-batch appends its per-merchant change; the
-    report is their sum (one row per merchant per micro-batch). Returns the final report."""
+    report is their sum (one row per merchant per micro-batch). If a file delivered events earlier than the
+    files before it, the report is taken from the current state instead. Returns the final report."""
     tables = PaymentStreamState(spark, root, compact_every)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        events = tables.append_log(batch, epoch)
-        old_rows, new_rows = tables.merge_state(events, epoch)
+    def handle(firsts: DataFrame, epoch: int) -> None:
+        old_rows, new_rows = tables.merge_state(tables.append_log(firsts, epoch), epoch)
         delta = _contribution(old_rows, -1).unionByName(_contribution(new_rows, 1))
         tables.epochs.write("report", epoch, _add_report(delta))
-        tables.release()
 
-    _run(stream, handle, checkpoint)
+    _run(new_first_deliveries(stream), handle, checkpoint)
+    if not tables.epochs.read("log", ENTRY_SCHEMA).where("again").isEmpty():
+        return settlement_report(tables.state())
     report = _add_report(tables.epochs.read("report", REPORT_SCHEMA)).where(F.col("transactions") > 0)
     return report.select(
         "merchant_id", "completed_amount", "corrected_amount", (F.col("completed_amount") - F.col("corrected_amount")).cast(MONEY).alias("net_payout")
@@ -205,27 +206,31 @@ def stream_arrival_profile(spark: SparkSession, stream: DataFrame, root: str, ch
     """Per-day traffic mix maintained per micro-batch. Stream state is append-only: the event ids
     first seen in each micro-batch and each transaction's COMPLETED positions; each micro-batch
     appends its per-day counts, and the profile is their sum. Returns the final profile."""
-    tables = PaymentStreamState(spark, root)
+    epochs = EpochTables(spark, f"{root.rstrip('/')}/epochs")
+
+    def new_events(rows: DataFrame, seen: str, epoch: int) -> DataFrame:
+        """First deliveries of events that no earlier micro-batch listed under ``seen``; lists them."""
+        before = epochs.read(seen, SEEN_SCHEMA, below=epoch).select("event_id")
+        firsts = first_deliveries(rows).join(before, "event_id", "left_anti")
+        epochs.write(seen, epoch, firsts.select(*SEEN_SCHEMA.fieldNames()))
+        return firsts
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.cache()
-        with_id = batch.where(F.col("event_id").isNotNull())
-        seen_before = tables.epochs.read("seen", SEEN_SCHEMA, below=epoch).select("event_id")
-        firsts = first_deliveries(with_id).join(seen_before, "event_id", "left_anti")
-        tables.epochs.write("seen", epoch, firsts.select(*SEEN_SCHEMA.fieldNames()))
+        new_events(batch.where(F.col("event_id").isNotNull()), "seen", epoch)
         delivered = batch.groupBy("dt").agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(F.col("event_id").isNull() | F.col("transaction_id").isNull()).alias("null_key_rows"),
             F.count("event_id").alias("_with_id"),
         )
-        first_n = tables.epochs.read("seen", SEEN_SCHEMA, after=epoch - 1, below=epoch + 1).groupBy("dt").agg(F.count(F.lit(1)).alias("_first"))
-        events = tables.append_log(batch, epoch)
+        first_n = epochs.read("seen", SEEN_SCHEMA, after=epoch - 1, below=epoch + 1).groupBy("dt").agg(F.count(F.lit(1)).alias("_first"))
+        events = parse_event_times(new_events(keyed_events(batch), "logged", epoch)).cache()
         pos = F.struct("dt", "event_timestamp", "event_id")
         new_completed = events.where(F.col("event_type") == "COMPLETED").groupBy("transaction_id").agg(F.min(pos).alias("_completed_at"))
-        tables.epochs.write("completed", epoch, new_completed)
+        epochs.write("completed", epoch, new_completed)
         failed_txns = events.where(F.col("event_type") == "FAILED").select("transaction_id").distinct()
         completed = (
-            tables.epochs.read("completed", COMPLETED_SCHEMA, below=epoch + 1)
+            epochs.read("completed", COMPLETED_SCHEMA, below=epoch + 1)
             .join(failed_txns, "transaction_id", "left_semi")
             .groupBy("transaction_id")
             .agg(F.min("_completed_at").alias("_completed_at"))
@@ -252,10 +257,10 @@ def stream_arrival_profile(spark: SparkSession, stream: DataFrame, root: str, ch
             (F.col("_with_id") - F.coalesce(F.col("_first"), zero)).alias("redelivered_rows"),
             *[F.coalesce(F.col(c), zero).alias(c) for c in ("same_day", "late", "corrections", "unknown_time")],
         )
-        tables.epochs.write("profile", epoch, delta)
-        tables.release()
+        epochs.write("profile", epoch, delta)
+        events.unpersist()
         batch.unpersist()
 
     _run(stream, handle, checkpoint)
-    profile = tables.epochs.read("profile", PROFILE_SCHEMA)
+    profile = epochs.read("profile", PROFILE_SCHEMA)
     return profile.groupBy("dt").agg(*[F.sum(c).cast("bigint").alias(c) for c in PROFILE_COUNTS])

@@ -89,3 +89,39 @@ def test_settlement_stream_with_frequent_compaction(spark, odd_dir):
     tables = streams.PaymentStreamState(spark, f"{root}/s")
     assert tables.epochs.committed("state_base")
     assert rows(tables.state()) == rows(current_state(event_log(raw)))
+
+
+def test_settlement_is_right_for_files_in_any_order(spark, odd_dir):
+    raw = read_raw_events(spark, os.path.join(odd_dir, "payment_events.parquet"))
+    days = sorted((r[0] for r in raw.select("dt").distinct().collect()), reverse=True)
+    root = work_dir(spark, "test_settlement_order")
+    for part in (days[:12], days[12:]):
+        _land(spark, raw, f"{root}/landing", part)
+        stream = streams.raw_event_stream(spark, f"{root}/landing", files_per_batch=12)
+        report = streams.stream_settlement(spark, stream, f"{root}/tables", f"{root}/ck")
+    assert rows(report) == rows(settlement_report(current_state(event_log(raw))))
+
+
+def test_a_micro_batch_reads_no_log(spark, odd_dir, monkeypatch):
+    raw = read_raw_events(spark, os.path.join(odd_dir, "payment_events.parquet"))
+    root = work_dir(spark, "test_no_log_read")
+    _land(spark, raw, f"{root}/landing", ["2026-01-02", "2026-01-03"])
+    read, seen = streams.EpochTables.read, []
+
+    def watched(self, name, schema, after=None, below=None):
+        if name == "log":
+            seen.append((after, below))
+        return read(self, name, schema, after, below)
+
+    append = streams.PaymentStreamState.merge_state
+    inside = []
+
+    def merged(self, events, epoch):
+        inside.extend(seen)
+        seen.clear()
+        return append(self, events, epoch)
+
+    monkeypatch.setattr(streams.EpochTables, "read", watched)
+    monkeypatch.setattr(streams.PaymentStreamState, "merge_state", merged)
+    streams.stream_ingest(spark, streams.raw_event_stream(spark, f"{root}/landing", files_per_batch=1), f"{root}/t", f"{root}/ck")
+    assert inside == [(-1, 1), (0, 2)]  # each micro-batch reads back its own entries alone
