@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.history import ChangeTable
-from ledgerlake.history.changes import SIGN, VERSION
+from ledgerlake.history import ChangeTable, KeyedTable
 from ledgerlake.operators.merge import upsert_changed as apply_batches
-from ledgerlake.operators.merge import upsert_final
 from ledgerlake.operators.schema import SchemaViolation, require_schema
 from ledgerlake.operators.schema import validate_schema as schema_violations
 from ledgerlake.session import pin_utc, table_path, work_dir
@@ -41,30 +39,11 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table after all batches, with the batch of each row's last change. Each batch
-    that changes something is written as one version of a versioned table."""
-    applied = apply_batches(batches(spark, data_dir), ["id"], "load_seq", REQUIRED)
-    table = ChangeTable(spark, work_dir(spark, "commits"))
-    write_versions(table, applied)
-    final = upsert_final(applied, ["id"], "load_seq")
-    return final.select(*VALUE_COLUMNS, "last_changed_load_seq").withColumnRenamed("last_changed_load_seq", "last_changed_seq")
-
-
-def write_versions(table: ChangeTable, applied: DataFrame) -> None:
-    """One version per batch with inserts or updates: the new rows added, replaced rows removed."""
-    spark = table.spark
-    changing = applied.where(F.col("action") != "unchanged")
-    seqs = [r[0] for r in changing.select("load_seq").distinct().orderBy("load_seq").collect()]
-    if not seqs:
-        return
-    version_of = {s: i + 1 for i, s in enumerate(seqs)}
-    mapping = spark.createDataFrame(list(version_of.items()), "load_seq long, " + VERSION + " int")
-    added = changing.select("load_seq", *VALUE_COLUMNS, F.lit(1).alias(SIGN))
-    removed = changing.where(F.col("action") == "updated").select(
-        "load_seq", "id", *[F.col("previous")[c].alias(c) for c in VALUE_COLUMNS if c != "id"], F.lit(-1).alias(SIGN)
-    )
-    rows = added.unionByName(removed).join(F.broadcast(mapping), "load_seq").drop("load_seq")
-    table.commit_all(rows, [(v, f"load_seq {s}") for s, v in version_of.items()], operation="upsert")
+    """The keyed table after all batches, with the batch of each row's last change. Each batch that
+    changes something is a version of the table."""
+    table = KeyedTable(spark, work_dir(spark, "commits"), COMMITS_SCHEMA, ["id"], "load_seq")
+    table.apply(batches(spark, data_dir))
+    return table.read().withColumnRenamed("load_seq", "last_changed_seq")
 
 
 def upsert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
