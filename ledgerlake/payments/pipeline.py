@@ -12,6 +12,7 @@ Layout under a target folder ``root``:
   So do deltas whose events a late day turns out to have delivered first.
 * ``root/log_moved/<day>/``     written with a day that arrives late: the entries of later log
   partitions whose events this day delivered first. They don't count once the day's partition exists.
+* ``root/log_filters/<build>/``  a Bloom filter of each logged day's event ids, built by the first run after it.
 
 The current-state table is merged on read: the newest base plus the deltas after it, newest row
 per transaction by (``dt``, event time with NULL lowest, ``event_id``). Because every delta comes
@@ -25,7 +26,7 @@ raw batch, a pruned scan that stops at the first such row).
 
 Days may be loaded in any order: log and state are those of loading them in ascending order.
 Events that come on several days are found once per run, so that a day's batch is joined only with
-these, not with the log.
+these, not with the log. Events logged by earlier runs are looked up in the days whose filter they pass.
 
 Every step is a deterministic function of the batches loaded, and a day counts as loaded once its
 delta is committed, which a late day's is after all that it changes. Committed folders are never rewritten: re-running changes nothing,
@@ -42,6 +43,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.membership import build_filters, possible_groups
 from ledgerlake.operators.schema import add_columns
 from ledgerlake.payments.audit import apply_manual_corrections
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, NARROW_LOG_COLUMNS, event_log, first_deliveries, has_bank_values, keyed_events, parse_event_times
@@ -53,6 +55,7 @@ from ledgerlake.sources.tables import create_table
 
 COMPACT_EVERY = 7
 MOVED_SCHEMA = "event_id string, dt string"
+FILTER_SCHEMA = "dt string, blocks long, block long, bits binary"
 
 
 def log_path(root: str) -> str:
@@ -71,6 +74,10 @@ def moved_path(root: str, day: str | None = None) -> str:
     return f"{root}/log_moved/{day}" if day else f"{root}/log_moved"
 
 
+def filters_path(root: str) -> str:
+    return f"{root}/log_filters"
+
+
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     """The event log under ``root`` with its full column list (older partitions read NULL bank columns).
 
@@ -146,15 +153,45 @@ def log_columns_before(spark: SparkSession, root: str, days: Sequence[str]) -> l
     return spark.read.option("mergeSchema", True).parquet(*paths).columns
 
 
+def _filters(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored Bloom filters of logged days' event ids."""
+    builds = [f"{filters_path(root)}/{d}" for d in _committed_days(spark, filters_path(root))]
+    return spark.read.schema(FILTER_SCHEMA).parquet(*builds) if builds else None
+
+
+def filter_logged_days(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
+    """Bloom filters of the event ids logged on ``days``; those not stored yet are built from these days' partitions."""
+    stored = _filters(spark, root)
+    known = {r[0] for r in stored.select("dt").distinct().collect()} if stored else set()
+    missing = [d for d in days if d not in known]
+    if missing:
+        built = build_filters(_log_entries(spark, root).where(F.col("dt").isin(missing)), "dt", "event_id")
+        name = f"build-{len(_committed_days(spark, filters_path(root))):06d}"
+        built.write.mode("overwrite").parquet(f"{filters_path(root)}/{name}")
+    return _filters(spark, root).where(F.col("dt").isin(list(days)))
+
+
+def logged_copies(spark: SparkSession, root: str, events: DataFrame, days: Sequence[str]) -> DataFrame:
+    """(event_id, dt): entries of ``events`` in the log partitions of ``days``.
+
+    An event is looked up only in the days whose filter its id passes, and only their partitions are read.
+    """
+    possible = possible_groups(events, "event_id", filter_logged_days(spark, root, days), "dt").checkpoint()
+    hit = [r[0] for r in possible.select("dt").distinct().collect()]
+    return _log_entries(spark, root).where(F.col("dt").isin(hit)).select("event_id", "dt").join(possible, ["event_id", "dt"], "left_semi")
+
+
 def first_days(spark: SparkSession, raw: DataFrame, root: str, days: Sequence[str]) -> DataFrame:
     """(event_id, first): the events of the batches of ``days`` that came on several days, the log's included.
 
     One pass for all ``days``. Few events come again, so a day's batch is checked against few rows.
     """
     batches = keyed_events(raw.where(F.col("dt").isin(list(days)))).select("event_id", "dt")
-    if path_exists(spark, log_path(root)):
-        logged = _log_entries(spark, root).where(~F.col("dt").isin(list(days))).select("event_id", "dt")
-        batches = batches.unionByName(logged)
+    partitions = [d[3:] for d in list_dirs(spark, log_path(root)) if d.startswith("dt=") and d[3:] not in set(days)]
+    logged = [d for d in partitions if _log_committed(spark, root, d)]
+    if logged:
+        ensure_checkpoint_dir(spark)
+        batches = batches.unionByName(logged_copies(spark, root, batches, logged))
     return batches.groupBy("event_id").agg(F.min("dt").alias("first"), F.max("dt").alias("last")).where("first < last").drop("last")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_iso_timestamp, utc_date
 from ledgerlake.operators.quality import checks_table, count_check, key_counts
-from ledgerlake.payments.log import event_log, first_deliveries
+from ledgerlake.payments.log import delivery_rank, event_log, parse_event_times
 from ledgerlake.payments.state import current_state
+from ledgerlake.session import ensure_checkpoint_dir
 
 
 
@@ -44,15 +45,29 @@ def classify_arrivals(log: DataFrame) -> DataFrame:
 
 
 def arrival_profile(raw: DataFrame) -> DataFrame:
-    """Per ingestion day: raw rows, NULL-key rows, redeliveries and the mix of logged events."""
-    delivered = raw.groupBy("dt").agg(
+    """Per ingestion day: raw rows, NULL-key rows, redeliveries and the mix of logged events.
+
+    One aggregation reads the raw rows: by day it counts them, by event it finds the first delivery. Its
+    result is checkpointed with the few columns that the classification needs.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    keyed = F.when(~null_key(), F.struct(*delivery_rank()))
+    counted = raw.groupingSets([["dt"], ["event_id"]], "dt", "event_id").agg(
+        (F.grouping("event_id") == 1).alias("by_day"),
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(null_key()).alias("null_key_rows"),
         F.count("event_id").alias("_with_id"),
+        F.min("dt").alias("first_dt"),
+        F.min(keyed).alias("_first"),
     )
-    firsts = first_deliveries(raw.where(F.col("event_id").isNotNull())).groupBy("dt").agg(F.count(F.lit(1)).alias("_first"))
+    first = parse_event_times(counted.select("*", *(F.col(f"_first.{c}.value").alias(c) for c in ("transaction_id", "event_type", "event_timestamp"))))
+    logged_dt = F.when(F.col("by_day"), F.col("dt")).otherwise(F.col("_first.dt"))
+    first = first.withColumn("dt", logged_dt).drop("_first").checkpoint()
+    delivered = first.where("by_day").select("dt", "raw_rows", "null_key_rows", "_with_id")
+    events = first.where("NOT by_day AND event_id IS NOT NULL")
+    firsts = events.groupBy(F.col("first_dt").alias("dt")).agg(F.count(F.lit(1)).alias("_first"))
     kinds = (
-        classify_arrivals(event_log(raw))
+        classify_arrivals(events.where("transaction_id IS NOT NULL").select("event_id", "transaction_id", "event_type", "event_timestamp", "dt"))
         .groupBy("dt")
         .agg(
             F.count_if(F.col("kind") == "same_day").alias("same_day"),

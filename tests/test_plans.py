@@ -77,3 +77,21 @@ def test_histograms_count_all_series_in_one_scan(spark, sf001):
         df = job(spark, sf001)
         df.collect()
         assert df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("partial_count") == 1
+
+
+def test_an_arrival_profile_reads_the_raw_rows_once(spark, odd_dir, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from ledgerlake.payments import profile
+    from ledgerlake.sources.payments import read_raw_events
+
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def watched(self, eager=True):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, eager)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", watched)
+    result = profile.arrival_profile(read_raw_events(spark, f"{odd_dir}/payment_events.parquet"))
+    assert len(plans) == 1 and plans[0].count("FileScan") == 1 and plans[0].count("Exchange hashpartitioning") == 1
+    assert "FileScan" not in result._jdf.queryExecution().executedPlan().toString()
