@@ -9,6 +9,10 @@ Layout under ``root``:
 * ``stage_log/seq=N/``     one row per stage event (staged, published, discarded);
 * ``columns/seq=N/``       one row with the columns as of their Nth change, each with its name in the files.
 
+A row's sign is 1 if the version added it and -1 if it removed it. A version that removes much of the table
+also lists the rows that it left alone, with sign 0. It is then whole: reading it, or a later version, starts
+there. A rollback names the version that it restores, and reads start at that one's rows.
+
 Columns are renamed, moved and added in that list alone. Files keep the names that a column had first,
 so all of them are read in one scan, with filters pushed down, whenever they were written.
 
@@ -40,6 +44,8 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("label", T.StringType()),
         T.StructField("readable", T.BooleanType()),
         T.StructField("stage", T.LongType()),  # number of the staged change that the version published
+        T.StructField("whole", T.BooleanType()),  # whether the version's changes list all of its rows
+        T.StructField("restores", T.LongType()),  # the version that a rollback went back to
         T.StructField("version", T.LongType()),
     ]
 )
@@ -55,6 +61,8 @@ COLUMNS_SCHEMA = "columns array<struct<name:string,stored:string,type:string,com
 
 # Copies of one row that a single task expands.
 COPIES_PER_TASK = 100_000
+# An update or delete of at least this share of the rows writes a whole version.
+WHOLE_SHARE = 0.05
 
 
 def net_rows(changes: DataFrame, columns: Sequence[str], chunk: int = COPIES_PER_TASK) -> DataFrame:
@@ -147,6 +155,30 @@ class ChangeTable:
         # Only listed versions count; the version list is small, so it is broadcast (one row per commit).
         return self._named(df.join(F.broadcast(committed), VERSION, "left_semi"))
 
+    def _rows_at(self, version: int) -> tuple[DataFrame, bool]:
+        """Signed rows that add up to ``version``, from as few versions as possible, and whether any of them are removals."""
+        listed = self.versions().where(F.col("version") <= version).select("version", "operation", "whole", "restores").collect()
+        start, removals, used = 0, False, F.lit(False)
+        top = version
+        for v in sorted(listed, key=lambda v: -v["version"]):
+            if v["version"] > top:
+                continue
+            if v["whole"]:
+                start = v["version"]
+                break
+            if v["restores"] is not None:
+                used = used | F.col(VERSION).between(v["version"] + 1, top)
+                top = v["restores"]
+                continue
+            removals = removals or v["operation"] not in ("append", "expired")
+        used = used | F.col(VERSION).between(start + 1, top)
+        signed = self._changes(version)
+        if not start:
+            return signed.where(used & (F.col(SIGN) != 0)), removals
+        first = (F.col(VERSION) == start) & (F.col(SIGN) >= 0)
+        signed = signed.where((F.col(VERSION) == start) | used)  # by itself, so that only these versions' folders are read
+        return signed.where(first | (used & (F.col(SIGN) != 0))).withColumn(SIGN, F.when(first, F.lit(1)).otherwise(F.col(SIGN))), removals
+
     def columns(self) -> list[str]:
         """Business columns of the table (all versions' columns, by name)."""
         return [c["name"] for c in self._column_list()[1]]
@@ -233,11 +265,8 @@ class ChangeTable:
         if not info["readable"]:
             raise ValueError(f"version {version} has been expired")
         cols = self.columns()
-        changes = self._changes(version)
-        removes = self.versions().where((F.col("version") <= version) & (F.col("operation") != "append")).limit(1).count()
-        if removes == 0:
-            return self._commented(changes.where(F.col(SIGN) > 0).select(*cols))
-        return self._commented(apply_removals(changes, cols))
+        changes, removals = self._rows_at(version)
+        return self._commented(apply_removals(changes, cols) if removals else changes.select(*cols))
 
     def history(self) -> DataFrame:
         """One row per readable version: parent, commit time, operation, label, rows added and removed
@@ -261,15 +290,27 @@ class ChangeTable:
         return out.where("readable").drop("readable")
 
     # ---- writes ------------------------------------------------------------------------------
-    def commit(self, changes: DataFrame, operation: str, label: str | None = None, committed_at=None, stage: int | None = None) -> int:
+    def commit(
+        self,
+        changes: DataFrame,
+        operation: str,
+        label: str | None = None,
+        committed_at=None,
+        stage: int | None = None,
+        whole: bool = False,
+        restores: int | None = None,
+    ) -> int:
         """Append signed rows as the next version and record it; returns the version number.
 
+        With ``whole``, ``changes`` also hold the rows that stay, with sign 0. ``restores`` is the version
+        whose rows the changes lead back to.
+
         The version's folder is new; only rows left by an interrupted commit of that number (which
         no reader lists, as its version row is missing) are replaced."""
         parent = self.current_version()
         version = 1 if parent is None else parent + 1
         self._as_stored(changes).write.mode("overwrite").parquet(f"{self.changes_path}/{VERSION}={version}")
-        row = (parent, committed_at or _now(), operation, label, True, stage)
+        row = (parent, committed_at or _now(), operation, label, True, stage, whole, restores)
         self.spark.createDataFrame([row], T.StructType(VERSION_SCHEMA.fields[:-1])).write.mode("overwrite").parquet(
             f"{self.versions_path}/version={version}"
         )
@@ -286,7 +327,7 @@ class ChangeTable:
         replace = {"partitionOverwriteMode": "dynamic"}  # a retry replaces what an interrupted commit left
         shifted.write.mode("overwrite").options(**replace).partitionBy(VERSION).parquet(self.changes_path)
         at = committed_at or _now()
-        rows = [(base + v - 1 if base + v > 1 else None, at, operation, label, True, None, base + v) for v, label in versions]
+        rows = [(base + v - 1 if base + v > 1 else None, at, operation, label, True, None, False, None, base + v) for v, label in versions]
         self.spark.createDataFrame(rows, VERSION_SCHEMA).write.mode("overwrite").options(**replace).partitionBy("version").parquet(self.versions_path)
 
     def append(self, df: DataFrame, label: str | None = None, committed_at=None) -> int:
@@ -301,14 +342,30 @@ class ChangeTable:
 
     def delete_where(self, where: str | Column, label: str | None = None, committed_at=None) -> int:
         """``DELETE FROM t WHERE p`` as a new version."""
-        return self.commit(self.removal_of(where), "delete", label, committed_at)
+        pred = F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False))
+        current = self.read()
+        if not self._is_much(current, pred):
+            return self.commit(self.removal_of(where), "delete", label, committed_at)
+        return self.commit(current.withColumn(SIGN, F.when(pred, -1).otherwise(0)), "delete", label, committed_at, whole=True)
+
+    @staticmethod
+    def _is_much(rows: DataFrame, pred: Column) -> bool:
+        """Whether ``pred`` holds for so many of the rows that the next version should be whole."""
+        total, hit = rows.agg(F.count(F.lit(1)), F.count_if(pred)).first()
+        return hit > 0 and hit >= WHOLE_SHARE * total
 
     def update_where(self, assignments: Mapping[str, str | Column], where: str | Column | None = None, label: str | None = None, committed_at=None) -> int:
         """``UPDATE t SET c = e [WHERE p]`` as a new version; every assignment sees the old row."""
         pred = F.lit(True) if where is None else F.expr(where) if isinstance(where, str) else where
-        old = self.read().where(F.coalesce(pred, F.lit(False)))
+        pred = F.coalesce(pred, F.lit(False))
+        current = self.read()
+        old = current.where(pred)
         new = update_where(old, assignments)
-        return self.commit(old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1))), "update", label, committed_at)
+        changes = old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))
+        whole = self._is_much(current, pred)
+        if whole:
+            changes = changes.unionByName(current.where(~pred).withColumn(SIGN, F.lit(0)))
+        return self.commit(changes, "update", label, committed_at, whole=whole)
 
     def rollback(self, version: int, committed_at=None) -> int:
         """Restore ``version``'s rows as a new version: later committed changes are negated.
@@ -316,8 +373,8 @@ class ChangeTable:
         Earlier versions stay readable; the schema is the current one.
         """
         self._version_info(version)
-        later = self._changes().where(F.col(VERSION) > version).withColumn(SIGN, -F.col(SIGN)).drop(VERSION)
-        return self.commit(later.select(*self.columns(), SIGN), "rollback", f"rollback to version {version}", committed_at)
+        later = self._changes().where((F.col(VERSION) > version) & (F.col(SIGN) != 0)).withColumn(SIGN, -F.col(SIGN)).drop(VERSION)
+        return self.commit(later.select(*self.columns(), SIGN), "rollback", f"rollback to version {version}", committed_at, restores=version)
 
     def expire(self, target_root: str, older_than, retain_last: int = 1) -> "ChangeTable":
         """A new history at ``target_root`` without the versions committed before ``older_than``
@@ -336,16 +393,17 @@ class ChangeTable:
             target._save_columns(1, [c | {"stored": c["name"]} for c in self._column_list()[1]])
         if keep_from > 1:
             base_version = keep_from - 1
-            base = apply_removals(self._changes(base_version), cols).withColumn(SIGN, F.lit(1))
+            base = apply_removals(self._rows_at(base_version)[0], cols).withColumn(SIGN, F.lit(1))
             base.write.mode("errorifexists").parquet(f"{target.changes_path}/{VERSION}={base_version}")
             info = self._version_info(base_version)
             self.spark.createDataFrame(
-                [(info["parent"], info["committed_at"], "expired", "versions up to here folded", False, None)],
+                [(info["parent"], info["committed_at"], "expired", "versions up to here folded", False, None, False, None)],
                 T.StructType(VERSION_SCHEMA.fields[:-1]),
             ).write.mode("errorifexists").parquet(f"{target.versions_path}/version={base_version}")
         kept = self._changes().where(F.col(VERSION) >= keep_from)
         kept.write.mode("append").partitionBy(VERSION).parquet(target.changes_path)
         numbered_anew = self.versions().where(F.col("version") >= keep_from).withColumn("stage", F.lit(None).cast("long"))
+        numbered_anew = numbered_anew.withColumn("restores", F.when(F.col("restores") >= keep_from, F.col("restores")))
         numbered_anew.write.mode("append").partitionBy("version").parquet(target.versions_path)
         for stage in self.staged().where(F.col("base_version") >= keep_from - 1).collect():
             target._hold(stage["stage"], self.staged_changes(stage["stage"]), stage["base_version"])
@@ -402,7 +460,7 @@ class ChangeTable:
         """The table as it would be with the staged change applied to its base version."""
         info = self._stage_info(name)
         cols = self.columns()
-        base = self._changes(info["base_version"]).drop(VERSION)
+        base = self._rows_at(info["base_version"])[0].drop(VERSION)
         return apply_removals(base.unionByName(self.staged_changes(name).select(*cols, SIGN)), cols)
 
     def conflicts(self, name: str) -> DataFrame:

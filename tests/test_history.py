@@ -53,6 +53,28 @@ def test_rollback_restores_rows_as_new_version(spark, table):
     assert last.parent == 3 and "1" in last.label
 
 
+def test_versions_after_large_changes_read_without_comparing_rows(spark, capsys):
+    """Copies and NULLs survive updates, deletes and a rollback, and no such version is read through a shuffle of its rows."""
+    t = ChangeTable(spark, work_dir(spark, "test_large_changes"))
+    t.append(spark.createDataFrame([(1, 5.0), (1, 5.0), (2, None)], "k int, x double"), committed_at=at(1))
+    t.append(spark.createDataFrame([(3, -1.0), (4, 2.0)], "k int, x double"), committed_at=at(2))
+    t.update_where({"x": "x + 1"}, "k < 4", committed_at=at(3))
+    t.delete_where("x > 5", committed_at=at(4))
+    t.rollback(2, committed_at=at(5))
+    t.append(spark.createDataFrame([(1, 5.0)], "k int, x double"), committed_at=at(6))
+    first = [(1, 5.0), (1, 5.0), (2, None), (3, -1.0), (4, 2.0)]
+    expected = {2: first, 3: [(1, 6.0), (1, 6.0), (2, None), (3, 0.0), (4, 2.0)], 4: [(2, None), (3, 0.0), (4, 2.0)], 5: first, 6: [*first, (1, 5.0)]}
+    for version, wanted in expected.items():
+        read = t.read(version)
+        assert rows(read) == sorted(wanted, key=repr)
+        capsys.readouterr()
+        read.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+    assert [(h.added_rows, h.removed_rows, h.total_rows) for h in t.history().orderBy("version").collect()][2:] == [(4, 4, 5), (0, 2, 3), (6, 4, 5), (1, 0, 6)]
+    kept = t.expire(work_dir(spark, "test_large_expired"), older_than=at(4))
+    assert {v: rows(kept.read(v)) for v in (4, 5, 6)} == {v: sorted(expected[v], key=repr) for v in (4, 5, 6)}
+
+
 def test_expire_keeps_current_rows(spark, table):
     kept = table.expire(work_dir(spark, "test_expired"), older_than=at(3), retain_last=1)
     assert [r.version for r in kept.history().collect()] == [3]
