@@ -47,7 +47,7 @@ from ledgerlake.operators.membership import build_filters, possible_groups
 from ledgerlake.operators.schema import add_columns
 from ledgerlake.payments.audit import apply_manual_corrections
 from ledgerlake.payments.log import LOG_COLUMNS, LOG_SCHEMA, NARROW_LOG_COLUMNS, event_log, first_deliveries, has_bank_values, keyed_events, parse_event_times
-from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, retake_moved, tracked_state
+from ledgerlake.payments.state import STATE_COLUMNS, STATE_SCHEMA, TRACKED_COLUMNS, TRACKED_STATE_SCHEMA, latest_per_batch, merge_tracked, project_fact, replace_touched, retake_moved, tracked_state
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.files import list_dirs, path_exists
 from ledgerlake.sources.payments import BANK_COLUMNS
@@ -128,11 +128,14 @@ def read_tracked_state(spark: SparkSession, root: str, day: str | None = None) -
     base = bases[-1] if bases else None
     newest = _newest_versions(spark, f"{root}/state/delta")
     deltas = [newest[d] for d in newest if (base is None or d > base[:10]) and (day is None or d <= day)]
-    paths = ([base_path(root, base)] if base else []) + [delta_path(root, d) for d in deltas]
-    if not paths:
+    if not base and not deltas:
         return spark.createDataFrame([], TRACKED_STATE_SCHEMA)
-    parts = spark.read.schema(TRACKED_STATE_SCHEMA).parquet(*paths)
-    return parts if len(paths) == 1 and base else merge_tracked(parts)
+    stored = spark.read.schema(TRACKED_STATE_SCHEMA)
+    before = stored.parquet(base_path(root, base)) if base else None
+    if not deltas:
+        return before
+    later = stored.parquet(*[delta_path(root, d) for d in deltas])
+    return replace_touched(before, later) if base else merge_tracked(later)
 
 
 def read_state(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:

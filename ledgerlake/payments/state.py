@@ -88,6 +88,15 @@ def merge_tracked(*parts: DataFrame) -> DataFrame:
     return keep_first(union, ["transaction_id"], tracked_order())
 
 
+def replace_touched(state: DataFrame, later: DataFrame) -> DataFrame:
+    """Tracked ``state`` (one row per transaction) after partial states of later days only.
+
+    A later day's row always wins, so the rows of ``state`` are looked up by transaction and never sorted.
+    """
+    touched = later.select("transaction_id").hint("shuffle_hash")
+    return state.join(touched, "transaction_id", "left_anti").select(*TRACKED_COLUMNS).unionByName(merge_tracked(later))
+
+
 def latest_per_batch(log: DataFrame) -> DataFrame:
     """Within each ``dt`` batch, each transaction's newest event (event time, NULL lowest, then id)."""
     order = [F.col("event_timestamp").desc_nulls_last(), F.col("event_id").desc()]

@@ -208,3 +208,18 @@ def test_log_table_is_registered_when_every_day_is_loaded(spark):
     pipeline.daily_load(spark, raw, root, table="test_event_log_late")
     assert len(spark.table("test_event_log_late").columns) == 14
     assert spark.table("test_event_log_late").count() == pipeline.read_log(spark, root).count()
+
+
+def test_later_days_replace_state_rows_without_sorting_the_state(spark, capsys):
+    from ledgerlake.payments.state import TRACKED_STATE_SCHEMA, replace_touched
+
+    def tracked(*events):
+        return spark.createDataFrame([(e, t, "m", None, 1.0, "NPR", "CARD", "COMPLETED", "COMPLETED", None, None, None, dt) for e, t, dt in events], TRACKED_STATE_SCHEMA)
+
+    base = tracked(("e9", "t1", "2026-01-01"), ("e2", "t2", "2026-01-02"))
+    later = tracked(("e1", "t1", "2026-01-03"), ("e0", "t1", "2026-01-04"), ("e3", "t3", "2026-01-03"))
+    merged = replace_touched(base, later)
+    assert sorted((r.transaction_id, r.event_id) for r in merged.collect()) == [("t1", "e0"), ("t2", "e2"), ("t3", "e3")]
+    capsys.readouterr()
+    merged.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
