@@ -18,8 +18,9 @@ The current-state table is merged on read: the newest base plus the deltas after
 per transaction by (``dt``, event time with NULL lowest, ``event_id``). Because every delta comes
 from a later batch than everything before it, this equals applying the daily upserts in order
 (a later batch replaces the row even with an older event time). A day's write costs the size of
-the day, not of the whole state; every ``compact_every`` days the deltas are folded into a new base
-so reads stay short.
+the day, not of the whole state; after ``compact_every`` days or more the deltas are folded into a new
+base so reads stay short. They wait until they cover as many days as the base, so that each fold about
+doubles it and a row is rewritten few times, however long the log grows.
 
 The log widens with the first batch that carries a value in either bank column (checked on the
 raw batch, a pruned scan that stops at the first such row).
@@ -342,6 +343,7 @@ def daily_load(
     bases = _committed_days(spark, f"{root}/state/base")
     last_base = max((d[:10] for d in bases), default="")
     since_base = sum(d > last_base for d in _newest_versions(spark, f"{root}/state/delta"))
+    base_days = sum("dt=" < d <= f"dt={last_base}" for d in list_dirs(spark, log_path(root))) if last_base else 0
     pending = [d for d in todo if not _loaded(spark, root, d)]
     registered = False
     with_bank = days_with_bank_values(raw, pending) if pending else set()
@@ -363,9 +365,9 @@ def daily_load(
         if day <= last_base:
             continue
         since_base += 1
-        if compact_every and since_base >= compact_every:
+        if compact_every and since_base >= max(compact_every, base_days):
             compact_state(spark, root, day)
-            since_base, last_base = 0, day
+            since_base, last_base, base_days = 0, day, base_days + since_base
     if table and not registered and previous is not None:
         existing = log_columns_before(spark, root, todo)
         register_log(spark, root, table, all(c in existing for c in BANK_COLUMNS))

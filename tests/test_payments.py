@@ -223,3 +223,14 @@ def test_later_days_replace_state_rows_without_sorting_the_state(spark, capsys):
     capsys.readouterr()
     merged.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_each_new_base_about_doubles_the_last(spark):
+    from ledgerlake.sources.files import list_dirs
+
+    days = [f"2026-01-0{i}" for i in range(1, 6)]
+    events = [(f"e{d}", f"t{d}", "COMPLETED", f"{d}T00:00:00Z", None, "m", None, 1.0, "NPR", "CARD", "COMPLETED", None, None, d) for d in days]
+    root = work_dir(spark, "test_bases")
+    state = pipeline.daily_load(spark, spark.createDataFrame(events, RAW_EVENT_SCHEMA), root, compact_every=1)
+    assert sorted(r.transaction_id for r in state.collect()) == [f"t{d}" for d in days]
+    assert list_dirs(spark, f"{root}/state/base") == [days[0], days[1], days[3]]
